@@ -1,15 +1,15 @@
-"""Distributed global ordering: positions, rank bins, exact quantiles, mid-ranks.
+"""Distributed global ordering: positions, running sums, rank bins, exact quantiles, mid-ranks.
 
 Spark's ``Window.orderBy`` without ``partitionBy`` moves every row into one
-task, which does not survive large inputs. These helpers rank rows with a
+task, which does not survive large inputs. These helpers order rows with a
 range-partitioned sort instead:
 
 1. ``repartitionByRange`` on the ordering columns (ending in a unique key, so a
    hot value is still split across partitions), sort within partitions;
 2. record each row's partition index and in-partition sequence number and cut
    the lineage with a reliable ``checkpoint`` so both stay fixed;
-3. count rows (or sum weights) per partition - a table with one row per
-   partition - and turn those counts into offsets;
+3. total rows (or values) per partition - a table with one row per partition -
+   and turn those totals into offsets;
 4. broadcast the offsets (bounded by the partition count) and add them.
 
 Quantiles are read off the ranked rows by filtering the few positions needed.
@@ -32,8 +32,25 @@ _SEQ = "_rt_seq"
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def _ranged(df: DataFrame, order_cols: Sequence[Column | str], partitions: int | None) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    n = _partition_count(df, partitions)
+    return (
+        df.repartitionByRange(n, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_SEQ, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+
+def _offsets(totals: DataFrame, total_col: str) -> DataFrame:
+    # One row per range partition: this single-task window is bounded by the partition count.
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(_PID, F.coalesce(F.sum(total_col).over(before), F.lit(0)).alias("_rt_offset"))
 
 
 def with_positions(
@@ -45,38 +62,40 @@ def with_positions(
 ) -> DataFrame:
     """Add ``name``: the 0-based global position of each row in ``order_cols`` order.
 
-    With ``weight_col`` the position is the sum of the weights of all earlier
-    rows (a cumulative count over pre-aggregated value counts). The ordering
-    must be total (end with a unique key) for a deterministic result.
+    With ``weight_col`` the position is the sum of the (integral) weights of all
+    earlier rows, i.e. a cumulative count over pre-aggregated value counts. The
+    ordering must be total (end with a unique key) for a deterministic result.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    n = _partition_count(df, partitions)
-    ranged = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_SEQ, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    if weight_col is None:
-        within = F.col(_SEQ) - F.shiftleft(F.col(_PID).cast("long"), 33)
-        sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rt_size"))
-    else:
-        in_part = Window.partitionBy(_PID).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, -1)
-        within = F.coalesce(F.sum(weight_col).over(in_part), F.lit(0)).cast("long")
-        sizes = ranged.groupBy(_PID).agg(F.sum(weight_col).cast("long").alias("_rt_size"))
-    # One row per partition: a single-task window over it is bounded by the partition count.
-    offsets = sizes.select(
-        _PID,
-        F.coalesce(
-            F.sum("_rt_size").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        )
-        .cast("long")
-        .alias("_rt_offset"),
+    if weight_col is not None:
+        out = running_sum(df, order_cols, weight_col, name, inclusive=False, partitions=partitions)
+        return out.withColumn(name, F.col(name).cast("long"))
+    ranged = _ranged(df, order_cols, partitions)
+    within = F.col(_SEQ) - F.shiftleft(F.col(_PID).cast("long"), 33)
+    sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rt_size"))
+    return (
+        ranged.join(F.broadcast(_offsets(sizes, "_rt_size")), _PID)
+        .withColumn(name, (F.col("_rt_offset") + within).cast("long"))
+        .drop(_PID, _SEQ, "_rt_offset")
     )
+
+
+def running_sum(
+    df: DataFrame,
+    order_cols: Sequence[Column | str],
+    value_col: str,
+    name: str,
+    inclusive: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over all rows before (or up to) each row in global order."""
+    ranged = _ranged(df, order_cols, partitions)
+    upper = 0 if inclusive else -1
+    in_part = Window.partitionBy(_PID).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, upper)
+    totals = ranged.groupBy(_PID).agg(F.sum(value_col).alias("_rt_total"))
+    zero = F.lit(0).cast(ranged.schema[value_col].dataType)
     return (
-        ranged.withColumn("_rt_within", within)
-        .join(F.broadcast(offsets), _PID)
+        ranged.withColumn("_rt_within", F.coalesce(F.sum(value_col).over(in_part), zero))
+        .join(F.broadcast(_offsets(totals, "_rt_total")), _PID)
         .withColumn(name, F.col("_rt_offset") + F.col("_rt_within"))
         .drop(_PID, _SEQ, "_rt_within", "_rt_offset")
     )
@@ -89,17 +108,13 @@ def rank_bins(position: Column, n: Column | int, bins: int = 5) -> Column:
     """
     n_col = n if isinstance(n, Column) else F.lit(n)
     numer = position * F.lit(bins) + n_col - F.lit(2)
-    bin_ = F.call_function("div", numer.cast("long"), (n_col - F.lit(1)).cast("long"))
+    safe_den = F.when(n_col > 1, n_col - F.lit(1)).cast("long")
+    bin_ = F.call_function("div", numer.cast("long"), safe_den)
     middle = (bins + 1) // 2
     return F.when(n_col <= 1, F.lit(middle)).otherwise(F.greatest(F.lit(1), bin_)).cast("int")
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    quantiles: Sequence[float],
-    tiebreak: Sequence[str] = (),
-) -> list[float | None]:
+def exact_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float]) -> list[float | None]:
     """Exact quantiles with linear interpolation between closest ranks.
 
     Nulls and NaN are ignored. Rows are first reduced to value counts (so a value
@@ -107,13 +122,10 @@ def exact_quantiles(
     and only the rows holding the needed ranks are collected. Returns ``None``
     for every quantile when no value is left.
     """
-    values = df.select(F.col(value_col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan(F.col("v"))
-    )
+    values = df.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
     ranked = with_positions(counts, [F.col("v")], name="pos", weight_col="w")
-    total_row = ranked.agg(F.sum("w").alias("n")).collect()[0]
-    n = int(total_row["n"] or 0)
+    n = int(ranked.agg(F.sum("w")).collect()[0][0] or 0)
     if n == 0:
         return [None for _ in quantiles]
     wanted: set[int] = set()
@@ -124,10 +136,9 @@ def exact_quantiles(
         hi = min(lo + 1, n - 1)
         wanted.update([lo, hi])
         plan.append((lo, hi, pos - lo))
-    cond = None
+    cond = F.lit(False)
     for k in sorted(wanted):
-        c = (F.col("pos") <= F.lit(k)) & (F.col("pos") + F.col("w") > F.lit(k))
-        cond = c if cond is None else cond | c
+        cond = cond | ((F.col("pos") <= F.lit(k)) & (F.col("pos") + F.col("w") > F.lit(k)))
     rows = ranked.where(cond).select("v", "pos", "w").collect()
 
     def value_at(k: int) -> float:
@@ -147,11 +158,11 @@ def mid_ranks(df: DataFrame, value_col: str, name: str) -> DataFrame:
     """Add ``name``: the 1-based average rank of ``value_col`` (ties share the mean rank).
 
     Values are reduced to counts first, ranked, and joined back on the value;
-    the value table is small when values repeat, and the join splits a hot value
-    through adaptive skew handling rather than one task.
+    the value table is small when values repeat, and adaptive execution splits
+    a hot value on the join rather than leaving it to one task.
     """
     counts = df.groupBy(F.col(value_col).alias("_rt_v")).agg(F.count(F.lit(1)).alias("_rt_w"))
     ranked = with_positions(counts, [F.col("_rt_v")], name="_rt_pos", weight_col="_rt_w").select(
         "_rt_v", (F.col("_rt_pos") + (F.col("_rt_w") + F.lit(1)) / F.lit(2.0)).alias(name)
     )
-    return df.join(ranked, df[value_col].eqNullSafe(ranked["_rt_v"]), "left").drop("_rt_v")
+    return df.join(ranked, F.col(value_col).eqNullSafe(F.col("_rt_v")), "left").drop("_rt_v")
