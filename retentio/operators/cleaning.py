@@ -49,9 +49,16 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
+ORDER_SHIFT = 44
+
+
 def input_order() -> Column:
-    """The input-order key of a line: extract position, then line number."""
-    return F.struct(F.col(SOURCE_INDEX), F.col("line_no"))
+    """The input-order key of a line as one long: extract position, then line number.
+
+    Line numbers must lie in [0, 2**44); a single long keeps first-line
+    aggregates on the hash-based path instead of sorting.
+    """
+    return F.shiftleft(F.col(SOURCE_INDEX).cast("long"), ORDER_SHIFT) + F.col("line_no")
 
 
 def quality_flags(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

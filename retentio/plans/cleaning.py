@@ -63,6 +63,17 @@ def validate_extracts(
     return clean.select(*CLEAN_COLUMNS)
 
 
+def validated_clean_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Validate once for a multi-step job: write the annotated lines and return the clean lines read from them.
+
+    The result keeps the internal input-order column and has no lineage to the
+    raw extracts, so every later step of the job reads the written table.
+    """
+    base = output_dir(spark, "validated_lines", out_dir)
+    path = write_table(annotated_lines(spark, data_dir, rules), f"{base}/annotated_lines")
+    return ops.clean_transactions(spark.read.parquet(path), rules)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaning rule: lines concerned over the whole input and lines remaining."""
     return ops.cleaning_audit(annotated_lines(spark, data_dir))

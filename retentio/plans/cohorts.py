@@ -51,9 +51,13 @@ def build_cohort_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     The summary is checkpointed once; the matrices (CSV with header) and the
     stability metrics (JSON) are derived from it.
     """
-    ensure_checkpoint_dir(spark)
-    base = output_dir(spark, "build_cohort_tables", out_dir)
-    summary = _summary(spark, data_dir).checkpoint(eager=True)
+    return write_cohort_tables(clean_lines(spark, data_dir), output_dir(spark, "build_cohort_tables", out_dir))
+
+
+def write_cohort_tables(clean: DataFrame, base: str) -> DataFrame:
+    """Write the cohort summary, matrices and stability metrics built from ``clean`` under ``base``."""
+    ensure_checkpoint_dir(clean.sparkSession)
+    summary = ops.cohort_summary(clean).checkpoint(eager=True)
     full = ops.cohort_cumulative_value(summary)
     write_table(full, f"{base}/cohort_summary")
     write_csv(ops.retention_matrix(summary), f"{base}/retention_matrix")

@@ -44,9 +44,9 @@ def customer_activity(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_
     return ops.customer_base(clean_lines(spark, data_dir), cutoff).select(*ops.ACTIVITY_COLUMNS)
 
 
-def features_at(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """The full feature table at ``cutoff`` as a DataFrame (not written)."""
-    return ops.customer_features(clean_lines(spark, data_dir), cutoff)
+def features_at(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, clean: DataFrame | None = None) -> DataFrame:
+    """The full feature table at ``cutoff`` as a DataFrame (not written); ``clean`` reuses validated lines."""
+    return ops.customer_features(clean if clean is not None else clean_lines(spark, data_dir), cutoff)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

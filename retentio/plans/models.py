@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import baselines, inactivity, purchase, spend
 from retentio.operators.features import DEFAULT_CUTOFF, temporal_split
-from retentio.plans.cleaning import clean_lines
+from retentio.plans.cleaning import clean_lines, validated_clean_lines
 from retentio.plans.features import features_at
 from retentio.sources.tables import score_snapshot, write_report, write_table
 from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
@@ -15,10 +15,10 @@ from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
 PARAM_COLUMNS = ["model", "param", "value", "penalizer", "n_customers"]
 
 
-def training_features(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def training_features(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, clean: DataFrame | None = None) -> DataFrame:
     """Feature table at the cutoff, checkpointed for the several passes of fitting."""
     ensure_checkpoint_dir(spark)
-    return features_at(spark, data_dir, cutoff).checkpoint(eager=True)
+    return features_at(spark, data_dir, cutoff, clean).checkpoint(eager=True)
 
 
 def run_rate_baseline(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, horizon_days: float = 90) -> DataFrame:
@@ -74,10 +74,17 @@ def fit_inactivity_model(spark: SparkSession, data_dir: str, cutoff: str = DEFAU
     return inactivity.fit_weibull(_spells(spark, data_dir, cutoff, threshold))
 
 
-def fit_all(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, threshold: float = 90.0) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fit all three models from one checkpointed feature table; returns (params, features, independence report)."""
-    feats = training_features(spark, data_dir, cutoff)
-    train, _ = temporal_split(clean_lines(spark, data_dir), cutoff)
+def fit_all(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, threshold: float = 90.0, clean: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit all three models from one checkpointed feature table; returns (params, features, independence report).
+
+    ``clean`` reuses already validated lines; otherwise the extracts are validated once here.
+    """
+    if clean is None:
+        clean = validated_clean_lines(spark, data_dir)
+    feats = training_features(spark, data_dir, cutoff, clean)
+    train, _ = temporal_split(clean, cutoff)
     spells = inactivity.inactivity_spells(feats, train, cutoff, threshold)
     params = (
         purchase.fit_bgnbd(feats)

@@ -54,18 +54,19 @@ def backtest(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, l
     from retentio.operators import baselines
     from retentio.operators.decisions import action_segments, segment_thresholds
     from retentio.operators.scoring import params_dict, risk_scores, value_scores
-    from retentio.plans.cleaning import clean_lines
     from retentio.plans.features import features_at
     from retentio.plans.models import fit_all
     from retentio.sources.tables import write_table
 
+    from retentio.plans.cleaning import validated_clean_lines
+
     base = output_dir(spark, "backtest", out_dir)
-    params, feats, _ = fit_all(spark, data_dir, cutoff)
+    clean = validated_clean_lines(spark, data_dir, f"{base}/validation")
+    params, feats, _ = fit_all(spark, data_dir, cutoff, clean=clean)
     gg_mean = params_dict(params, "gamma_gamma").get("population_avg_monetary")
     scored = risk_scores(value_scores(feats, params, gg_mean), params).checkpoint(eager=True)
     segmented = action_segments(scored, segment_thresholds(scored))
     write_table(params, f"{base}/model_params")
-    clean = clean_lines(spark, data_dir)
     rev = evaluation.holdout_revenue(clean, cutoff, 90)
     frame = (
         segmented.join(rev, "customer_id", "left")
@@ -80,7 +81,7 @@ def backtest(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, l
     coverage = evaluation.interval_coverage(frame.select("y", F.col("clv_lower_80pct").alias("lower"), F.col("clv_upper_80pct").alias("upper")))
     brier = evaluation.brier_score(frame.select(F.col("inactivity_prob_90d").alias("p"), F.col("y_inactive").alias("y")))
 
-    later_feats = features_at(spark, data_dir, later).checkpoint(eager=True)
+    later_feats = features_at(spark, data_dir, later, clean).checkpoint(eager=True)
     later_scored = risk_scores(value_scores(later_feats, params), params).checkpoint(eager=True)
     later_seg = action_segments(later_scored, segment_thresholds(later_scored))
     write_table(later_seg, f"{base}/later_scores")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.operators import baselines, decisions, inactivity, purchase, spend, value
+from retentio.operators import decisions, inactivity, purchase, spend, value
 from retentio.operators.features import DEFAULT_CUTOFF
 from retentio.operators.merge import merge_by_key, read_current
 from retentio.operators.scoring import full_scores, params_dict, risk_scores
+from retentio.plans.cleaning import validated_clean_lines
 from retentio.plans.features import LATER_CUTOFF, features_at
 from retentio.plans.models import fit_all, kaplan_meier as km_job
 from retentio.sources.tables import latest_per_key, model_params, read_table, score_snapshot, write_table
@@ -137,19 +138,20 @@ def score_customers(
     parameters, the scored table (with its cutoff), the cohort tables and the
     campaign comparison are written under ``out_dir``.
     """
-    params, feats, _ = fit_all(spark, data_dir, cutoff)
+    base = output_dir(spark, "score_customers", out_dir)
+    clean = validated_clean_lines(spark, data_dir, f"{base}/validation")
+    params, feats, _ = fit_all(spark, data_dir, cutoff, clean=clean)
     gg_mean = params_dict(params, "gamma_gamma").get("population_avg_monetary")
     channels = read_table(spark, data_dir, "contact_channels")
     scored = full_scores(feats, params, channels, gg_mean).select(*SCORE_COLUMNS)
     if not write:
         return scored
-    from retentio.plans.cohorts import build_cohort_tables
+    from retentio.plans.cohorts import write_cohort_tables
 
-    base = output_dir(spark, "score_customers", out_dir)
     write_table(params, f"{base}/model_params")
     path = write_table(scored.withColumn("score_cutoff", F.lit(cutoff).cast("date")), f"{base}/scored_customers")
     stored = spark.read.parquet(path)
-    build_cohort_tables(spark, data_dir, f"{base}/cohorts")
+    write_cohort_tables(clean, f"{base}/cohorts")
     scenarios = read_table(spark, data_dir, "campaign_scenarios")
     write_table(decisions.campaign_roi(stored, scenarios, channels), f"{base}/campaign_scenarios", csv=True)
     return stored.select(*SCORE_COLUMNS)
@@ -260,30 +262,58 @@ def upsert_latest_scores(spark: SparkSession, data_dir: str, table_dir: str | No
 
 
 def forecast_customer_value(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Forecast each training customer's revenue in the 90 days after the cutoff.
+    """Forecast each training customer's revenue in the 90 days after the cutoff: the fitted model's expected value.
 
-    The forecast blends the model's expected 90-day value with the customer's
-    shrunk run rate (equal weights): the model ranks customers by activity and
-    survival, the run rate by spending level, and together they rank holdout
-    revenue better than either on its own. Only lines up to the cutoff are used.
+    Only lines up to the cutoff are used (features, fits and scores).
     """
     params, feats, _ = fit_all(spark, data_dir, cutoff)
-    gg_mean = params_dict(params, "gamma_gamma").get("population_avg_monetary")
     bg = params_dict(params, "bgnbd")
     gg = params_dict(params, "gamma_gamma")
     scored = purchase.expected_purchases(feats, bg, horizons=(90,))
-    scored = spend.expected_spend(scored, gg, gg_mean)
+    scored = spend.expected_spend(scored, gg, gg.get("population_avg_monetary"))
     scored = value.clv_expected(scored, horizons=(90,))
-    rate = baselines.run_rate_baseline(feats, 90)
-    blended = scored.join(rate, "customer_id").select(
-        "customer_id",
-        F.greatest(F.lit(0.0), F.lit(0.5) * F.col("clv_expected_90d") + F.lit(0.5) * F.col("run_rate_forecast")).alias("predicted_value_90d"),
-    )
-    return blended.select("customer_id", F.coalesce(F.nanvl("predicted_value_90d", F.lit(0.0)), F.lit(0.0)).alias("predicted_value_90d"))
+    clv = F.col("clv_expected_90d")
+    return scored.select("customer_id", F.when(clv.isNull() | F.isnan(clv), F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), clv)).alias("predicted_value_90d"))
 
 
-def predict_inactivity(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Probability of no purchase in the 90 days after the cutoff, from a Weibull fit on training spells."""
-    params, feats, _ = fit_all(spark, data_dir, cutoff)
-    risk = risk_scores(feats, params)
-    return risk.select("customer_id", F.coalesce(F.col("inactivity_prob_90d"), F.lit(0.5)).alias("p_inactive"))
+INACTIVITY_FEATURES = ["days_since_last_purchase", "frequency", "customer_tenure_days", "recency_days", "total_orders", "monetary_value"]
+
+
+def inactivity_design(features: DataFrame) -> DataFrame:
+    """Model inputs for the inactivity classifier (log-scaled counts and spans)."""
+    cols = [F.log1p(F.greatest(F.lit(0.0), F.col(c).cast("double"))).alias(f"_f_{c}") for c in INACTIVITY_FEATURES]
+    ratio = (F.col("recency_days") / F.greatest(F.lit(1.0), F.col("customer_tenure_days"))).alias("_f_recency_share")
+    return features.select("customer_id", *cols, ratio)
+
+
+def predict_inactivity(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, window_days: int = 90) -> DataFrame:
+    """Probability of no purchase in the ``window_days`` after the cutoff.
+
+    A logistic regression (Spark ML) is trained on the customers known one
+    window before the cutoff, labelled by whether they bought in the window
+    that ends at the cutoff; all of it lies at or before the cutoff, so nothing
+    from the holdout leaks. The model is then applied to the features at the
+    cutoff.
+    """
+    import datetime as dt
+
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from retentio.operators.evaluation import inactivity_labels
+
+    clean = validated_clean_lines(spark, data_dir)
+    earlier = (dt.date.fromisoformat(cutoff[:10]) - dt.timedelta(days=window_days)).isoformat()
+    past = features_at(spark, data_dir, earlier, clean).checkpoint(eager=True)
+    labels = inactivity_labels(past, clean, earlier, window_days)
+    design = inactivity_design(past).join(labels, "customer_id")
+    inputs = [c for c in design.columns if c.startswith("_f_")]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="_x", handleInvalid="keep")
+    model = LogisticRegression(featuresCol="_x", labelCol="is_actually_inactive", regParam=0.01, maxIter=100).fit(
+        assembler.transform(design.withColumn("is_actually_inactive", F.col("is_actually_inactive").cast("double")))
+    )
+    current = features_at(spark, data_dir, cutoff, clean)
+    scored = model.transform(assembler.transform(inactivity_design(current)))
+    p = vector_to_array(F.col("probability"))[1]
+    return scored.select("customer_id", F.coalesce(F.nanvl(p, F.lit(0.5)), F.lit(0.5)).alias("p_inactive"))

@@ -228,6 +228,11 @@ def union_sources(
             raw = read_extract(spark, table_path(data_dir, ex.table), ex.schema)
         except AnalysisException:
             continue
+        slots = spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < slots:
+            # Too few input splits to keep every core busy (e.g. one large row
+            # group): spread the raw rows before the text parsing and typing.
+            raw = raw.repartition(slots)
         typed = typed_extract(raw, ex.label, index)
         if max_rows_per_source is not None:
             typed = typed.orderBy("line_no").limit(max_rows_per_source)
