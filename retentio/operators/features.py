@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions.ranking import exact_quantiles, rank_bins, with_positions
-from retentio.functions.rounding import MICROS_PER_DAY, hundredths_of_day, micros_between, money, ratio_half_even, scaled_half_even
+from retentio.functions.rounding import MICROS_PER_DAY, hundredths_of_day, micros_between, money, ratio_half_even
 from retentio.operators.cleaning import input_order
 from retentio.sources.workspace import ensure_checkpoint_dir
 
@@ -221,16 +221,3 @@ def customer_features(clean: DataFrame, cutoff: str = DEFAULT_CUTOFF, keep_helpe
     if keep_helpers:
         return feats
     return feats.select(*FEATURE_COLUMNS)
-
-
-def tenure_hundredths_col() -> Column:
-    """Rebuild integral hundredths of a day from a rounded ``customer_tenure_days``."""
-    return F.round(F.col("customer_tenure_days") * 100).cast("long")
-
-
-def purchase_frequency_from_features() -> Column:
-    return ratio_half_even(F.col("total_orders") * F.lit(3000), tenure_hundredths_col(), 3)
-
-
-def exact_ratio(num: Column, den: Column, scale: int) -> Column:
-    return scaled_half_even(num, den, scale)
