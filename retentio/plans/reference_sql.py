@@ -365,3 +365,213 @@ REFERENCE_SQL = {
     "portfolio_kpis": PORTFOLIO_KPIS_SQL,
     "inactivity_spells_from_features": INACTIVITY_SPELLS_FROM_FEATURES_SQL,
 }
+
+
+def _round(expr: str, k: int) -> str:
+    return f"(round_even(({expr}) * {10 ** k}, 0) / {10 ** k})"
+
+
+# Saved customers of the first snapshot with their action segment.
+SEGMENTS_CTE = f"""{SNAPSHOT_CTE},
+th AS (
+    SELECT quantile_cont(clv_expected_90d, 0.75) FILTER (WHERE NOT isnan(clv_expected_90d)) AS hi,
+           quantile_cont(clv_expected_90d, 0.25) FILTER (WHERE NOT isnan(clv_expected_90d)) AS lo,
+           quantile_cont(total_revenue, 0.5) FILTER (WHERE NOT isnan(total_revenue)) AS med
+    FROM snap
+),
+filled AS (
+    SELECT s.*,
+        CASE WHEN clv_expected_90d IS NULL THEN 0.5 ELSE clv_expected_90d END AS clv,
+        CASE WHEN inactivity_prob_90d IS NULL OR isnan(inactivity_prob_90d) THEN 0.5 ELSE inactivity_prob_90d END AS risk,
+        CASE WHEN p_alive IS NULL OR isnan(p_alive) THEN 0.5 ELSE p_alive END AS alive
+    FROM snap s
+),
+seg AS (
+    SELECT f.*, CASE
+        WHEN customer_tenure_days <= 60 AND frequency <= 1 THEN 'New Customer'
+        WHEN NOT isnan(clv) AND clv >= hi AND risk < 0.60 AND alive >= 0.50 THEN 'Champions / High Value Active'
+        WHEN NOT isnan(clv) AND clv >= hi AND (risk >= 0.60 OR alive < 0.50) THEN 'High Value At Risk'
+        WHEN NOT isnan(clv) AND clv >= lo AND clv < hi AND frequency >= 2 AND risk < 0.35 THEN 'Growing Customer'
+        WHEN NOT isnan(clv) AND clv >= lo AND clv < hi AND frequency >= 1 AND risk < 0.60 THEN 'Loyal Mid Value'
+        WHEN total_revenue >= med AND (risk >= 0.60 OR alive < 0.35) AND days_since_last_purchase <= 300 THEN 'Reactivation Candidate'
+        WHEN NOT isnan(clv) AND clv < lo AND risk < 0.60 THEN 'Low Value Active'
+        ELSE 'Dormant' END AS action_segment
+    FROM filled f, th
+)
+"""
+
+ACTION_SEGMENTS_SQL = f"WITH {SEGMENTS_CTE} SELECT customer_id, action_segment FROM seg"
+
+NEXT_BEST_ACTION_SQL = f"""WITH {SEGMENTS_CTE},
+acted AS (
+    SELECT seg.*,
+        CASE action_segment
+            WHEN 'Champions / High Value Active' THEN CASE WHEN clv > 500 THEN 'direct_mail' ELSE 'email' END
+            WHEN 'High Value At Risk' THEN CASE WHEN clv > 300 THEN 'sms' ELSE 'email' END
+            WHEN 'Low Value Active' THEN CASE WHEN EXISTS (SELECT 1 FROM contact_channels WHERE channel = 'push') THEN 'push' ELSE 'email' END
+            ELSE 'email' END AS nba_channel,
+        CASE action_segment
+            WHEN 'Champions / High Value Active' THEN 'LOYALTY_REWARD' WHEN 'High Value At Risk' THEN 'RETENTION'
+            WHEN 'Growing Customer' THEN 'UPSELL' WHEN 'Loyal Mid Value' THEN 'CROSS_SELL'
+            WHEN 'New Customer' THEN 'LOW_COST_ENGAGEMENT' WHEN 'Reactivation Candidate' THEN 'REACTIVATION'
+            WHEN 'Low Value Active' THEN 'LOW_COST_ENGAGEMENT' ELSE 'NO_ACTION' END AS nba_recommended_action,
+        CASE WHEN action_segment IN ('Champions / High Value Active', 'High Value At Risk') THEN 'HIGH'
+             WHEN action_segment IN ('Low Value Active', 'Dormant') THEN 'LOW' ELSE 'MEDIUM' END AS nba_priority,
+        CASE action_segment
+            WHEN 'Champions / High Value Active' THEN 0.08 WHEN 'High Value At Risk' THEN 0.18 WHEN 'Growing Customer' THEN 0.12
+            WHEN 'Loyal Mid Value' THEN 0.10 WHEN 'New Customer' THEN 0.15 WHEN 'Reactivation Candidate' THEN 0.10
+            WHEN 'Low Value Active' THEN 0.05 ELSE 0.0 END AS uplift
+    FROM seg
+)
+SELECT customer_id, action_segment, nba_recommended_action, nba_priority, a.nba_channel,
+    coalesce(c.cost_per_contact, 0.05) AS nba_estimated_cost,
+    CASE WHEN isnan(clv) THEN NULL ELSE {_round("clv * uplift", 2)} END AS nba_expected_incremental_value,
+    CASE WHEN risk >= 0.60 OR alive < 0.40 THEN 'HIGH' WHEN risk >= 0.35 THEN 'MEDIUM' ELSE 'LOW' END AS nba_risk_level,
+    CASE WHEN coalesce(clv_uncertainty_spread, 1.5) < 1 THEN 'HIGH' WHEN coalesce(clv_uncertainty_spread, 1.5) < 2.5 THEN 'MEDIUM' ELSE 'LOW' END
+        AS nba_confidence
+FROM acted a LEFT JOIN contact_channels c ON a.nba_channel = c.channel
+"""
+
+_AUDIENCE_CTE = f"""{SEGMENTS_CTE},
+ranked AS (
+    SELECT customer_id, action_segment, clv_expected_90d,
+        row_number() OVER (PARTITION BY action_segment
+                           ORDER BY CASE WHEN isnan(clv_expected_90d) THEN NULL ELSE clv_expected_90d END DESC NULLS LAST, customer_id) AS rank
+    FROM seg
+),
+aud AS (
+    SELECT sc.scenario_id, r.customer_id, CAST(r.rank AS INT) AS rank, r.clv_expected_90d
+    FROM campaign_scenarios sc JOIN ranked r ON r.action_segment = sc.target_segment AND r.rank <= sc.campaign_size
+)
+"""
+
+CAMPAIGN_AUDIENCE_SQL = f"WITH {_AUDIENCE_CTE} SELECT * FROM aud"
+
+
+def _num(col: str, default: float) -> str:
+    return f"coalesce(CASE WHEN isnan({col}) THEN NULL ELSE {col} END, {default})"
+
+
+CAMPAIGN_ROI_SQL = f"""WITH {_AUDIENCE_CTE},
+per AS (SELECT scenario_id, count(*) AS targeted,
+               avg(clv_expected_90d) FILTER (WHERE NOT isnan(clv_expected_90d)) AS avg_clv FROM aud GROUP BY scenario_id),
+pools AS (SELECT action_segment, count(*) AS available FROM seg GROUP BY action_segment),
+base AS (
+    SELECT sc.*, coalesce(p.available, 0) AS available_customers, coalesce(per.targeted, 0) AS targeted_customers,
+        coalesce(per.avg_clv, 0.0) AS avg_clv, coalesce(ch.cost_per_contact, 0.05) AS contact,
+        CAST(round_even(coalesce(per.targeted, 0) * {_num('base_response_rate', 0.12)}, 0) AS BIGINT) AS responders
+    FROM campaign_scenarios sc
+    LEFT JOIN pools p ON p.action_segment = sc.target_segment
+    LEFT JOIN per ON per.scenario_id = sc.scenario_id
+    LEFT JOIN contact_channels ch ON ch.channel = sc.channel
+),
+money AS (
+    SELECT *, responders * {_num('avg_incremental_aov', 45.0)} AS gross,
+        {_num('fixed_creative_cost', 250.0)} + targeted_customers * contact
+            + responders * {_num('avg_incremental_aov', 45.0)} * {_num('discount_pct', 0.10)} AS cost
+    FROM base
+)
+SELECT scenario_id, target_segment, action, channel, available_customers, targeted_customers,
+    {_round("avg_clv", 2)} AS avg_clv_targeted, responders AS expected_responders,
+    {_round("gross", 2)} AS gross_revenue, {_round("cost", 2)} AS total_cost, {_round("gross - cost", 2)} AS net_return,
+    {_round("100.0 * (gross - cost) / greatest(1.0, cost)", 2)} AS roi_pct
+FROM money
+"""
+
+TOP_CUSTOMERS_SQL = f"""WITH {SEGMENTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN isnan(clv_expected_90d) THEN NULL ELSE clv_expected_90d END DESC NULLS LAST, customer_id) AS INT)
+    AS rank, customer_id, action_segment, clv_expected_90d, p_alive, inactivity_prob_90d
+FROM seg
+QUALIFY rank <= 100
+"""
+
+_LABELS_CTE = f"""{ANNOTATED_LINES_CTE}, {SNAPSHOT_CTE},
+buyers AS (SELECT DISTINCT customer_id FROM clean
+           WHERE transaction_date > TIMESTAMP '2010-12-09' AND transaction_date <= TIMESTAMP '2011-03-09'),
+cal AS (
+    SELECT least(1.0, greatest(0.0, CASE WHEN inactivity_prob_90d IS NULL OR isnan(inactivity_prob_90d) THEN 0.5 ELSE inactivity_prob_90d END)) AS p,
+        CASE WHEN b.customer_id IS NULL THEN 1.0 ELSE 0.0 END AS y
+    FROM snap s LEFT JOIN buyers b ON s.customer_id = b.customer_id
+)
+"""
+
+BRIER_SCORE_SQL = f"WITH {_LABELS_CTE} SELECT count(*) AS n_customers, {_round('avg((p - y) * (p - y))', 4)} AS brier FROM cal"
+
+RELIABILITY_BINS_SQL = f"""WITH {_LABELS_CTE},
+binned AS (
+    SELECT p, y, 1 + CAST(p >= 0.2 AS INT) + CAST(p >= 0.4 AS INT) + CAST(p >= 0.6000000000000001 AS INT) + CAST(p >= 0.8 AS INT) AS bin_index
+    FROM cal
+)
+SELECT CAST(bin_index AS INT) AS bin_index,
+    ['0.00-0.20', '0.20-0.40', '0.40-0.60', '0.60-0.80', '0.80-1.00'][bin_index] AS bin,
+    count(*) AS count, {_round('avg(p)', 3)} AS mean_predicted_prob, {_round('avg(y)', 3)} AS observed_inactivity_rate,
+    {_round('abs(avg(p) - avg(y))', 3)} AS abs_calibration_gap
+FROM binned GROUP BY bin_index
+"""
+
+SEGMENT_TRANSITIONS_SQL = f"""WITH {SEGMENTS_CTE},
+snap2 AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score_id DESC) AS rn
+        FROM customer_scores WHERE snapshot_date = DATE '2011-12-09'
+    ) WHERE rn = 1
+),
+th2 AS (
+    SELECT quantile_cont(clv_expected_90d, 0.75) FILTER (WHERE NOT isnan(clv_expected_90d)) AS hi,
+           quantile_cont(clv_expected_90d, 0.25) FILTER (WHERE NOT isnan(clv_expected_90d)) AS lo,
+           quantile_cont(total_revenue, 0.5) FILTER (WHERE NOT isnan(total_revenue)) AS med
+    FROM snap2
+),
+filled2 AS (
+    SELECT s.*,
+        CASE WHEN clv_expected_90d IS NULL THEN 0.5 ELSE clv_expected_90d END AS clv,
+        CASE WHEN inactivity_prob_90d IS NULL OR isnan(inactivity_prob_90d) THEN 0.5 ELSE inactivity_prob_90d END AS risk,
+        CASE WHEN p_alive IS NULL OR isnan(p_alive) THEN 0.5 ELSE p_alive END AS alive
+    FROM snap2 s
+),
+seg2 AS (
+    SELECT f.customer_id, CASE
+        WHEN customer_tenure_days <= 60 AND frequency <= 1 THEN 'New Customer'
+        WHEN NOT isnan(clv) AND clv >= hi AND risk < 0.60 AND alive >= 0.50 THEN 'Champions / High Value Active'
+        WHEN NOT isnan(clv) AND clv >= hi AND (risk >= 0.60 OR alive < 0.50) THEN 'High Value At Risk'
+        WHEN NOT isnan(clv) AND clv >= lo AND clv < hi AND frequency >= 2 AND risk < 0.35 THEN 'Growing Customer'
+        WHEN NOT isnan(clv) AND clv >= lo AND clv < hi AND frequency >= 1 AND risk < 0.60 THEN 'Loyal Mid Value'
+        WHEN total_revenue >= med AND (risk >= 0.60 OR alive < 0.35) AND days_since_last_purchase <= 300 THEN 'Reactivation Candidate'
+        WHEN NOT isnan(clv) AND clv < lo AND risk < 0.60 THEN 'Low Value Active'
+        ELSE 'Dormant' END AS to_segment
+    FROM filled2 f, th2
+),
+pairs AS (
+    SELECT a.action_segment AS from_segment, b.to_segment, count(*) AS customers
+    FROM seg a JOIN seg2 b ON a.customer_id = b.customer_id GROUP BY ALL
+)
+SELECT from_segment, to_segment, customers,
+    {_ratio("customers", "sum(customers) OVER (PARTITION BY from_segment)", 4)} AS row_share,
+    CAST(sum(customers) OVER () AS BIGINT) AS evaluated_customers,
+    {_ratio("sum(CASE WHEN from_segment = to_segment THEN customers ELSE 0 END) OVER ()", "sum(customers) OVER ()", 4)} AS agreement_rate
+FROM pairs
+"""
+
+RECENT_TRANSACTIONS_SQL = f"""WITH {ANNOTATED_LINES_CTE}, {SNAPSHOT_CTE},
+picked AS (
+    SELECT c.*, row_number() OVER (PARTITION BY c.customer_id
+                                   ORDER BY transaction_date DESC NULLS LAST, sheet_source DESC, line_no DESC) AS rank
+    FROM clean c WHERE c.customer_id IN (SELECT customer_id FROM snap)
+)
+SELECT customer_id, CAST(rank AS INT) AS rank, invoice_id, transaction_date, stock_code, description, quantity, unit_price, revenue
+FROM picked WHERE rank <= 30
+"""
+
+REFERENCE_SQL.update(
+    {
+        "action_segments": ACTION_SEGMENTS_SQL,
+        "next_best_action": NEXT_BEST_ACTION_SQL,
+        "campaign_audience": CAMPAIGN_AUDIENCE_SQL,
+        "campaign_roi": CAMPAIGN_ROI_SQL,
+        "top_customers": TOP_CUSTOMERS_SQL,
+        "brier_score": BRIER_SCORE_SQL,
+        "reliability_bins": RELIABILITY_BINS_SQL,
+        "segment_transitions": SEGMENT_TRANSITIONS_SQL,
+        "recent_transactions": RECENT_TRANSACTIONS_SQL,
+    }
+)
