@@ -246,7 +246,7 @@ SELECT c.customer_id, unique_products, active_months,
 FROM customers c JOIN act a ON c.customer_id = a.customer_id
 """
 
-COHORT_SUMMARY_SQL = f"""WITH {ANNOTATED_LINES_CTE},
+COHORT_GRID_CTE = f"""
 firsts AS (SELECT customer_id, min(invoice_month) AS cohort_month FROM clean GROUP BY customer_id),
 lines AS (
     SELECT c.*, f.cohort_month,
@@ -261,14 +261,18 @@ grid AS (
 ),
 sized AS (
     SELECT *, max(CASE WHEN cohort_period = 0 THEN active_customers END) OVER (PARTITION BY cohort_month) AS cohort_size FROM grid
-)
+),
+summary AS (
 SELECT cohort_month, cohort_period, CAST(active_customers AS BIGINT) AS active_customers, CAST(total_orders AS BIGINT) AS total_orders,
     total_revenue, CAST(cohort_size AS BIGINT) AS cohort_size,
     {_ratio("active_customers", "cohort_size", 4)} AS retention_rate,
     {_ratio(_units("total_revenue"), "cohort_size * 10000", 2)} AS revenue_per_customer
 FROM sized
+)
 """
 
+COHORT_SUMMARY_SQL = f"WITH {ANNOTATED_LINES_CTE}, {COHORT_GRID_CTE} SELECT * FROM summary"
+
 HOLDOUT_ACTUALS_SQL = f"""WITH {ANNOTATED_LINES_CTE},
 customers AS (SELECT DISTINCT customer_id FROM clean WHERE transaction_date <= TIMESTAMP '2010-12-09'),
 hold AS (SELECT customer_id, sum(revenue) AS rev FROM clean
@@ -575,3 +579,115 @@ REFERENCE_SQL.update(
         "recent_transactions": RECENT_TRANSACTIONS_SQL,
     }
 )
+
+
+COHORT_CUMULATIVE_VALUE_SQL = f"""WITH {ANNOTATED_LINES_CTE}, {COHORT_GRID_CTE},
+run AS (
+    SELECT cohort_month, cohort_period, cohort_size,
+        CAST(sum(total_revenue) OVER (PARTITION BY cohort_month ORDER BY cohort_period) AS DECIMAL(28,4)) AS cumulative_revenue
+    FROM summary
+)
+SELECT *, {_ratio(_units("cumulative_revenue"), "cohort_size * 10000", 2)} AS cumulative_clv FROM run
+"""
+
+COHORT_STABILITY_SQL = f"""WITH {ANNOTATED_LINES_CTE}, {COHORT_GRID_CTE},
+a AS (
+    SELECT count(*) FILTER (WHERE cohort_period = 0) AS total_cohorts,
+        sum(cohort_size) FILTER (WHERE cohort_period = 0) AS size_sum,
+        min(cohort_size) FILTER (WHERE cohort_period = 0) AS min_cohort_size,
+        max(cohort_size) FILTER (WHERE cohort_period = 0) AS max_cohort_size,
+        avg(retention_rate) FILTER (WHERE cohort_period = 1) AS r_avg,
+        stddev_samp(retention_rate) FILTER (WHERE cohort_period = 1) AS r_sd,
+        min(retention_rate) FILTER (WHERE cohort_period = 1) AS r_min,
+        max(retention_rate) FILTER (WHERE cohort_period = 1) AS r_max,
+        count(*) FILTER (WHERE cohort_period = 1) AS r_n
+    FROM summary
+)
+SELECT total_cohorts, {_ratio("size_sum", "total_cohorts", 1)} AS avg_cohort_size, min_cohort_size, max_cohort_size,
+    coalesce({_round("r_avg", 4)}, 0.0) AS avg_period_1_retention,
+    CASE WHEN r_n >= 2 THEN {_round("r_sd", 4)} ELSE 0.0 END AS std_period_1_retention,
+    coalesce({_round("r_min", 4)}, 0.0) AS period_1_retention_min,
+    coalesce({_round("r_max", 4)}, 0.0) AS period_1_retention_max
+FROM a
+"""
+
+SEGMENT_PROFILE_SQL = f"""WITH {SEGMENTS_CTE}
+SELECT action_segment, count(*) AS customers,
+    avg(clv_expected_90d) FILTER (WHERE NOT isnan(clv_expected_90d)) AS mean_clv,
+    avg(inactivity_prob_90d) FILTER (WHERE NOT isnan(inactivity_prob_90d)) AS mean_risk,
+    avg(p_alive) FILTER (WHERE NOT isnan(p_alive)) AS mean_p_alive,
+    sum(total_revenue) AS total_revenue
+FROM seg GROUP BY action_segment
+"""
+
+CUSTOMER_SEARCH_SQL = f"""WITH {SEGMENTS_CTE}
+SELECT customer_id, action_segment, country, clv_expected_90d, p_alive, inactivity_prob_90d, days_since_last_purchase, total_revenue,
+    CASE WHEN inactivity_prob_90d >= 0.60 THEN 'High' WHEN inactivity_prob_90d >= 0.30 THEN 'Medium' ELSE 'Low' END AS risk_label
+FROM seg
+"""
+
+_HOLDOUT_CTE = f"""{ANNOTATED_LINES_CTE}, {SNAPSHOT_CTE},
+hold AS (SELECT customer_id, sum(revenue) AS rev FROM clean
+         WHERE transaction_date > TIMESTAMP '2010-12-09' AND transaction_date <= TIMESTAMP '2011-03-09' GROUP BY customer_id),
+ev AS (
+    SELECT s.*, CAST(coalesce(h.rev, 0) AS DOUBLE) AS y,
+        CASE WHEN clv_expected_90d IS NULL OR isnan(clv_expected_90d) OR isinf(clv_expected_90d) THEN 0.0 ELSE clv_expected_90d END AS pred
+    FROM snap s LEFT JOIN hold h ON s.customer_id = h.customer_id
+)
+"""
+
+INTERVAL_COVERAGE_SQL = f"""WITH {_HOLDOUT_CTE},
+a AS (
+    SELECT count(*) AS n, avg(CASE WHEN y >= clv_lower_80pct AND y <= clv_upper_80pct THEN 1.0 ELSE 0.0 END) AS cov,
+        avg(CASE WHEN y < clv_lower_80pct THEN 1.0 ELSE 0.0 END) AS below, avg(CASE WHEN y > clv_upper_80pct THEN 1.0 ELSE 0.0 END) AS above
+    FROM ev
+)
+SELECT n AS n_customers, {_round("cov", 4)} AS coverage, {_round("below", 4)} AS below, {_round("above", 4)} AS above,
+    0.8 AS nominal_level, coalesce(abs(cov - 0.8) <= 0.05, false) AS within_tolerance
+FROM a
+"""
+
+HISTORY_DEPTH_ERRORS_SQL = f"""WITH {_HOLDOUT_CTE},
+b AS (
+    SELECT CASE WHEN frequency <= 0 THEN '1 Purchase (Zero Repeat, Sparse)' WHEN frequency = 1 THEN '2 Purchases (1 Repeat)'
+                WHEN frequency = 2 THEN '3 Purchases (2 Repeats)' ELSE '4+ Purchases (Rich History)' END AS history_bucket,
+        y, pred, abs(y - pred) AS err
+    FROM ev
+)
+SELECT history_bucket, count(*) AS customers, {_round("avg(y)", 2)} AS mean_actual, {_round("avg(pred)", 2)} AS mean_predicted,
+    {_round("avg(err)", 2)} AS mae, {_round("sqrt(avg(err * err))", 2)} AS rmse
+FROM b GROUP BY history_bucket
+"""
+
+_SPEND_CTE = f"""{SNAPSHOT_CTE},
+gg AS (
+    SELECT max(value) FILTER (WHERE param = 'p') AS p, max(value) FILTER (WHERE param = 'q') AS q, max(value) FILTER (WHERE param = 'v') AS v
+    FROM model_params WHERE model = 'gamma_gamma' AND cutoff_date = DATE '2010-12-09'
+),
+pop AS (SELECT avg(monetary_value) AS m FROM snap WHERE frequency > 0 AND monetary_value > 0),
+sp AS (
+    SELECT customer_id, {_round("greatest(1.0, CASE WHEN frequency > 0 AND monetary_value > 0 THEN p * (v + frequency * monetary_value) / (p * frequency + q - 1) ELSE 0.7 * coalesce(CASE WHEN isnan(average_order_value) THEN NULL ELSE average_order_value END, m) + 0.3 * m END)", 2)} AS exp_avg_monetary
+    FROM snap, gg, pop
+)
+"""
+
+EXPECTED_SPEND_SQL = f"WITH {_SPEND_CTE} SELECT * FROM sp"
+
+SPEND_DISPERSION_SQL = f"""WITH {_SPEND_CTE},
+pos AS (SELECT least(20000.0, exp_avg_monetary) AS s FROM sp WHERE least(20000.0, exp_avg_monetary) > 0),
+a AS (SELECT count(*) AS n_positive, avg(s) AS m, var_pop(s) AS v FROM pos)
+SELECT n_positive, CASE WHEN n_positive > 20 AND v > 0 THEN least(20.0, greatest(0.5, m * m / v)) ELSE 4.0 END AS shape FROM a
+"""
+
+REFERENCE_SQL.update(
+    {
+        "cohort_cumulative_value": COHORT_CUMULATIVE_VALUE_SQL,
+        "cohort_stability": COHORT_STABILITY_SQL,
+        "segment_profile": SEGMENT_PROFILE_SQL,
+        "customer_search": CUSTOMER_SEARCH_SQL,
+        "interval_coverage": INTERVAL_COVERAGE_SQL,
+        "history_depth_errors": HISTORY_DEPTH_ERRORS_SQL,
+        "expected_spend": EXPECTED_SPEND_SQL,
+        "spend_dispersion": SPEND_DISPERSION_SQL,
+    }
+)
