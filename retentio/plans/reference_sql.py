@@ -651,11 +651,14 @@ HISTORY_DEPTH_ERRORS_SQL = f"""WITH {_HOLDOUT_CTE},
 b AS (
     SELECT CASE WHEN frequency <= 0 THEN '1 Purchase (Zero Repeat, Sparse)' WHEN frequency = 1 THEN '2 Purchases (1 Repeat)'
                 WHEN frequency = 2 THEN '3 Purchases (2 Repeats)' ELSE '4+ Purchases (Rich History)' END AS history_bucket,
-        y, pred, abs(y - pred) AS err
+        CAST(y AS DECIMAL(38,4)) AS yd, CAST(pred AS DECIMAL(38,4)) AS pd, abs(y - pred) AS err
     FROM ev
 )
-SELECT history_bucket, count(*) AS customers, {_round("avg(y)", 2)} AS mean_actual, {_round("avg(pred)", 2)} AS mean_predicted,
-    {_round("avg(err)", 2)} AS mae, {_round("sqrt(avg(err * err))", 2)} AS rmse
+SELECT history_bucket, count(*) AS customers,
+    {_ratio(_units("sum(yd)"), "count(*) * 10000", 2)} AS mean_actual,
+    {_ratio(_units("sum(pd)"), "count(*) * 10000", 2)} AS mean_predicted,
+    {_ratio(_units("sum(abs(yd - pd))"), "count(*) * 10000", 2)} AS mae,
+    {_round("sqrt(avg(err * err))", 2)} AS rmse
 FROM b GROUP BY history_bucket
 """
 
