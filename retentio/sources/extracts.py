@@ -50,8 +50,8 @@ REQUIRED_COLUMNS = [
     "stock_code",
     "description",
     "quantity",
-    "transaction_date",
     "unit_price",
+    "transaction_date",
     "customer_id",
     "country",
 ]
