@@ -406,7 +406,7 @@ seg AS (
 
 ACTION_SEGMENTS_SQL = f"WITH {SEGMENTS_CTE} SELECT customer_id, action_segment FROM seg"
 
-NEXT_BEST_ACTION_SQL = f"""WITH {SEGMENTS_CTE},
+NBA_CTE = f"""{SEGMENTS_CTE},
 acted AS (
     SELECT seg.*,
         CASE action_segment
@@ -426,7 +426,8 @@ acted AS (
             WHEN 'Loyal Mid Value' THEN 0.10 WHEN 'New Customer' THEN 0.15 WHEN 'Reactivation Candidate' THEN 0.10
             WHEN 'Low Value Active' THEN 0.05 ELSE 0.0 END AS uplift
     FROM seg
-)
+),
+nba AS (
 SELECT customer_id, action_segment, nba_recommended_action, nba_priority, a.nba_channel,
     coalesce(c.cost_per_contact, 0.05) AS nba_estimated_cost,
     CASE WHEN isnan(clv) THEN NULL ELSE {_round("clv * uplift", 2)} END AS nba_expected_incremental_value,
@@ -434,8 +435,11 @@ SELECT customer_id, action_segment, nba_recommended_action, nba_priority, a.nba_
     CASE WHEN coalesce(clv_uncertainty_spread, 1.5) < 1 THEN 'HIGH' WHEN coalesce(clv_uncertainty_spread, 1.5) < 2.5 THEN 'MEDIUM' ELSE 'LOW' END
         AS nba_confidence
 FROM acted a LEFT JOIN contact_channels c ON a.nba_channel = c.channel
+)
 """
 
+NEXT_BEST_ACTION_SQL = f"WITH {NBA_CTE} SELECT * FROM nba"
+
 _AUDIENCE_CTE = f"""{SEGMENTS_CTE},
 ranked AS (
     SELECT customer_id, action_segment, clv_expected_90d,
@@ -513,7 +517,7 @@ SELECT CAST(bin_index AS INT) AS bin_index,
 FROM binned GROUP BY bin_index
 """
 
-SEGMENT_TRANSITIONS_SQL = f"""WITH {SEGMENTS_CTE},
+BOTH_SNAPSHOTS_CTE = f"""{SEGMENTS_CTE},
 snap2 AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score_id DESC) AS rn
@@ -544,7 +548,10 @@ seg2 AS (
         WHEN NOT isnan(clv) AND clv < lo AND risk < 0.60 THEN 'Low Value Active'
         ELSE 'Dormant' END AS to_segment
     FROM filled2 f, th2
-),
+)
+"""
+
+SEGMENT_TRANSITIONS_SQL = f"""WITH {BOTH_SNAPSHOTS_CTE},
 pairs AS (
     SELECT a.action_segment AS from_segment, b.to_segment, count(*) AS customers
     FROM seg a JOIN seg2 b ON a.customer_id = b.customer_id GROUP BY ALL
@@ -694,3 +701,22 @@ REFERENCE_SQL.update(
         "spend_dispersion": SPEND_DISPERSION_SQL,
     }
 )
+
+ACTION_SUMMARY_SQL = f"""WITH {NBA_CTE}
+SELECT nba_recommended_action, count(*) AS customers,
+    coalesce(sum(nba_expected_incremental_value), 0.0) AS expected_incremental_value,
+    coalesce(sum(nba_estimated_cost), 0.0) AS contact_cost,
+    coalesce(sum(nba_expected_incremental_value), 0.0) - coalesce(sum(nba_estimated_cost), 0.0) AS net_expected_value
+FROM nba GROUP BY nba_recommended_action
+"""
+
+SEGMENT_DRIFT_SQL = f"""WITH {BOTH_SNAPSHOTS_CTE},
+b AS (SELECT action_segment, count(*) * CAST(100 AS DOUBLE) / (SELECT count(*) FROM seg) AS pct FROM seg GROUP BY action_segment),
+t AS (SELECT to_segment AS action_segment, count(*) * CAST(100 AS DOUBLE) / (SELECT count(*) FROM seg2) AS pct FROM seg2 GROUP BY to_segment)
+SELECT coalesce(b.action_segment, t.action_segment) AS action_segment,
+    {_round("coalesce(b.pct, 0.0)", 2)} AS baseline_pct, {_round("coalesce(t.pct, 0.0)", 2)} AS target_pct,
+    {_round("coalesce(t.pct, 0.0) - coalesce(b.pct, 0.0)", 2)} AS drift_pct_points
+FROM b FULL OUTER JOIN t ON b.action_segment = t.action_segment
+"""
+
+REFERENCE_SQL.update({"action_summary": ACTION_SUMMARY_SQL, "segment_drift": SEGMENT_DRIFT_SQL})
