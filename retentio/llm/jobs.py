@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import prefix_trees, suffix_sorting
+from retentio.llm import language_id, prefix_trees, suffix_sorting, toxicity
+from retentio.llm.sampling import bounded_sample
+
+#: Labelled documents that the toxicity classifier is fitted on, at most.
+LABELLED_ROWS = 6000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +30,29 @@ def earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document repeat strings of 100 bytes that occurred earlier, in how many stretches, and a digest of the rest."""
     cut = suffix_sorting.cut_earlier_strings(_table(spark, data_dir, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _held_out(id_col: str = "doc_id"):
+    """A fixed quarter of the documents, never learned from."""
+    return F.crc32(F.col(id_col).cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the languages given for three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.train(docs.where(~_held_out()))
+    found = language_id.predict(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "trusted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A toxicity classifier learned from the labelled documents outside the held-out quarter."""
+    labels = bounded_sample(_table(spark, data_dir, "labels").where(F.col("toxic").isNotNull() & ~_held_out()), "doc_id", LABELLED_ROWS)
+    texts = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.train(texts.join(F.broadcast(labels.select("doc_id", "toxic")), "doc_id"), max_rows=2 * LABELLED_ROWS)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    scored = toxicity.score(_table(spark, data_dir, "documents").select("doc_id", "text"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
