@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import language_id, prefix_trees, suffix_sorting, toxicity
+from retentio.llm import decontamination, language_id, packing, prefix_trees, suffix_sorting, toxicity, url_rules
 from retentio.llm.sampling import bounded_sample
 
 #: Labelled documents that the toxicity classifier is fitted on, at most.
@@ -56,3 +56,31 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     scored = toxicity.score(_table(spark, data_dir, "documents").select("doc_id", "text"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how much of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark(docs, _table(spark, data_dir, "benchmark"), window=13)
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated"
+    )
+
+
+#: Sites that crawls leave out, and the parts of them that are let in again.
+URL_RULES = [
+    url_rules.Rule("block", "net", "/"),
+    url_rules.Rule("allow", "example.net", "/en/"),
+    url_rules.Rule("block", "example.com", "/de/"),
+    url_rules.Rule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return url_rules.judge(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of at most 2048 tokens."""
+    return packing.pack(_table(spark, data_dir, "documents"))
