@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import decontamination, language_id, packing, prefix_trees, suffix_sorting, toxicity, url_rules
+from retentio.llm import decontamination, html_text, language_id, packing, prefix_trees, suffix_sorting, toxicity, url_rules
 from retentio.llm.sampling import bounded_sample
 
 #: Labelled documents that the toxicity classifier is fitted on, at most.
@@ -84,3 +84,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of at most 2048 tokens."""
     return packing.pack(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = html_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
