@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import decontamination, html_text, language_id, packing, prefix_trees, suffix_sorting, toxicity, url_rules
+from retentio.llm import decontamination, html_text, jaccard_join, language_id, packing, prefix_trees, suffix_sorting, toxicity, url_rules
 from retentio.llm.sampling import bounded_sample
 
 #: Labelled documents that the toxicity classifier is fitted on, at most.
@@ -90,3 +90,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = html_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and how many documents it is linked with."""
+    return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
