@@ -9,26 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import decontamination, html_text, jaccard_join, language_id, packing, prefix_trees, suffix_sorting, toxicity, url_rules
+from retentio.llm import decontamination, embedding_links, html_text, jaccard_join, language_id, packing, prefix_trees, suffix_sorting, toxicity, url_rules
 from retentio.llm.sampling import bounded_sample
 
 #: Labelled documents that the toxicity classifier is fitted on, at most.
 LABELLED_ROWS = 6000
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 35 words or more that occur elsewhere too, and a digest of the rest."""
-    cut = prefix_trees.cut_repeats(_table(spark, data_dir, "documents"), window=35, plain=True)
+    cut = prefix_trees.cut_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=35, plain=True)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document repeat strings of 100 bytes that occurred earlier, in how many stretches, and a digest of the rest."""
-    cut = suffix_sorting.cut_earlier_strings(_table(spark, data_dir, "documents"), length=100)
+    cut = suffix_sorting.cut_earlier_strings(read_table(spark, data_dir, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -39,29 +39,29 @@ def _held_out(id_col: str = "doc_id"):
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the languages given for three quarters of them."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     model = language_id.train(docs.where(~_held_out()))
     found = language_id.predict(docs.select("doc_id", "text"), model)
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "trusted")
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A toxicity classifier learned from the labelled documents outside the held-out quarter."""
-    labels = bounded_sample(_table(spark, data_dir, "labels").where(F.col("toxic").isNotNull() & ~_held_out()), "doc_id", LABELLED_ROWS)
-    texts = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.train(texts.join(F.broadcast(labels.select("doc_id", "toxic")), "doc_id"), max_rows=2 * LABELLED_ROWS)
+    known = bounded_sample(labels.where(F.col("toxic").isNotNull() & ~_held_out()), "doc_id", LABELLED_ROWS)
+    return toxicity.train(docs.select("doc_id", "text").join(F.broadcast(known.select("doc_id", "toxic")), "doc_id"), max_rows=2 * LABELLED_ROWS)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic."""
-    scored = toxicity.score(_table(spark, data_dir, "documents").select("doc_id", "text"), toxicity_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how much of them."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = decontamination.mark(docs, _table(spark, data_dir, "benchmark"), window=13)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark(docs, read_table(spark, data_dir, "benchmark"), window=13)
     return marked.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated"
     )
@@ -78,20 +78,25 @@ URL_RULES = [
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
-    return url_rules.judge(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    return url_rules.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of at most 2048 tokens."""
-    return packing.pack(_table(spark, data_dir, "documents"))
+    return packing.pack(read_table(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    texts = html_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    texts = html_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to, and how many documents it is linked with."""
-    return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label that point in nearly the same direction, and the one of each group to keep."""
+    return embedding_links.link(read_table(spark, data_dir, "embeddings"), similarity=0.93)

@@ -42,7 +42,7 @@ def _word_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def repeated_windows(texts: DataFrame, window: int = 35, prefix: int = 12) -> DataFrame:
-    """Windows of ``window`` words that start in more than one place of ``texts`` (key, text).
+    """Windows of ``window`` words that start in more than one place of ``texts`` (key, text, rest).
 
     Returns runs of such windows: key, start (word index), windows (how many in a row).
     """
@@ -73,7 +73,7 @@ def repeated_windows(texts: DataFrame, window: int = 35, prefix: int = 12) -> Da
     opened = beside_texts(texts, nodes.where("opens").select("key", "start", "windows", "sample"), "inner")
     leaf = Window.partitionBy("sample", "window")
     single = (
-        opened.select("key", "text", "runs").mapInArrow(open_windows, "key long, start long, sample long, window long")
+        opened.select("key", "text", "rest", "runs").mapInArrow(open_windows, "key long, start long, sample long, window long")
         .withColumn("repeats", F.min(place).over(leaf) != F.max(place).over(leaf))
         .where("repeats")
         .select("key", "start", F.lit(1).cast("long").alias("windows"))
@@ -84,15 +84,20 @@ def repeated_windows(texts: DataFrame, window: int = 35, prefix: int = 12) -> Da
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35, plain: bool = False) -> DataFrame:
     """Remove every word that lies in a window of ``window`` words occurring more than once in the corpus.
 
-    All occurrences go, the first included. Returns ``id_col``, ``n_words``, ``n_removed``
-    and ``text``: what is left, in its own layout, or with ``plain`` as words joined by
-    one space. A null text has no words and stays null (with ``plain``: empty), shorter
+    All occurrences go, the first included. Returns the columns of ``docs`` with what is left
+    in ``text_col``, in its own layout, or with ``plain`` as words joined by one space; and
+    ``n_words`` and ``n_removed``, which replace columns of that name. A null text has no words and stays null (with ``plain``: empty), shorter
     texts than a window stay as they are. ``id_col`` is an integer that names a document:
     fully equal rows are one document and not each other's copies; rows without an id are
     judged as one document too.
     """
-    # never null, so that both joins below read one and the same shuffled copy of the texts
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("key"), F.col(text_col).alias("text"))
+    others = [c for c in docs.columns if c not in (id_col, text_col, "n_words", "n_removed")]
+    # key is never null and both joins below use all columns, so that they read one shuffled copy of the texts
+    texts = docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("key"),
+        F.col(text_col).alias("text"),
+        F.struct(*(F.col(c).alias(f"_{i}") for i, c in enumerate(others)), F.lit(0).alias("_")).alias("rest"),
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -115,12 +120,12 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             kept = text_column(data, keep, offsets, pa.string())
             if not plain and column.null_count:
                 kept = pc.if_else(column.is_valid(), kept, pa.scalar(None, pa.string()))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(n_words), pa.array(removed), kept], names=["key", "n_words", "n_removed", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), kept, batch.column("rest"), pa.array(n_words), pa.array(removed)], names=schema.names)
 
-    judged = beside_texts(texts, repeated_windows(texts, window), "left")
-    return judged.select("key", "text", "runs").mapInArrow(cut, "key long, n_words long, n_removed long, text string").select(
-        F.when(F.col("key") != -(2**63), F.col("key")).alias(id_col), "n_words", "n_removed", "text"
-    )
+    schema = texts.schema.add("n_words", "long").add("n_removed", "long")
+    done = beside_texts(texts, repeated_windows(texts, window), "left").select("key", "text", "rest", "runs").mapInArrow(cut, schema)
+    named = {id_col: F.when(F.col("key") != -(2**63), F.col("key")), text_col: F.col("text"), **{c: F.col(f"rest._{i}") for i, c in enumerate(others)}}
+    return done.select(*(named[c].alias(c) for c in docs.columns if c in named), "n_words", "n_removed")
 
 
 def _joined_words(data: np.ndarray, offsets: np.ndarray, found, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
