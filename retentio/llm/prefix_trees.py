@@ -49,9 +49,9 @@ def repeated_windows(texts: DataFrame, window: int = 35, prefix: int = 12) -> Da
     place = F.struct("key", "start")
     node, group = Window.partitionBy("sample", "content"), Window.partitionBy("sample")
     nodes = written(
-        scan_runs(texts, _word_units, window, prefix)
+        scan_runs(texts, _word_units, window, prefix, first_stays=False)
         .withColumn("first", F.min(place).over(node))
-        .withColumn("repeats", F.col("first") != F.max(place).over(node))
+        .withColumn("repeats", F.col("known") | (F.col("first") != F.max(place).over(node)))
         .withColumn("opens", (F.col("first") == place) & (F.min("content").over(group) != F.max("content").over(group)))
         .where("repeats or opens")
         .select("key", "start", "windows", "sample", "repeats", "opens"),

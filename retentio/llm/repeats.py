@@ -106,19 +106,37 @@ def covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
-def scan_runs(texts: DataFrame, units: Units, length: int, seed: int) -> DataFrame:
-    """``window_runs`` of every row of ``texts`` (columns ``key``, ``text``): key, start, windows, sample, content."""
+def scan_runs(texts: DataFrame, units: Units, length: int, seed: int, first_stays: bool) -> DataFrame:
+    """``window_runs`` of every row of ``texts`` (columns ``key``, ``text``): key, start, windows, sample, content, known.
+
+    Equal runs are combined before they are shuffled, so that a line repeated all over the
+    corpus doesn't meet in one task: of those read together only the first keeps its sample.
+    The others are marked ``known`` to repeat and spread by a sample of their own; so is the
+    first itself, unless ``first_stays``.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = window_runs(*units(*text_bytes(batch.column("text"))), length, seed)
-            if len(found["text"]):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").take(pa.array(found["text"])), pa.array(found["start"]), pa.array(found["windows"]), pa.array(found["sample"]), pa.array(found["content"])],
-                    names=["key", "start", "windows", "sample", "content"],
-                )
-
-    return texts.select("key", "text").mapInArrow(scan, "key long, start long, windows long, sample long, content long")
+            if not len(found["text"]):
+                continue
+            key, start = np.asarray(batch.column("key"))[found["text"]], found["start"]
+            sample = found["sample"].view(np.uint64)
+            name = mix(sample ^ mix(found["content"].view(np.uint64)))
+            order = np.lexsort((start, key, name))
+            key, start, windows, sample, content, name = key[order], start[order], found["windows"][order], sample[order], found["content"][order], name[order]
+            head = np.concatenate(([True], name[1:] != name[:-1]))
+            first = np.flatnonzero(head)
+            leader = np.repeat(first, np.diff(np.append(first, len(name))))
+            known = (key != key[leader]) | (start != start[leader])
+            if not first_stays:
+                known[first] = np.logical_or.reduceat(known, first)
+            sample = np.where(head, sample, mix(name ^ mix(key.view(np.uint64)) ^ start.astype(np.uint64)))
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (key, start, windows, sample.view(np.int64), content, known))], names=["key", "start", "windows", "sample", "content", "known"]
+            )
+
+    return texts.select("key", "text").mapInArrow(scan, "key long, start long, windows long, sample long, content long, known boolean")
 
 
 def beside_texts(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:

@@ -47,8 +47,8 @@ def earlier_strings(texts: DataFrame, length: int = 100, seed: int = 24) -> Data
     place = F.struct("key", "start")
     same, near = Window.partitionBy("sample", "content"), Window.partitionBy("sample")
     tuples = written(
-        scan_runs(texts, _units, length, seed)
-        .withColumn("repeats", F.min(place).over(same) < place)
+        scan_runs(texts, _units, length, seed, first_stays=True)
+        .withColumn("repeats", F.col("known") | (F.min(place).over(same) < place))
         .withColumn("opens", ~F.col("repeats") & (F.min("content").over(near) != F.max("content").over(near)))
         .where("repeats or opens")
         .select("key", "start", "windows", "sample", "repeats", "opens"),
