@@ -7,6 +7,7 @@ with a quadratic penalty is fitted on the scaled features.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from retentio.llm.columns import add_columns
 from retentio.llm.ngrams import hashed_ngrams
 from retentio.llm.sampling import bounded_sample
+from retentio.llm.storage import written
 
 BUCKETS = 1 << 18
 ORDERS = (3, 4, 5)
@@ -47,26 +49,38 @@ def _features(texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.int32)]))]
 
 
-def train(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 6000, features: int = 1 << 15, penalty: float = 0.01, steps: int = 150) -> ToxicityModel:
+def train(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 6000, features: int = 1 << 14, penalty: float = 0.01, steps: int = 150) -> ToxicityModel:
     """Fit a model on about ``max_rows`` labelled rows (label 1: toxic); rows without a label are left out, a null text is empty.
 
     The ``features`` n-grams whose ratio and frequency tell the two classes apart best are kept.
     """
     labelled = examples.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    rows = add_columns(bounded_sample(labelled, "id", max_rows), "text", "grams array<int>", _features).select("id", "label", "grams").toArrow().sort_by("id").combine_chunks()
-    label = np.asarray(rows["label"], dtype=np.float64)
-    if not len(label) or label.min() == label.max():
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), 20.0 * (label.mean() - 0.5) if len(label) else -10.0)
-    lists = rows["grams"].combine_chunks()
+    rows = written(add_columns(bounded_sample(labelled, "id", max_rows), "text", "grams array<int>", _features).select("id", "label", "grams"), "labelled-ngrams")
+    total, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if positive in (0, total):
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), 10.0 if positive else -10.0)
+    counted = rows.select("label", F.explode("grams").alias("gram")).groupBy("gram").agg(F.sum("label").alias("toxic"), F.count("*").alias("times")).toArrow()
+    toxic, times = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    toxic[np.asarray(counted["gram"])] = np.asarray(counted["toxic"])
+    times[np.asarray(counted["gram"])] = np.asarray(counted["times"])
+    ratio = np.log((1 + toxic) / (positive + 2)) - np.log((1 + times - toxic) / (total - positive + 2))
+    useful = np.zeros(BUCKETS, bool)
+    useful[np.argsort(-np.abs(ratio) * np.sqrt(times), kind="stable")[:features]] = True
+
+    def choose(grams: pa.Array) -> pa.Array:
+        keep = useful[np.asarray(grams.flatten())]
+        ends = np.concatenate(([0], np.cumsum(keep)))[np.concatenate(([0], np.cumsum(grams.value_lengths())))]
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), grams.flatten().filter(pa.array(keep)))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), choose(batch.column("grams"))], names=["id", "label", "grams"])
+
+    sample = rows.mapInArrow(chosen, rows.schema).toArrow().sort_by("id").combine_chunks()
+    label = np.asarray(sample["label"], dtype=np.float64)
+    lists = sample["grams"].combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     gram, text = np.asarray(lists.flatten()), np.repeat(np.arange(len(label), dtype=np.int32), np.asarray(lists.value_lengths()))
-    toxic = 1 + np.bincount(gram, label[text], BUCKETS)
-    other = 1 + np.bincount(gram, minlength=BUCKETS) - (toxic - 1)
-    ratio = np.log(toxic / (label.sum() + 2)) - np.log(other / (len(label) - label.sum() + 2))
-    useful = np.zeros(BUCKETS, bool)
-    useful[np.argsort(-np.abs(ratio) * np.sqrt(toxic + other - 2), kind="stable")[:features]] = True
-    keep = useful[gram]
-    gram, text = gram[keep], text[keep]
     value = ratio[gram]
     weight, bias = np.zeros(BUCKETS), float(np.log(label.mean() / (1 - label.mean())))
     mean, square = np.zeros(BUCKETS), np.zeros(BUCKETS)
