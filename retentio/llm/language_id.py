@@ -54,11 +54,12 @@ def train(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
     rows = add_columns(bounded_sample(labelled, "id", max_rows), "text", "bucket array<int>, times array<int>", _counts)
-    rows = sorted(rows.select(F.xxhash64("id").alias("order"), "lang", "bucket", "times").collect())
-    languages = sorted({r.lang for r in rows})
+    sample = rows.select(F.xxhash64("id").alias("order"), "lang", "bucket", "times").toArrow().sort_by("order")
+    given = sample["lang"].to_pylist()
+    languages = sorted(set(given))
     if not languages:
         raise ValueError("no labelled text to learn from")
-    rows = [(languages.index(r.lang), np.array(r.bucket, np.int64), np.array(r.times, np.float32)) for r in rows if r.bucket]
+    rows = [(languages.index(lang), np.asarray(bucket.values), np.asarray(times.values, dtype=np.float32)) for lang, bucket, times in zip(given, sample["bucket"], sample["times"]) if len(bucket)]
     apart, rows = rows[::5], [r for i, r in enumerate(rows) if i % 5]
     random = np.random.default_rng(0)
     embedding = random.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
