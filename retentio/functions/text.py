@@ -36,6 +36,9 @@ def parse_text_timestamp(col: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _integer_digits(num: Column) -> Column:
     """Integer part of a finite double as text (``20417.0`` -> ``20417``)."""
     small = num.cast("long").cast("string")
@@ -53,7 +56,8 @@ def normalize_customer_id(col: Column, numeric: bool) -> Column:
     if numeric:
         return F.when(col.isNull() | F.isnan(col), F.lit(None).cast("string")).otherwise(_integer_digits(col))
     text = strip_text(col)
-    as_num = text.try_cast("double")
+    # a cast alone would also take digits with a type suffix, such as 20417D
+    as_num = F.when(text.rlike(NUMBER_PATTERN) | (F.lower(text) == "nan"), text.try_cast("double"))
     finite = as_num.isNotNull() & ~F.isnan(as_num) & (F.abs(as_num) != F.lit(float("inf")))
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))

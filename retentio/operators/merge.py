@@ -13,6 +13,8 @@ Delta Lake or Iceberg on the classpath the same call maps to one MERGE.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +37,9 @@ def committed_versions(spark: SparkSession, table_path: str) -> DataFrame:
     """The commit log of a merged table (empty when the table does not exist yet)."""
     try:
         return spark.read.schema(_LOG_SCHEMA).json(_log_path(table_path))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 
@@ -61,22 +65,30 @@ def merge_by_key(
     keys: list[str],
     note: str | None = None,
     partition_by: list[str] | None = None,
+    newest_by: list[str] | None = None,
 ) -> str:
     """Upsert ``updates`` into the table at ``table_path`` by ``keys``; returns the new version's path.
 
     Existing rows with a key present in ``updates`` are replaced, new keys are
-    inserted. ``updates`` must hold one row per key.
+    inserted. ``updates`` must hold one row per key. With ``newest_by`` the row that is
+    higher in these columns stays, stored or new, so the order of merges doesn't matter.
     """
     version, path, _ = current_version(spark, table_path)
     if path is None:
         merged = updates
     else:
         current = spark.read.parquet(path)
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
+        if newest_by:
+            both = current.unionByName(updates.select(*current.columns))
+            newest = both.groupBy(*keys).agg(F.max_by(F.struct(*current.columns), F.struct(*newest_by)).alias("_row"))
+            merged = newest.select("_row.*")
+        else:
+            kept = current.join(updates.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(updates.select(*current.columns))
     new_version = version + 1
-    new_path = f"{table_path.rstrip('/')}/v{new_version:06d}"
-    writer = merged.write.mode("overwrite")
+    # a name of its own: no merge ever overwrites a version, even if the log is lost
+    new_path = f"{table_path.rstrip('/')}/v{new_version:06d}-{uuid.uuid4().hex[:8]}"
+    writer = merged.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(new_path)

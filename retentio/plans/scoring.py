@@ -257,7 +257,7 @@ def upsert_latest_scores(spark: SparkSession, data_dir: str, table_dir: str | No
     ]
     for d in dates:
         snap = latest_per_key(scores.where(F.col("snapshot_date") == F.lit(d)), "customer_id", "score_id").select(*cols)
-        merge_by_key(spark, snap, table_path, ["customer_id"], note=str(d))
+        merge_by_key(spark, snap, table_path, ["customer_id"], note=str(d), newest_by=["snapshot_date", "score_id"])
     return read_current(spark, table_path).select(*cols)
 
 

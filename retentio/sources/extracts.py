@@ -177,24 +177,29 @@ def coerce_types(df: DataFrame) -> DataFrame:
     )
 
 
+def _declared(header: T.StructType, schema: T.StructType) -> T.StructType:
+    """The file's own columns, with the declared types of the times: headers may use any accepted spelling."""
+    declared = {standard_name(f.name): f.dataType for f in schema.fields}
+    times = (T.TimestampType, T.TimestampNTZType)
+    return T.StructType(
+        [T.StructField(f.name, declared.get(standard_name(f.name), f.dataType) if isinstance(f.dataType, times) else f.dataType) for f in header.fields]
+    )
+
+
 def read_extract(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read one extract with an explicit schema (Parquet, or CSV with a header).
+    """Read one extract (Parquet, or CSV with a header) under the column names of its own header.
 
-    The file's own columns are checked first, so a missing required column fails
-    instead of silently reading as null.
+    Fails when a required column is missing. ``schema`` states how times are stored; all
+    other columns keep the file's types, which ``coerce_types`` turns into the standard ones.
     """
-    if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        reader = spark.read.option("header", True)
-    else:
-        header = spark.read.parquet(path).columns
-        reader = spark.read
-    missing = [c for c in REQUIRED_COLUMNS if c not in {standard_name(h) for h in header}]
+    reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+    raw = reader.csv(path) if fmt == "csv" else reader.parquet(path)
+    missing = [c for c in REQUIRED_COLUMNS if c not in {standard_name(h) for h in raw.columns}]
     if missing:
         raise ValueError(f"extract {path} is missing required columns: {missing}")
-    if schema is None:
-        return reader.csv(path) if fmt == "csv" else reader.parquet(path)
-    return reader.schema(schema).csv(path) if fmt == "csv" else reader.schema(schema).parquet(path)
+    if schema is None or fmt == "csv":
+        return raw
+    return reader.schema(_declared(raw.schema, schema)).parquet(path)
 
 
 def typed_extract(df: DataFrame, label: str, index: int) -> DataFrame:
@@ -210,33 +215,21 @@ def typed_extract(df: DataFrame, label: str, index: int) -> DataFrame:
     )
 
 
-def union_sources(
-    spark: SparkSession,
-    data_dir: str,
-    extracts: Sequence[Extract] = DEFAULT_EXTRACTS,
-    max_rows_per_source: int | None = None,
-) -> DataFrame:
+def union_sources(spark: SparkSession, data_dir: str, extracts: Sequence[Extract] = DEFAULT_EXTRACTS, skip_missing: bool = False) -> DataFrame:
     """Stack the typed extracts of a data folder in order, tagging ``sheet_source``.
 
-    A missing extract is skipped; the job fails only when none can be read.
-    ``max_rows_per_source`` optionally keeps the first lines of each extract in
-    file order, for quick trial runs; it is off by default.
+    An extract that can't be read fails the job. With ``skip_missing`` absent ones are left
+    out, and the job fails only when none is there.
     """
     parts = []
     for index, ex in enumerate(extracts):
         try:
             raw = read_extract(spark, table_path(data_dir, ex.table), ex.schema)
-        except AnalysisException:
-            continue
-        slots = spark.sparkContext.defaultParallelism
-        if raw.rdd.getNumPartitions() < slots:
-            # Too few input splits to keep every core busy (e.g. one large row
-            # group): spread the raw rows before the text parsing and typing.
-            raw = raw.repartition(slots)
-        typed = typed_extract(raw, ex.label, index)
-        if max_rows_per_source is not None:
-            typed = typed.orderBy("line_no").limit(max_rows_per_source)
-        parts.append(typed)
+        except AnalysisException as error:
+            if skip_missing and error.getCondition() == "PATH_NOT_FOUND":
+                continue
+            raise
+        parts.append(typed_extract(raw, ex.label, index))
     if not parts:
         raise FileNotFoundError(f"no extract could be read from {data_dir}")
     out = parts[0]

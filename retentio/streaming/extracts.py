@@ -28,13 +28,17 @@ from retentio.operators.merge import current_version, merge_by_key, read_current
 from retentio.sources.extracts import DEFAULT_EXTRACTS, TYPED_COLUMNS, Extract, typed_extract
 
 CLEAN_COLUMNS = TYPED_COLUMNS + ["revenue", "invoice_month"]
+#: Batch folders are numbered by extract, then by the extract's own batches.
+BATCHES_PER_EXTRACT = 1_000_000_000
 _KEY_COLS = [f"_dk_{k}" for k in DUPLICATE_KEYS]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -58,7 +62,7 @@ def _annotate_batch(batch: DataFrame, seen: DataFrame | None, rules: CleaningRul
 
 def _process_validation_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, rules: CleaningRules) -> None:
     seen_all = _read_or_none(spark, f"{table_dir}/_seen")
-    seen = None if seen_all is None else seen_all.where(F.col("batch") < batch_id)
+    seen = None if seen_all is None else seen_all.where(F.col("batch") != batch_id)
     annotated = _annotate_batch(batch, seen, rules).persist()
     try:
         first_sighting = ~F.coalesce(F.col("_seen_before"), F.lit(False)) & (input_order() == F.col("_first_line"))
@@ -83,27 +87,28 @@ def validate_stream(
 ) -> StreamingQuery:
     """Start validating extract files dropped under ``landing_dir/<extract table>/``.
 
-    Runs until the files present are processed (available-now trigger); a
-    later start with the same ``checkpoint_dir`` resumes after the last
-    committed batch.
+    Extracts are worked off one after the other, in the order given, because a line is a
+    duplicate of those in earlier extracts; the query of the last one is returned. It runs
+    until the files present are processed (available-now trigger); a later start with the
+    same ``checkpoint_dir`` resumes after the last committed batch.
     """
-    parts = []
+    query = None
     for index, ex in enumerate(extracts):
+        if query is not None:
+            query.awaitTermination()
         raw = spark.readStream.schema(ex.schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{landing_dir}/{ex.table}")
-        parts.append(typed_extract(raw, ex.label, index))
-    stream = parts[0]
-    for p in parts[1:]:
-        stream = stream.unionByName(p)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _process_validation_batch(spark, batch, batch_id, table_dir, rules)
+        def handle(batch: DataFrame, batch_id: int, index: int = index) -> None:
+            _process_validation_batch(spark, batch, index * BATCHES_PER_EXTRACT + batch_id, table_dir, rules)
 
-    return (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{checkpoint_dir}/validate")
-        .trigger(availableNow=True)
-        .start()
-    )
+        query = (
+            typed_extract(raw, ex.label, index)
+            .writeStream.foreachBatch(handle)
+            .option("checkpointLocation", f"{checkpoint_dir}/validate/{ex.table}")
+            .trigger(availableNow=True)
+            .start()
+        )
+    return query
 
 
 def validated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -127,6 +132,11 @@ def _process_totals_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     version, _, note = current_version(spark, f"{totals_dir}/totals")
     if note is not None and int(note) >= batch_id:
         return
+    # a validation batch replayed after a crash has new files, but its lines are counted already
+    merged_all = _read_or_none(spark, f"{totals_dir}/_merged")
+    if merged_all is not None:
+        batch = batch.join(merged_all.where(F.col("batch") < batch_id).select("validation_batch"), "validation_batch", "left_anti")
+    batch.select("validation_batch").distinct().write.mode("overwrite").parquet(f"{totals_dir}/_merged/batch={batch_id}")
     pairs_all = _read_or_none(spark, f"{totals_dir}/_orders")
     earlier = None if pairs_all is None else pairs_all.where(F.col("batch") < batch_id).select("customer_id", "invoice_id")
     pairs = batch.select("customer_id", "invoice_id").distinct()
@@ -157,21 +167,22 @@ def _process_totals_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     merge_by_key(spark, updated, f"{totals_dir}/totals", ["customer_id"], note=str(batch_id))
 
 
-def totals_stream(spark: SparkSession, table_dir: str, totals_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 10_000) -> StreamingQuery:
+def totals_stream(spark: SparkSession, table_dir: str, totals_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Start keeping per-customer totals current from the clean lines appended under ``table_dir``.
 
-    Distinct (customer, invoice) pairs are the state that keeps order counts
-    exact across batches; the totals table is merged by customer once per
-    batch, and a batch already merged is skipped on replay.
+    Distinct (customer, invoice) pairs are the state that keeps order counts exact across
+    batches. Each validation batch counts once, by its number: one that validation has
+    replayed, and a totals batch already merged, are skipped. All files present are taken
+    together, so that no validation batch is split.
     """
-    schema = validated_lines(spark, table_dir).drop("invoice_month").schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(f"{table_dir}/clean/batch=*/invoice_month=*")
+    schema = validated_lines(spark, table_dir).schema.add("batch", "long")
+    stream = spark.readStream.schema(schema).option("basePath", f"{table_dir}/clean").parquet(f"{table_dir}/clean/batch=*/invoice_month=*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _process_totals_batch(spark, batch, batch_id, totals_dir)
 
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.withColumnRenamed("batch", "validation_batch").writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{checkpoint_dir}/totals")
         .trigger(availableNow=True)
         .start()
