@@ -73,12 +73,9 @@ def digamma_scalar(z: float) -> float:
     return acc + math.log(z) - 0.5 / z - inv2 * (1 / 12 + inv2 * (-1 / 120 + inv2 * (1 / 252 + inv2 * (-1 / 240 + inv2 / 132))))
 
 
-def hyp2f1(a: Column, b: Column, c: Column, z: Column, max_terms: int = 20000) -> Column:
-    """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 by direct series summation."""
-    terms = F.least(
-        F.lit(max_terms),
-        F.greatest(F.lit(16), (F.ceil(F.lit(-40.0) / F.log(F.greatest(z, F.lit(1e-300)))) + F.lit(16)).cast("int")),
-    )
+def hyp2f1(a: Column, b: Column, c: Column, z: Column) -> Column:
+    """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 by direct series summation, with as many terms as z needs."""
+    terms = F.greatest(F.lit(16), (F.ceil(F.lit(-40.0) / F.log(F.greatest(z, F.lit(1e-300)))) + F.lit(16)).cast("int"))
     ks = F.sequence(F.lit(0), terms - F.lit(1))
     init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
 

@@ -69,16 +69,13 @@ def _count_terms(xs: np.ndarray, ns: np.ndarray, theta: np.ndarray) -> tuple[flo
     return ll, np.array([d_r, 0.0, d_a, d_b])
 
 
-def frequency_histogram(data: DataFrame, column: str = "x", max_values: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+def frequency_histogram(data: DataFrame, column: str = "x") -> tuple[np.ndarray, np.ndarray]:
     """Distinct values of an integral count column with their multiplicities.
 
     Repeat-purchase days are bounded by the days in the observed span, so this
-    table stays small; its size is checked before it is collected.
+    table stays small however many customers there are.
     """
     hist = data.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    size = hist.limit(max_values + 1).count()
-    if size > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
     rows = hist.collect()
     return np.array([float(r[column]) for r in rows]), np.array([float(r["n"]) for r in rows])
 

@@ -88,17 +88,16 @@ def customer_search(segmented: DataFrame, segment: str | None = None, country: s
 def recent_transactions(clean: DataFrame, customers: DataFrame, n: int = 30) -> DataFrame:
     """Latest ``n`` clean lines per selected customer, newest first.
 
-    ``row_number() <= n`` over a per-customer window lets Spark insert a
-    partial group limit before the shuffle, so at most ``n`` rows per customer
-    and map task travel - a customer with a huge history costs no more.
+    Lines are ranked before customers are picked, so that Spark limits each group ahead of
+    the shuffle: at most ``n`` rows per customer and map task travel, and a customer with a
+    huge history costs no more than others.
     """
-    picked = clean.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
     newest = Window.partitionBy("customer_id").orderBy(
         F.col("transaction_date").desc_nulls_last(), F.col("sheet_source").desc(), F.col("line_no").desc()
     )
+    latest = clean.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= n)
     return (
-        picked.withColumn("rank", F.row_number().over(newest))
-        .where(F.col("rank") <= n)
+        latest.join(customers.select("customer_id").distinct(), "customer_id")
         .select(
             "customer_id",
             F.col("rank").cast("int"),
