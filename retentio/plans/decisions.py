@@ -88,3 +88,55 @@ def campaign_roi(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_CUT
     path = write_table(result, f"{base}/campaign_roi")
     write_csv(spark.read.parquet(path), f"{base}/campaign_roi_csv")
     return spark.read.parquet(path)
+
+
+def customer_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's stored 90-day value and action segment in every saved snapshot, interim ones included.
+
+    The latest rerun counts per customer and snapshot. Segment thresholds come from each
+    snapshot alone, so a further snapshot changes no earlier row.
+    """
+    saved = read_table(spark, data_dir, "customer_scores").withColumn("_final", F.lit(1))
+    interim = read_table(spark, data_dir, "customer_scores_interim").withColumn("_final", F.lit(0))
+    rows = saved.unionByName(interim)
+    latest = rows.groupBy("customer_id", "snapshot_date").agg(F.max_by(F.struct(*rows.columns), F.struct("score_id", "_final")).alias("_row"))
+    scores = latest.select("_row.*").checkpoint(eager=True)
+    history = None
+    for (date,) in sorted(scores.select("snapshot_date").distinct().collect()):
+        snapshot = scores.where(F.col("snapshot_date") == F.lit(date))
+        thresholds = ops.segment_thresholds(snapshot)
+        # a missing value meets no value rule, as NaN does
+        valued = snapshot.withColumn("clv_expected_90d", F.coalesce("clv_expected_90d", F.lit(float("nan"))))
+        part = ops.action_segments(valued, thresholds).select(
+            "customer_id", "snapshot_date", F.when(~F.isnan("clv_expected_90d"), F.col("clv_expected_90d")).alias("clv_expected_90d"), "action_segment"
+        )
+        history = part if history is None else history.unionByName(part)
+    if history is None:
+        return scores.select("customer_id", "snapshot_date", "clv_expected_90d", F.lit(None).cast("string").alias("action_segment"))
+    return history
+
+
+CUSTOMER_VALUE_HISTORY_SQL = """
+WITH latest AS (
+    SELECT * FROM (SELECT *, 1 AS final FROM customer_scores UNION ALL BY NAME SELECT *, 0 AS final FROM customer_scores_interim)
+    QUALIFY row_number() OVER (PARTITION BY customer_id, snapshot_date ORDER BY score_id DESC, final DESC) = 1
+), typed AS (
+    SELECT *, CASE WHEN NOT isnan(clv_expected_90d) THEN clv_expected_90d END AS clv,
+        CASE WHEN inactivity_prob_90d IS NULL OR isnan(inactivity_prob_90d) THEN 0.5 ELSE inactivity_prob_90d END AS risk,
+        CASE WHEN p_alive IS NULL OR isnan(p_alive) THEN 0.5 ELSE p_alive END AS alive
+    FROM latest
+), cuts AS (
+    SELECT snapshot_date, quantile_cont(clv, 0.75) AS high, quantile_cont(clv, 0.25) AS low, quantile_cont(total_revenue, 0.5) AS median
+    FROM typed GROUP BY snapshot_date
+)
+SELECT customer_id, snapshot_date, clv AS clv_expected_90d, CASE
+    WHEN customer_tenure_days <= 60 AND frequency <= 1 THEN '{0}'
+    WHEN clv >= high AND risk < 0.60 AND alive >= 0.50 THEN '{1}'
+    WHEN clv >= high THEN '{2}'
+    WHEN clv >= low AND clv < high AND frequency >= 2 AND risk < 0.35 THEN '{3}'
+    WHEN clv >= low AND clv < high AND frequency >= 1 AND risk < 0.60 THEN '{4}'
+    WHEN total_revenue >= median AND (risk >= 0.60 OR alive < 0.35) AND days_since_last_purchase <= 300 THEN '{5}'
+    WHEN clv < low AND risk < 0.60 THEN '{6}'
+    ELSE '{7}' END AS action_segment
+FROM typed JOIN cuts USING (snapshot_date)
+""".format(*ops.SEGMENTS)
