@@ -130,3 +130,35 @@ def cohort_stability(summary: DataFrame) -> DataFrame:
         F.coalesce(round_half_even(F.col("_min"), 4), F.lit(0.0)).alias("period_1_retention_min"),
         F.coalesce(round_half_even(F.col("_max"), 4), F.lit(0.0)).alias("period_1_retention_max"),
     )
+
+
+def repeat_purchase_progression(clean: DataFrame) -> DataFrame:
+    """Per cohort month and purchase number: customers who got there, shares, and median days since the purchase before.
+
+    Purchases on one day count once, so a customer has at most one row per day of the data's
+    time span, whatever its size. Medians come from counts per number of days, for the same reason.
+    """
+    days = clean.select("customer_id", F.to_date("transaction_date").alias("day")).distinct()
+    of_customer = Window.partitionBy("customer_id").orderBy("day")
+    steps = days.select(
+        F.date_format(F.first("day").over(of_customer), "yyyy-MM").alias("cohort_month"),
+        F.row_number().over(of_customer).alias("purchase_number"),
+        F.date_diff("day", F.lag("day").over(of_customer)).alias("gap"),
+    )
+    counts = steps.groupBy("cohort_month", "purchase_number", "gap").agg(F.count(F.lit(1)).alias("n"))
+    step = Window.partitionBy("cohort_month", "purchase_number")
+    counts = counts.withColumns({"upto": F.sum("n").over(step.orderBy("gap")), "customers": F.sum("n").over(step)})
+    lower = F.min(F.when(F.col("upto") * 2 >= F.col("customers"), F.col("gap")))
+    upper = F.min(F.when(F.col("upto") * 2 > F.col("customers"), F.col("gap")))
+    reached = counts.groupBy("cohort_month", "purchase_number", "customers").agg(((lower + upper) / F.lit(2.0)).alias("median_days"))
+    of_cohort = Window.partitionBy("cohort_month").orderBy("purchase_number")
+    size = F.first("customers").over(of_cohort)
+    return reached.select(
+        "cohort_month",
+        "purchase_number",
+        "customers",
+        size.alias("cohort_size"),
+        (F.col("customers") / size).alias("reached_rate"),
+        (F.col("customers") / F.lag("customers").over(of_cohort)).alias("step_rate"),
+        "median_days",
+    )

@@ -118,6 +118,32 @@ def customer_rollup(orders: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFram
     )
 
 
+def order_state(lines: DataFrame) -> DataFrame:
+    """What the features need to know of each order, so that later lines can be added (``merged_orders``)."""
+    return lines.groupBy("customer_id", "invoice_id").agg(
+        F.min("transaction_date").alias("order_date"),
+        F.sum("revenue").cast("decimal(28,4)").alias("order_revenue"),
+        F.min(F.struct(input_order().alias("line"), "country")).alias("first_line"),
+    )
+
+
+def merged_orders(states: DataFrame) -> DataFrame:
+    """One row per order from several states: an order can have lines on both sides of a cutoff."""
+    return states.groupBy("customer_id", "invoice_id").agg(
+        F.min("order_date").alias("order_date"),
+        F.sum("order_revenue").cast("decimal(28,4)").alias("order_revenue"),
+        F.min("first_line").alias("first_line"),
+    )
+
+
+def features_from_state(orders: DataFrame, products: DataFrame, cutoff: str) -> DataFrame:
+    """The full feature table from order states and the distinct (customer, product, month) rows."""
+    ensure_checkpoint_dir(orders.sparkSession)
+    orders = orders.withColumns({"order_day": F.to_date("order_date"), "country": F.col("first_line.country")})
+    base = customer_activity(customer_rollup(orders, cutoff), line_activity(products)).checkpoint(eager=True)
+    return rfm_segments(rfm_scores(base)).select(*FEATURE_COLUMNS)
+
+
 LIFETIME_COLUMNS = [
     "customer_id",
     "first_purchase_date",

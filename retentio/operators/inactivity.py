@@ -30,9 +30,13 @@ RISK_HORIZONS = (30, 60, 90)
 
 
 def inactivity_spells(
-    customers: DataFrame, train: DataFrame, cutoff: str, threshold: float = DEFAULT_THRESHOLD
+    customers: DataFrame, train: DataFrame, cutoff: str, threshold: float = DEFAULT_THRESHOLD, count_trailing_gap: bool = False
 ) -> DataFrame:
-    """(customer_id, duration, event) per customer of ``customers`` from its lines in ``train``."""
+    """(customer_id, duration, event) per customer of ``customers`` from its lines in ``train``.
+
+    With ``count_trailing_gap`` the time from the last purchase to the cutoff is a gap too, so a
+    customer who stopped buying long ago counts as inactive and not as unknown.
+    """
     width = int(round(threshold * MICROS_PER_DAY))
     since_anchor = micros_between(F.col("transaction_date"), F.lit(_ANCHOR).cast("timestamp_ntz"))
     times = train.select("customer_id", "transaction_date").where(F.col("transaction_date").isNotNull())
@@ -40,7 +44,8 @@ def inactivity_spells(
         F.min("transaction_date").alias("b_first"), F.max("transaction_date").alias("b_last")
     )
     nxt = Window.partitionBy("customer_id").orderBy("bucket")
-    gaps = buckets.withColumn("next_first", F.lead("b_first").over(nxt))
+    following = F.lead("b_first").over(nxt)
+    gaps = buckets.withColumn("next_first", F.coalesce(following, cutoff_ts(cutoff)) if count_trailing_gap else following)
     thr = F.lit(float(threshold))
     per_customer = gaps.groupBy("customer_id").agg(
         F.min("b_first").alias("first_purchase"),
@@ -100,6 +105,10 @@ def kaplan_meier(spells: DataFrame) -> DataFrame:
     )
 
 
+class NoInactivityEvents(ValueError):
+    """No customer had a gap that counts as inactivity, so there is nothing to fit."""
+
+
 def fit_weibull(spells: DataFrame, max_iter: int = 100, tol: float = 1e-12) -> DataFrame:
     """Right-censored Weibull MLE, S(t) = exp(-(t / lambda)^rho); rows lambda and rho.
 
@@ -115,7 +124,7 @@ def fit_weibull(spells: DataFrame, max_iter: int = 100, tol: float = 1e-12) -> D
     ).collect()[0]
     n, d = int(base["n"]), int(base["d"] or 0)
     if d == 0:
-        raise ValueError("no inactivity events: the Weibull model cannot be fitted")
+        raise NoInactivityEvents("no inactivity events: the Weibull model cannot be fitted")
     tmax = float(base["tmax"])
     ensure_checkpoint_dir(spark)
     data = spells.select((F.log(F.col("duration")) - F.lit(math.log(tmax))).alias("u"), F.col("event")).checkpoint(eager=True)

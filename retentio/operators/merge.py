@@ -66,12 +66,14 @@ def merge_by_key(
     note: str | None = None,
     partition_by: list[str] | None = None,
     newest_by: list[str] | None = None,
+    removed: DataFrame | None = None,
 ) -> str:
     """Upsert ``updates`` into the table at ``table_path`` by ``keys``; returns the new version's path.
 
     Existing rows with a key present in ``updates`` are replaced, new keys are
     inserted. ``updates`` must hold one row per key. With ``newest_by`` the row that is
     higher in these columns stays, stored or new, so the order of merges doesn't matter.
+    Stored rows whose key is in ``removed`` leave the table, unless ``updates`` brings them again.
     """
     version, path, _ = current_version(spark, table_path)
     if path is None:
@@ -83,7 +85,10 @@ def merge_by_key(
             newest = both.groupBy(*keys).agg(F.max_by(F.struct(*current.columns), F.struct(*newest_by)).alias("_row"))
             merged = newest.select("_row.*")
         else:
-            kept = current.join(updates.select(*keys), keys, "left_anti")
+            replaced = updates.select(*keys)
+            if removed is not None:
+                replaced = replaced.unionByName(removed.select(*keys))
+            kept = current.join(replaced, keys, "left_anti")
             merged = kept.unionByName(updates.select(*current.columns))
     new_version = version + 1
     # a name of its own: no merge ever overwrites a version, even if the log is lost

@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from retentio.operators import cleaning as ops
-from retentio.operators.cleaning import DEFAULT_RULES, CleaningRules
+from retentio.operators.cleaning import DEFAULT_RULES, DUPLICATE_KEYS, CleaningRules
 from retentio.operators.features import DEFAULT_CUTOFF, split_audit as split_audit_op
-from retentio.operators.merge import merge_by_key, read_current
-from retentio.sources.extracts import TYPED_COLUMNS, union_sources
+from retentio.operators.merge import current_version, merge_by_key, read_current
+from retentio.plans.reference_sql import PSEUDONYMIZE_CUSTOMERS_SQL, VALIDATE_EXTRACTS_SQL
+from retentio.sources.extracts import DEFAULT_EXTRACTS, SOURCE_INDEX, TYPED_COLUMNS, union_sources
 from retentio.sources.tables import write_report, write_table
-from retentio.sources.workspace import output_dir
+from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
 
 ANNOTATED_COLUMNS = TYPED_COLUMNS + ops.FLAG_COLUMNS
 CLEAN_COLUMNS = TYPED_COLUMNS + ["revenue", "invoice_month"]
+CLEAN_SCHEMA = (
+    "sheet_source string, line_no long, invoice_id string, stock_code string, description string, quantity long, unit_price double, "
+    "transaction_date timestamp_ntz, customer_id string, country string, revenue decimal(18,4), invoice_month string"
+)
+LINE_KEY = ["sheet_source", "line_no"]
 
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +34,25 @@ def annotated_lines(spark: SparkSession, data_dir: str, rules: CleaningRules = D
     return ops.annotate_lines(typed_lines(spark, data_dir), rules)
 
 
-def clean_lines(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Clean invoice lines (with the internal input-order column) as a lazy plan."""
-    return ops.clean_transactions(annotated_lines(spark, data_dir, rules), rules)
+def saved_clean_lines(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The clean table that ``validate_extracts`` has written under ``folder``, or None."""
+    try:
+        saved = spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder.rstrip('/')}/clean_transactions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    positions = F.create_map(*[F.lit(x) for i, extract in enumerate(DEFAULT_EXTRACTS) for x in (extract.label, i)])
+    return saved.withColumn(SOURCE_INDEX, positions[F.col("sheet_source")])
+
+
+def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean invoice lines (with the internal input-order column) as a lazy plan.
+
+    A data folder that holds the clean table of an earlier ``validate_extracts`` isn't validated again.
+    """
+    saved = saved_clean_lines(spark, data_dir)
+    return saved if saved is not None else ops.clean_transactions(annotated_lines(spark, data_dir))
 
 
 def annotate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +75,7 @@ def validate_extracts(
     cleaning audit and the quality summary are written under ``out_dir``.
     """
     if not write:
-        return clean_lines(spark, data_dir, rules).select(*CLEAN_COLUMNS)
+        return ops.clean_transactions(annotated_lines(spark, data_dir, rules), rules).select(*CLEAN_COLUMNS)
     base = output_dir(spark, "validate_extracts", out_dir)
     annotated_path = write_table(annotated_lines(spark, data_dir, rules), f"{base}/annotated_lines")
     annotated = spark.read.parquet(annotated_path)
@@ -63,15 +86,17 @@ def validate_extracts(
     return clean.select(*CLEAN_COLUMNS)
 
 
-def validated_clean_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Validate once for a multi-step job: write the annotated lines and return the clean lines read from them.
+def validated_clean_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean lines for a job that reads them several times: the saved table, or one written now.
 
-    The result keeps the internal input-order column and has no lineage to the
-    raw extracts, so every later step of the job reads the written table.
+    The result keeps the internal input-order column and has no lineage to the raw extracts.
     """
+    saved = saved_clean_lines(spark, data_dir)
+    if saved is not None:
+        return saved
     base = output_dir(spark, "validated_lines", out_dir)
-    path = write_table(annotated_lines(spark, data_dir, rules), f"{base}/annotated_lines")
-    return ops.clean_transactions(spark.read.parquet(path), rules)
+    write_table(clean_lines(spark, data_dir).select(*CLEAN_COLUMNS), f"{base}/clean_transactions", partition_by=["invoice_month"])
+    return saved_clean_lines(spark, base)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,25 +129,72 @@ def split_audit(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
     return split_audit_op(clean_lines(spark, data_dir), cutoff)
 
 
+def pseudonymized_clean_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean lines with pseudonyms in place of customer numbers, written by ``invoice_month``.
+
+    The numbers themselves only pass through a separate working table, so the delivered
+    folder can be handed on as it is.
+    """
+    clean = validated_clean_lines(spark, data_dir)
+    masked = ops.apply_pseudonyms(clean, ops.pseudonymize_customers(clean)).select(*CLEAN_COLUMNS)
+    base = output_dir(spark, "pseudonymized_clean_lines", out_dir)
+    path = write_table(masked, f"{base}/clean_transactions", partition_by=["invoice_month"])
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
+
+
+PSEUDONYMIZED_CLEAN_LINES_SQL = f"""WITH names AS ({PSEUDONYMIZE_CUSTOMERS_SQL}), lines AS ({VALIDATE_EXTRACTS_SQL})
+SELECT lines.* REPLACE (names.pseudonym AS customer_id) FROM lines JOIN names USING (customer_id)"""
+
+
+def load_lines(spark: SparkSession, table_dir: str, delivered: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    """Bring the clean table under ``table_dir`` up to date with a delivery; returns the table.
+
+    ``delivered`` holds typed lines (``typed_lines``), new or corrected; each takes the place of
+    the stored line with its (sheet_source, line_no). ``withdrawn`` holds keys of lines that no
+    longer count. Of the other lines only those with the same content as a changed one are judged
+    again, as one of them may have become the first of its kind, or stopped being it.
+
+    The clean table is committed last, and the contents to look at again are read from it. So a
+    load that broke off can be repeated, and a repeated load changes nothing.
+    """
+    lines_path, clean_path = f"{table_dir}/lines", f"{table_dir}/clean_lines"
+    touched = delivered.select(*LINE_KEY)
+    if withdrawn is not None:
+        touched = touched.unionByName(withdrawn.select(*LINE_KEY))
+    touched = touched.distinct()
+    contents = delivered.select(*DUPLICATE_KEYS)
+    if current_version(spark, clean_path)[1] is not None:
+        before = read_current(spark, clean_path).join(touched, LINE_KEY, "left_semi")
+        contents = contents.unionByName(before.select(*DUPLICATE_KEYS))
+    merge_by_key(spark, delivered, lines_path, LINE_KEY, removed=withdrawn)
+    lines = read_current(spark, lines_path)
+    contents = contents.distinct().withColumnsRenamed({k: f"_{k}" for k in DUPLICATE_KEYS})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DUPLICATE_KEYS]
+    judged = ops.annotate_lines(lines.join(contents, same, "left_semi"))
+    ensure_checkpoint_dir(spark)
+    judged = judged.checkpoint(eager=True)
+    merge_by_key(
+        spark,
+        ops.clean_transactions(judged).select(*CLEAN_COLUMNS),
+        clean_path,
+        LINE_KEY,
+        removed=judged.select(*LINE_KEY).unionByName(touched),
+    )
+    return read_current(spark, clean_path).select(*CLEAN_COLUMNS)
+
+
 def merge_clean_lines(
     spark: SparkSession,
     data_dir: str,
     table_dir: str | None = None,
     deliveries: tuple[str, ...] = ("Year 2009-2010", "Year 2010-2011", "Year 2010-2011"),
 ) -> DataFrame:
-    """Merge extract deliveries into the clean table by (sheet_source, line_no).
+    """Load extracts into the clean table one after the other, by (sheet_source, line_no).
 
-    Each delivery validates its extract against all lines of both extracts (the
-    duplicate rule looks at every earlier line, not only the delivery), then
-    replaces rows with the same key and inserts new keys. The default delivers
-    the second extract twice, so the result shows that a re-delivery changes
-    nothing.
+    The default delivers the second extract twice: a re-delivery changes nothing.
     """
     base = output_dir(spark, "merge_clean_lines", table_dir)
-    validated = clean_lines(spark, data_dir).select(*CLEAN_COLUMNS)
-    validated = spark.read.parquet(write_table(validated, f"{base}/validated_lines"))
-    table_path = f"{base}/clean_table"
+    lines = typed_lines(spark, data_dir)
     for label in deliveries:
-        batch = validated.where(F.col("sheet_source") == label)
-        merge_by_key(spark, batch, table_path, ["sheet_source", "line_no"], note=label)
-    return read_current(spark, table_path).select(*CLEAN_COLUMNS)
+        table = load_lines(spark, base, lines.where(F.col("sheet_source") == label))
+    return table

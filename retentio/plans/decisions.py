@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import decisions as ops
-from retentio.operators.features import DEFAULT_CUTOFF
+from retentio.operators import products
+from retentio.operators.features import DEFAULT_CUTOFF, temporal_split
+from retentio.plans.cleaning import validated_clean_lines
+from retentio.plans.reference_sql import ANNOTATED_LINES_CTE, NEXT_BEST_ACTION_SQL
 from retentio.sources.tables import read_table, score_snapshot, write_csv, write_table
 from retentio.sources.workspace import output_dir
 
@@ -116,6 +119,38 @@ def customer_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history
 
 
+def cross_sell_products(spark: SparkSession, data_dir: str, snapshot: str = "2011-12-09") -> DataFrame:
+    """Up to three products to offer to each customer whose recommended action is a cross-sell."""
+    lines, _ = temporal_split(validated_clean_lines(spark, data_dir), snapshot)
+    return products.cross_sell_products(lines, actions(spark, data_dir, snapshot).where("nba_recommended_action = 'CROSS_SELL'"))
+
+
+CROSS_SELL_PRODUCTS_SQL = f"""WITH {ANNOTATED_LINES_CTE},
+offered AS (SELECT customer_id FROM ({NEXT_BEST_ACTION_SQL.replace("2010-12-09", "2011-12-09")}) WHERE nba_recommended_action = 'CROSS_SELL'),
+goods AS (
+    SELECT customer_id, invoice_id, transaction_date, upper(stock_code) AS code FROM clean
+    WHERE regexp_matches(stock_code, '^[0-9]{{5}}') AND transaction_date <= TIMESTAMP '2011-12-09'
+),
+items AS (SELECT DISTINCT invoice_id, code FROM goods),
+sold AS (SELECT code, count(*) AS n FROM items GROUP BY code),
+pairs AS (
+    SELECT a.code AS i, b.code AS j, count(*) AS n FROM items a JOIN items b USING (invoice_id) GROUP BY ALL HAVING count(*) >= 5
+),
+latest AS (
+    SELECT customer_id, invoice_id FROM goods JOIN offered USING (customer_id)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY transaction_date DESC, invoice_id DESC) = 1
+),
+basket AS (SELECT DISTINCT customer_id, code FROM goods JOIN latest USING (customer_id, invoice_id)),
+candidates AS (
+    SELECT b.customer_id, p.j AS stock_code, max(p.n / s.n) AS confidence
+    FROM basket b JOIN pairs p ON p.i = b.code JOIN sold s ON s.code = b.code
+    WHERE NOT EXISTS (SELECT 1 FROM goods g WHERE g.customer_id = b.customer_id AND g.code = p.j)
+    GROUP BY ALL
+)
+SELECT c.customer_id, CAST(row_number() OVER (PARTITION BY c.customer_id ORDER BY confidence DESC, s.n DESC, stock_code) AS INT) AS rank, stock_code, confidence
+FROM candidates c JOIN sold s ON s.code = c.stock_code QUALIFY rank <= 3"""
+
+
 CUSTOMER_VALUE_HISTORY_SQL = """
 WITH latest AS (
     SELECT * FROM (SELECT *, 1 AS final FROM customer_scores UNION ALL BY NAME SELECT *, 0 AS final FROM customer_scores_interim)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from retentio.functions.rounding import MICROS_PER_DAY, hundredths_of_day, micros_between, ratio_half_even
 from retentio.operators import features as ops
 from retentio.operators.features import DEFAULT_CUTOFF, FEATURE_COLUMNS, cutoff_ts
-from retentio.operators.merge import merge_by_key, read_current
-from retentio.plans.cleaning import clean_lines
+from retentio.plans.cleaning import clean_lines, validated_clean_lines
 from retentio.sources.tables import write_table
-from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
+from retentio.sources.workspace import output_dir
 
 LATER_CUTOFF = "2011-12-09"
 
@@ -41,12 +43,12 @@ def customer_spend(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUT
 
 def customer_activity(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Distinct products, active months and orders per 30 days of tenure."""
-    return ops.customer_base(clean_lines(spark, data_dir), cutoff).select(*ops.ACTIVITY_COLUMNS)
+    return ops.customer_base(validated_clean_lines(spark, data_dir), cutoff).select(*ops.ACTIVITY_COLUMNS)
 
 
 def features_at(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, clean: DataFrame | None = None) -> DataFrame:
     """The full feature table at ``cutoff`` as a DataFrame (not written); ``clean`` reuses validated lines."""
-    return ops.customer_features(clean if clean is not None else clean_lines(spark, data_dir), cutoff)
+    return ops.customer_features(clean if clean is not None else validated_clean_lines(spark, data_dir), cutoff)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -59,55 +61,49 @@ def rfm_segments(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOF
     return features_at(spark, data_dir, cutoff).select("customer_id", "rfm_segment")
 
 
-def build_customer_features(
-    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None
-) -> DataFrame:
-    """Validate the extracts, build the feature table at ``cutoff`` and write it.
+def feature_table(spark: SparkSession, store: str, cutoff: str, clean: DataFrame) -> DataFrame:
+    """The customer features for ``cutoff``, a day, as stored under ``store``.
 
-    The table is written with a ``feature_cutoff`` column and read back, so the
-    returned frame (reused by fitting and scoring) has no lineage to the raw
-    extracts.
+    If they aren't there yet, the latest earlier ones are rolled forward: the orders and products
+    kept with them take up the clean lines since then, and no older line is read. Without earlier
+    ones they are built from all lines. Tables of other cutoffs stay. A store goes with one clean
+    table; after corrections of old lines, start a new one.
     """
-    base = output_dir(spark, "build_customer_features", out_dir)
-    feats = features_at(spark, data_dir, cutoff).withColumn("feature_cutoff", F.lit(cutoff).cast("date"))
-    path = write_table(feats, f"{base}/customer_features")
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
-
+    day = dt.date.fromisoformat(cutoff)
+    path = f"{store}/customer_features"
+    found = None
+    try:
+        known = spark.read.parquet(path).where(F.col("feature_cutoff") <= F.lit(day))
+        found = known.agg(F.max(F.struct("feature_cutoff", "state")).alias("m")).select("m.*").collect()[0]
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    earlier, state = found if found is not None else (None, None)
+    if earlier != day:
+        lines = clean.where(F.col("transaction_date") <= cutoff_ts(cutoff))
+        if earlier is not None:
+            # the month lets Spark skip whole folders of the saved clean table
+            lines = lines.where((F.col("transaction_date") > cutoff_ts(str(earlier))) & (F.col("invoice_month") >= f"{earlier:%Y-%m}"))
+        orders = ops.order_state(lines)
+        products = lines.select("customer_id", "stock_code", "invoice_month").distinct()
+        if earlier is not None:
+            orders = ops.merged_orders(orders.unionByName(spark.read.parquet(f"{store}/orders/{state}")))
+            products = products.unionByName(spark.read.parquet(f"{store}/products/{state}")).distinct()
+        state = f"{cutoff}-{uuid.uuid4().hex[:8]}"
+        orders = spark.read.schema(orders.schema).parquet(write_table(orders, f"{store}/orders/{state}"))
+        products = spark.read.schema(products.schema).parquet(write_table(products, f"{store}/products/{state}"))
+        built = ops.features_from_state(orders, products, cutoff).withColumns({"state": F.lit(state), "feature_cutoff": F.lit(day)})
+        write_table(built, path, partition_by=["feature_cutoff"], mode="append")
+        return spark.read.schema(built.schema).parquet(path).where(F.col("feature_cutoff") == F.lit(day)).select(*FEATURE_COLUMNS)
+    return spark.read.parquet(path).where(F.col("feature_cutoff") == F.lit(day)).select(*FEATURE_COLUMNS)
 
-def roll_forward(clean: DataFrame, stored: DataFrame, old_cutoff: str, new_cutoff: str) -> DataFrame:
-    """Feature table at ``new_cutoff`` from the one stored at ``old_cutoff`` plus newer lines.
 
-    Customers with lines in (old, new] are rebuilt from their own lines only
-    (a semi join on those customers); every other stored row just moves its
-    tenure and days since last purchase to the new cutoff. RFM scores are then
-    recomputed over the whole new population.
-    """
-    c_old, c_new = cutoff_ts(old_cutoff), cutoff_ts(new_cutoff)
-    ts = F.col("transaction_date")
-    newer = clean.where((ts > c_old) & (ts <= c_new))
-    touched = newer.select("customer_id").distinct()
-    history = clean.where(ts <= c_new).join(touched, "customer_id", "left_semi")
-    rebuilt = ops.customer_base(history, new_cutoff)
-    keep_cols = [c for c in rebuilt.columns]
-    unchanged = stored.join(touched, "customer_id", "left_anti")
-    tenure_us = F.greatest(micros_between(c_new, F.col("first_purchase_date")), F.lit(MICROS_PER_DAY))
-    since_us = F.greatest(micros_between(c_new, F.col("last_purchase_date")), F.lit(0))
-    moved = unchanged.withColumns(
-        {
-            "tenure_hundredths": hundredths_of_day(tenure_us),
-            "customer_tenure_days": hundredths_of_day(tenure_us).cast("double") / 100.0,
-            "days_since_last_purchase": hundredths_of_day(since_us).cast("double") / 100.0,
-        }
-    ).withColumns(
-        {
-            "purchase_frequency": ratio_half_even(F.col("total_orders") * F.lit(3000), F.col("tenure_hundredths"), 3),
-            "_revenue_exact": F.col("total_revenue").cast("decimal(38,4)"),
-        }
-    )
-    combined = rebuilt.select(*keep_cols).unionByName(moved.select(*keep_cols))
-    ensure_checkpoint_dir(clean.sparkSession)
-    combined = combined.checkpoint(eager=True)
-    return ops.rfm_segments(ops.rfm_scores(combined)).select(*FEATURE_COLUMNS)
+def build_customer_features(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
+    """Validate the extracts, build the feature table at ``cutoff`` and store it, to be used by fitting and scoring."""
+    base = output_dir(spark, "build_customer_features", out_dir)
+    return feature_table(spark, base, cutoff, validated_clean_lines(spark, data_dir))
 
 
 def upsert_customer_features(
@@ -117,22 +113,12 @@ def upsert_customer_features(
     new_cutoff: str = LATER_CUTOFF,
     table_dir: str | None = None,
 ) -> DataFrame:
-    """Roll the stored feature table from ``old_cutoff`` forward to ``new_cutoff`` and merge it by customer.
+    """Roll the feature table stored under ``table_dir`` forward to ``new_cutoff``.
 
-    The table at ``old_cutoff`` is built and stored first when ``table_dir``
-    has none. The merge records the new cutoff in a ``feature_cutoff`` column
-    and in the commit note.
+    Every customer's tenure moves with the cutoff, so all rows are new; they are stored beside
+    those of the old cutoff. Without a stored table, the one at ``old_cutoff`` is built first.
     """
     base = output_dir(spark, "customer_features_table", table_dir)
-    table_path = f"{base}/customer_features"
-    clean = clean_lines(spark, data_dir)
-    try:
-        stored = read_current(spark, table_path)
-    except FileNotFoundError:
-        first = ops.customer_features(clean, old_cutoff).withColumn("feature_cutoff", F.lit(old_cutoff).cast("date"))
-        merge_by_key(spark, first, table_path, ["customer_id"], note=old_cutoff)
-        stored = read_current(spark, table_path)
-    rolled = roll_forward(clean, stored.drop("feature_cutoff"), old_cutoff, new_cutoff)
-    rolled = rolled.withColumn("feature_cutoff", F.lit(new_cutoff).cast("date"))
-    merge_by_key(spark, rolled, table_path, ["customer_id"], note=new_cutoff)
-    return read_current(spark, table_path).select(*FEATURE_COLUMNS)
+    clean = validated_clean_lines(spark, data_dir)
+    feature_table(spark, base, old_cutoff, clean)
+    return feature_table(spark, base, new_cutoff, clean)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentio.functions.rounding import round_half_even
 from retentio.operators import baselines, inactivity, purchase, spend
+from retentio.operators.evaluation import inactivity_labels
 from retentio.operators.features import DEFAULT_CUTOFF, temporal_split
-from retentio.plans.cleaning import clean_lines, validated_clean_lines
+from retentio.plans.cleaning import validated_clean_lines
 from retentio.plans.features import features_at
 from retentio.sources.tables import score_snapshot, write_report, write_table
 from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
@@ -47,10 +49,8 @@ def spend_independence(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
 
 
 def _spells(spark: SparkSession, data_dir: str, cutoff: str, threshold: float) -> DataFrame:
-    clean = clean_lines(spark, data_dir)
-    feats = training_features(spark, data_dir, cutoff)
-    train, _ = temporal_split(clean, cutoff)
-    return inactivity.inactivity_spells(feats, train, cutoff, threshold)
+    train, _ = temporal_split(validated_clean_lines(spark, data_dir), cutoff)
+    return inactivity.inactivity_spells(train.select("customer_id").distinct(), train, cutoff, threshold)
 
 
 def inactivity_spells(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, threshold: float = 90.0) -> DataFrame:
@@ -84,17 +84,50 @@ def fit_all(
     if clean is None:
         clean = validated_clean_lines(spark, data_dir)
     feats = training_features(spark, data_dir, cutoff, clean)
+    return fit_features(feats, clean, cutoff, threshold), feats, spend.spend_independence(feats)
+
+
+def fit_features(feats: DataFrame, clean: DataFrame, cutoff: str, threshold: float = 90.0, need_inactivity: bool = True) -> DataFrame:
+    """Parameters of the three models for a stored or checkpointed feature table at ``cutoff``.
+
+    Without inactivity events the job fails, or with ``need_inactivity`` off leaves that model out.
+    """
+    params = purchase.fit_bgnbd(feats).unionByName(spend.fit_gamma_gamma(feats))
+    train, _ = temporal_split(clean, cutoff)
+    try:
+        params = params.unionByName(inactivity.fit_weibull(inactivity.inactivity_spells(feats, train, cutoff, threshold)))
+    except inactivity.NoInactivityEvents:
+        if need_inactivity:
+            raise
+    params = params.withColumn("cutoff_date", F.lit(cutoff).cast("date"))
+    return feats.sparkSession.createDataFrame(params.collect(), params.schema)
+
+
+INACTIVITY_DEFINITIONS = {"between_purchases": False, "with_trailing_gap": True}
+
+
+def compare_inactivity_definitions(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, threshold: float = 90.0) -> DataFrame:
+    """Fit the inactivity model with and without the time since the last purchase as a gap, and judge both on the holdout."""
+    clean = validated_clean_lines(spark, data_dir)
+    feats = training_features(spark, data_dir, cutoff, clean)
     train, _ = temporal_split(clean, cutoff)
-    spells = inactivity.inactivity_spells(feats, train, cutoff, threshold)
-    params = (
-        purchase.fit_bgnbd(feats)
-        .unionByName(spend.fit_gamma_gamma(feats))
-        .unionByName(inactivity.fit_weibull(spells))
-        .withColumn("cutoff_date", F.lit(cutoff).cast("date"))
+    labelled = feats.join(inactivity_labels(feats, clean, cutoff), "customer_id").checkpoint(eager=True)
+    y = F.col("is_actually_inactive").cast("double")
+    rows = []
+    for definition, trailing in INACTIVITY_DEFINITIONS.items():
+        spells = inactivity.inactivity_spells(feats, train, cutoff, threshold, trailing).checkpoint(eager=True)
+        n, events = spells.agg(F.count(F.lit(1)), F.coalesce(F.sum("event"), F.lit(0))).collect()[0]
+        fitted = {"lambda": None, "rho": None}
+        judged = labelled.withColumn("risk", F.lit(None).cast("double"))
+        if events:
+            fitted = {r["param"]: r["value"] for r in inactivity.fit_weibull(spells).collect()}
+            judged = inactivity.inactivity_risk(labelled, fitted).withColumn("risk", F.col("inactivity_prob_90d"))
+        error = F.col("risk") - y
+        means = judged.agg(*[round_half_even(F.avg(c), 4) for c in (F.col("risk"), error * error, y)]).collect()[0]
+        rows.append((definition, n, events, fitted["lambda"], fitted["rho"], *means))
+    return spark.createDataFrame(
+        rows, "definition string, n_customers long, events long, lambda double, rho double, mean_risk double, brier double, observed_rate double"
     )
-    rows = params.collect()
-    params = spark.createDataFrame(rows, params.schema)
-    return params, feats, spend.spend_independence(feats)
 
 
 def fit_models(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from retentio.operators import drift as ops
 from retentio.operators import evaluation
+from retentio.operators.decisions import action_segments, next_best_action, segment_thresholds
 from retentio.operators.features import DEFAULT_CUTOFF
+from retentio.operators.scoring import params_dict, risk_scores, value_scores
+from retentio.plans.cleaning import validated_clean_lines
 from retentio.plans.decisions import segmented_snapshot
-from retentio.plans.features import LATER_CUTOFF
-from retentio.sources.tables import score_snapshot, write_report
+from retentio.plans.evaluation import model_comparison, with_baselines, write_holdout_reports
+from retentio.plans.features import LATER_CUTOFF, feature_table
+from retentio.plans.models import PARAM_COLUMNS, fit_features
+from retentio.plans.scoring import frozen_scores
+from retentio.sources.tables import model_params, read_table, score_snapshot, write_report, write_table
 from retentio.sources.workspace import output_dir
 
 DRIFT_METRICS = ["frequency", "customer_tenure_days", "total_revenue", "average_order_value", "clv_expected_90d", "inactivity_prob_90d"]
@@ -44,48 +50,42 @@ def drift_report(
     return report
 
 
-def backtest(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, later: str = LATER_CUTOFF, out_dir: str | None = None) -> DataFrame:
-    """Score at a cutoff from raw extracts, compare with the holdout, rescore later with frozen models, report drift.
+def backtest_frame(feats: DataFrame, params: DataFrame, clean: DataFrame, cutoff: str, channels: DataFrame | None = None) -> DataFrame:
+    """Customers scored at a cutoff with fitted parameters, baseline forecasts and what they did in the 90 days after.
 
-    Returns one metric table (section, metric, value): model errors and rank
-    correlation on the 90-day holdout, interval coverage, Brier score, and
-    the drift of the monitored columns between the two scorings.
+    With ``channels`` each also gets its segment and next best action. Where no inactivity model
+    could be fitted the probabilities are left out.
     """
-    from retentio.operators import baselines
-    from retentio.operators.decisions import action_segments, segment_thresholds
-    from retentio.operators.scoring import params_dict, risk_scores, value_scores
-    from retentio.plans.features import features_at
-    from retentio.plans.models import fit_all
-    from retentio.sources.tables import write_table
+    scored = value_scores(feats, params, params_dict(params, "gamma_gamma").get("population_avg_monetary"))
+    if params.where("model = 'weibull'").count():
+        scored = risk_scores(scored, params)
+    if channels is not None:
+        scored = scored.checkpoint(eager=True)
+        scored = next_best_action(action_segments(scored, segment_thresholds(scored)), channels)
+    return with_baselines(evaluation.with_outcomes(scored, clean, cutoff), feats).checkpoint(eager=True)
 
-    from retentio.plans.cleaning import validated_clean_lines
 
+def backtest(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, later: str = LATER_CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Score at a cutoff from raw extracts, compare with the holdout, rescore later with frozen models, report drift.
+
+    Returns one metric table (section, metric, value): model errors and rank correlation on the
+    90-day holdout, errors by depth of history, interval coverage, Brier score and calibration
+    per probability bin, customers and value per recommended action, and the drift of the
+    monitored columns between the two scorings.
+    """
     base = output_dir(spark, "backtest", out_dir)
     clean = validated_clean_lines(spark, data_dir, f"{base}/validation")
-    params, feats, _ = fit_all(spark, data_dir, cutoff, clean=clean)
-    gg_mean = params_dict(params, "gamma_gamma").get("population_avg_monetary")
-    scored = risk_scores(value_scores(feats, params, gg_mean), params).checkpoint(eager=True)
-    segmented = action_segments(scored, segment_thresholds(scored))
+    channels = read_table(spark, data_dir, "contact_channels")
+    feats = feature_table(spark, base, cutoff, clean)
+    params = fit_features(feats, clean, cutoff)
     write_table(params, f"{base}/model_params")
-    rev = evaluation.holdout_revenue(clean, cutoff, 90)
-    frame = (
-        segmented.join(rev, "customer_id", "left")
-        .join(baselines.run_rate_baseline(feats), "customer_id", "left")
-        .join(baselines.rfm_baseline(feats), "customer_id", "left")
-        .withColumn("y", F.coalesce(F.col("_holdout"), F.lit(0)).cast("double"))
-        .withColumn("y_inactive", F.when(F.col("_holdout").isNull(), 1).otherwise(0))
-        .checkpoint(eager=True)
-    )
-    long = evaluation.long_predictions(frame, {"clv": "clv_expected_90d", "run_rate": "run_rate_forecast", "rfm": "rfm_forecast"})
-    errors = evaluation.forecast_errors(long).join(evaluation.rank_correlation(long), "model", "left")
-    coverage = evaluation.interval_coverage(frame.select("y", F.col("clv_lower_80pct").alias("lower"), F.col("clv_upper_80pct").alias("upper")))
-    brier = evaluation.brier_score(frame.select(F.col("inactivity_prob_90d").alias("p"), F.col("y_inactive").alias("y")))
-
-    later_feats = features_at(spark, data_dir, later, clean).checkpoint(eager=True)
-    later_scored = risk_scores(value_scores(later_feats, params), params).checkpoint(eager=True)
-    later_seg = action_segments(later_scored, segment_thresholds(later_scored))
-    write_table(later_seg, f"{base}/later_scores")
-    drift = ops.drift_report(spark, segmented, later_seg, DRIFT_METRICS)
+    frame = backtest_frame(feats, params, clean, cutoff, channels)
+    write_holdout_reports(frame, base)
+
+    later_scored = risk_scores(value_scores(feature_table(spark, base, later, clean), params), params).checkpoint(eager=True)
+    later_acted = next_best_action(action_segments(later_scored, segment_thresholds(later_scored)), channels)
+    later_acted = spark.read.parquet(write_table(later_acted, f"{base}/later_scores"))
+    drift = ops.drift_report(spark, frame, later_acted, DRIFT_METRICS)
     write_report(drift, f"{base}/drift_report")
 
     def rows(df: DataFrame, section: str, key: str | None, metrics: list[str]) -> DataFrame:
@@ -93,11 +93,70 @@ def backtest(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, l
         stacked = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
         return df.select(label.alias("section"), F.inline(stacked))
 
+    outcomes = frame.select(
+        "y", "frequency", F.col("clv_lower_80pct").alias("lower"), F.col("clv_upper_80pct").alias("upper"),
+        F.col("inactivity_prob_90d").alias("p"), evaluation.clean_prediction(F.col("clv_expected_90d")).alias("pred"), "y_inactive",
+    )
+    inactive = outcomes.select("p", F.col("y_inactive").alias("y"))
+    actions = frame.groupBy("nba_recommended_action").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("nba_expected_incremental_value").alias("expected_value"), F.sum("y").alias("actual_revenue")
+    )
     out = (
-        rows(errors, "holdout", "model", ["mae", "rmse", "weighted_mae", "bias_pct", "spearman"])
-        .unionByName(rows(coverage, "interval", None, ["coverage", "below", "above"]))
-        .unionByName(rows(brier, "inactivity", None, ["brier"]))
+        rows(model_comparison(frame), "holdout", "model", ["mae", "rmse", "weighted_mae", "bias_pct", "spearman"])
+        .unionByName(rows(evaluation.history_depth_errors(outcomes), "history", "history_bucket", ["customers", "mean_actual", "mean_predicted", "mae", "rmse"]))
+        .unionByName(rows(evaluation.interval_coverage(outcomes), "interval", None, ["coverage", "below", "above"]))
+        .unionByName(rows(evaluation.brier_score(inactive), "inactivity", None, ["brier"]))
+        .unionByName(rows(evaluation.reliability_bins(inactive), "calibration", "bin", ["count", "mean_predicted_prob", "observed_inactivity_rate"]))
+        .unionByName(rows(actions, "action", "nba_recommended_action", ["customers", "expected_value", "actual_revenue"]))
         .unionByName(rows(drift, "drift", "metric", ["psi"]))
     )
     path = write_table(out, f"{base}/backtest_metrics")
     return spark.read.parquet(path)
+
+
+QUARTERLY_CUTOFFS = ("2010-12-09", "2011-03-09", "2011-06-09", "2011-09-09")
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...] = QUARTERLY_CUTOFFS, out_dir: str | None = None) -> DataFrame:
+    """Repeat the backtest at several cutoffs, to show whether forecasts beat the baselines all year round.
+
+    Lines are validated once, features roll forward from cutoff to cutoff, and the models are
+    fitted anew at each. Calibration, coverage and errors by history depth are written per cutoff.
+    """
+    base = output_dir(spark, "rolling_backtest", out_dir)
+    clean = validated_clean_lines(spark, data_dir, f"{base}/validation")
+    for cutoff in sorted(cutoffs):
+        feats = feature_table(spark, base, cutoff, clean)
+        params = fit_features(feats, clean, cutoff, need_inactivity=False)
+        frame = backtest_frame(feats, params, clean, cutoff)
+        write_holdout_reports(frame, f"{base}/reports/{cutoff}")
+        table = model_comparison(frame).withColumn("cutoff_date", F.lit(cutoff).cast("date"))
+        write_table(table, f"{base}/model_comparison", mode="append")
+    return spark.read.parquet(f"{base}/model_comparison").select("cutoff_date", *[c for c in table.columns if c != "cutoff_date"])
+
+
+REFIT_PSI = 0.25
+
+
+def refit_on_drift(
+    spark: SparkSession, data_dir: str, fitted_at: str = DEFAULT_CUTOFF, cutoff: str = LATER_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
+    """Refit the models at ``cutoff`` if customers have drifted since ``fitted_at``; otherwise return the saved parameters.
+
+    Both sides are scored with the saved parameters, so only the customers differ. The drift
+    report is written, and refitted parameters go into a table of their own beside the saved one.
+    """
+    base = output_dir(spark, "refit_on_drift", out_dir)
+    clean = validated_clean_lines(spark, data_dir, f"{base}/validation")
+    saved = model_params(spark, data_dir, fitted_at)
+    before, after = (frozen_scores(feature_table(spark, base, day, clean), saved) for day in (fitted_at, cutoff))
+    drift = ops.drift_report(spark, before, after, DRIFT_METRICS)
+    write_report(drift, f"{base}/drift_report")
+    worst = drift.where("metric = 'overall'").collect()[0]["psi"]
+    refitted = worst >= REFIT_PSI
+    if refitted:
+        params = fit_features(feature_table(spark, base, cutoff, clean), clean, cutoff)
+        write_table(params, f"{base}/model_params")
+    else:
+        params = saved.withColumn("cutoff_date", F.lit(fitted_at).cast("date"))
+    return params.select("cutoff_date", *PARAM_COLUMNS, F.lit(refitted).alias("refitted"), F.lit(float(worst)).alias("max_psi"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from retentio.operators import decisions, inactivity, purchase, spend, value
 from retentio.operators.features import DEFAULT_CUTOFF
 from retentio.operators.merge import merge_by_key, read_current
 from retentio.operators.scoring import full_scores, params_dict, risk_scores
-from retentio.plans.cleaning import validated_clean_lines
-from retentio.plans.features import LATER_CUTOFF, features_at
-from retentio.plans.models import fit_all, kaplan_meier as km_job
+from retentio.plans.cleaning import saved_clean_lines, validated_clean_lines
+from retentio.plans.features import LATER_CUTOFF, feature_table, features_at
+from retentio.plans.models import fit_all, fit_features, kaplan_meier as km_job
 from retentio.sources.tables import latest_per_key, model_params, read_table, score_snapshot, write_table
 from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
 
@@ -157,6 +159,39 @@ def score_customers(
     return stored.select(*SCORE_COLUMNS)
 
 
+def score_customers_at(spark: SparkSession, data_dir: str, cutoff: str = LATER_CUTOFF, store_dir: str | None = None) -> DataFrame:
+    """Score every customer at any cutoff, with models fitted there, from the features in a store.
+
+    ``store_dir`` keeps clean lines, features, parameters and scores of all cutoffs. What it lacks
+    is made: extracts are validated only where no clean lines are saved, and features roll forward
+    from the latest earlier cutoff. Each run adds its parameters and scores in a folder of its own.
+    """
+    base = output_dir(spark, "score_customers_at", store_dir)
+    clean = saved_clean_lines(spark, base)
+    if clean is None:
+        clean = validated_clean_lines(spark, data_dir, base)
+    feats = feature_table(spark, base, cutoff, clean)
+    params = fit_features(feats, clean, cutoff)
+    run = f"{cutoff}-{uuid.uuid4().hex[:8]}"
+    write_table(params, f"{base}/model_params/{run}")
+    mean = params_dict(params, "gamma_gamma").get("population_avg_monetary")
+    scored = full_scores(feats, params, read_table(spark, data_dir, "contact_channels"), mean).select(*SCORE_COLUMNS)
+    path = write_table(scored.withColumn("score_cutoff", F.lit(cutoff).cast("date")), f"{base}/scored_customers/{run}")
+    return spark.read.parquet(path).select(*SCORE_COLUMNS)
+
+
+def frozen_scores(feats: DataFrame, params: DataFrame) -> DataFrame:
+    """Value and inactivity risk over 90 days with parameters fitted earlier; checkpointed."""
+    bg = params_dict(params, "bgnbd")
+    gg = params_dict(params, "gamma_gamma")
+    scored = purchase.p_alive(feats, bg)
+    scored = purchase.expected_purchases(scored, bg, horizons=(90,))
+    scored = spend.expected_spend(scored, gg, spend.population_mean_monetary(feats))
+    scored = value.clv_expected(scored, horizons=(90,))
+    ensure_checkpoint_dir(feats.sparkSession)
+    return risk_scores(scored, params).checkpoint(eager=True)
+
+
 def score_with_frozen_models(
     spark: SparkSession,
     data_dir: str,
@@ -171,14 +206,7 @@ def score_with_frozen_models(
     """
     ensure_checkpoint_dir(spark)
     feats = features_at(spark, data_dir, cutoff).checkpoint(eager=True)
-    params = model_params(spark, data_dir, params_cutoff)
-    bg = params_dict(params, "bgnbd")
-    gg = params_dict(params, "gamma_gamma")
-    scored = purchase.p_alive(feats, bg)
-    scored = purchase.expected_purchases(scored, bg, horizons=(90,))
-    scored = spend.expected_spend(scored, gg, spend.population_mean_monetary(feats))
-    scored = value.clv_expected(scored, horizons=(90,))
-    scored = risk_scores(scored, params).checkpoint(eager=True)
+    scored = frozen_scores(feats, model_params(spark, data_dir, params_cutoff))
     segmented = decisions.action_segments(scored, decisions.segment_thresholds(scored))
     cols = ["customer_id", "p_alive", "exp_purchases_90d", "exp_avg_monetary", "clv_expected_90d", "inactivity_prob_90d", "inactivity_risk_tier", "action_segment"]
     base = output_dir(spark, "score_with_frozen_models", out_dir)
