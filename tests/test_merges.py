@@ -42,3 +42,45 @@ def test_latest_scores_table(spark, data_root, out_dir):
     got = current.select("customer_id", "score_id")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert current.count() == current.select("customer_id").distinct().count()
+
+
+def test_rolling_forward_reads_no_older_line(spark, data_root, out_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    clean = cleaning.validated_clean_lines(spark, data_dir, out_dir)
+    features.feature_table(spark, out_dir, "2010-12-09", clean)
+    newer = clean.where("transaction_date > timestamp_ntz'2010-12-09 00:00:00'")
+    rolled = features.feature_table(spark, out_dir, "2011-03-09", newer)
+    rebuilt = features.features_at(spark, data_dir, "2011-03-09", clean)
+    assert rolled.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(rolled).count() == 0
+
+
+# Invoice lines made up for these tests.
+def _lines(spark, *rows):
+    schema = (
+        "sheet_source string, line_no long, invoice_id string, stock_code string, description string, quantity long, "
+        "unit_price double, transaction_date string, customer_id string, country string, source_index int"
+    )
+    filled = [("Year 2010-2011", no, "500", code, "", qty, price, "2011-01-05 10:00:00", "7", "France", 1) for no, code, qty, price in rows]
+    return spark.createDataFrame(filled, schema).withColumn("transaction_date", F.col("transaction_date").cast("timestamp_ntz"))
+
+
+def test_delivery_corrects_and_withdraws_lines(spark, out_dir):
+    def numbers(table):
+        return sorted(r["line_no"] for r in table.collect())
+
+    # 2 repeats 1, and 4 has no price yet
+    first = _lines(spark, (1, "10001", 2, 1.5), (2, "10001", 2, 1.5), (3, "10002", 1, 4.0), (4, "10003", 1, None))
+    assert numbers(cleaning.load_lines(spark, out_dir, first)) == [1, 3]
+    # 3 becomes a return and leaves, 4 gets a price and enters, 1 is withdrawn, so 2 is no longer a repeat
+    second = _lines(spark, (3, "10002", -1, 4.0), (4, "10003", 1, 2.0))
+    gone = first.where("line_no = 1")
+    assert numbers(cleaning.load_lines(spark, out_dir, second, gone)) == [2, 4]
+    assert numbers(cleaning.load_lines(spark, out_dir, second, gone)) == [2, 4]
+
+
+def test_saved_clean_table_is_not_validated_again(spark, data_root, out_dir):
+    validated = cleaning.validate_extracts(spark, os.path.join(data_root, "sf0.001"), out_dir=out_dir)
+    # the folder holds no extracts, so this can only come from the saved table
+    saved = cleaning.clean_lines(spark, out_dir).select(*cleaning.CLEAN_COLUMNS)
+    assert saved.exceptAll(validated).count() == 0 and validated.exceptAll(saved).count() == 0
+    assert features.customer_spend(spark, out_dir).count() == 24

@@ -171,3 +171,16 @@ def test_clv_interval_bounds_match_simulation(spark):
         assert f_lo >= 0.06 - 0.01 and np.mean(big < row["clv_lower_80pct"] - 1e-9) <= 0.14
         assert f_hi >= 0.86 and np.mean(big < row["clv_upper_80pct"] - 1e-9) <= 0.94
         assert row["clv_upper_80pct"] >= row["clv_lower_80pct"]
+
+
+def test_trailing_gap_counts_as_inactivity(spark):
+    # made-up purchase times: one customer stopped in January, one has a long gap in between, one bought lately
+    rows = [("a", "2010-01-01"), ("a", "2010-01-11"), ("b", "2010-01-01"), ("b", "2010-08-01"), ("c", "2010-11-01")]
+    lines = spark.createDataFrame(rows, "customer_id string, t string").selectExpr("customer_id", "cast(t as timestamp_ntz) as transaction_date")
+    customers = lines.select("customer_id").distinct()
+
+    def spells(trailing):
+        return {r[0]: tuple(r[1:]) for r in inactivity.inactivity_spells(customers, lines, "2010-12-01", 90.0, trailing).collect()}
+
+    assert spells(False) == {"a": (334.0, 0), "b": (90.0, 1), "c": (30.0, 0)}
+    assert spells(True) == {"a": (100.0, 1), "b": (90.0, 1), "c": (30.0, 0)}
