@@ -18,6 +18,7 @@ Quantiles are read off the ranked rows by filtering the few positions needed.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -114,44 +115,39 @@ def rank_bins(position: Column, n: Column | int, bins: int = 5) -> Column:
     return F.when(n_col <= 1, F.lit(middle)).otherwise(F.greatest(F.lit(1), bin_)).cast("int")
 
 
-def exact_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float]) -> list[float | None]:
-    """Exact quantiles with linear interpolation between closest ranks.
+def grouped_quantiles(df: DataFrame, group_col: str, value_col: str, quantiles: Sequence[float]) -> dict[str, list[float]]:
+    """Exact quantiles of every group, with linear interpolation between closest ranks, from one sort.
 
-    Nulls and NaN are ignored. Rows are first reduced to value counts (so a value
-    held by a third of all rows costs one row), ranked with ``with_positions``
-    and only the rows holding the needed ranks are collected. Returns ``None``
-    for every quantile when no value is left.
+    Nulls and NaN are ignored; a group without values is absent. Rows are first reduced to value
+    counts (so a value held by a third of all rows costs one row), ranked with ``with_positions``
+    over all groups at once, and only the rows holding the needed ranks are collected. Groups
+    must be few, such as the columns of a table.
     """
-    values = df.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    ranked = with_positions(counts, [F.col("v")], name="pos", weight_col="w")
-    n = int(ranked.agg(F.sum("w")).collect()[0][0] or 0)
-    if n == 0:
-        return [None for _ in quantiles]
-    wanted: set[int] = set()
-    plan = []
-    for q in quantiles:
-        pos = q * (n - 1)
-        lo = int(math.floor(pos))
-        hi = min(lo + 1, n - 1)
-        wanted.update([lo, hi])
-        plan.append((lo, hi, pos - lo))
-    cond = F.lit(False)
-    for k in sorted(wanted):
-        cond = cond | ((F.col("pos") <= F.lit(k)) & (F.col("pos") + F.col("w") > F.lit(k)))
-    rows = ranked.where(cond).select("v", "pos", "w").collect()
+    values = df.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
+    counts = values.groupBy("g", "v").agg(F.count(F.lit(1)).alias("w"))
+    ranked = with_positions(counts, [F.col("g"), F.col("v")], name="pos", weight_col="w")
+    places = {}
+    for r in ranked.groupBy("g").agg(F.min("pos").alias("first"), F.sum("w").alias("n")).collect():
+        for q in quantiles:
+            rank = q * (r["n"] - 1)
+            low = math.floor(rank)
+            places.setdefault(r["g"], []).append((r["first"] + low, r["first"] + min(low + 1, r["n"] - 1), rank - low))
+    if not places:
+        return {}
+    wanted = sorted({k for own in places.values() for low, high, _ in own for k in (low, high)})
+    held = F.exists(F.lit(wanted), lambda k: (F.col("pos") <= k) & (k < F.col("pos") + F.col("w")))
+    rows = sorted((r["pos"], r["v"]) for r in ranked.where(held).select("pos", "v").collect())
 
     def value_at(k: int) -> float:
-        for r in rows:
-            if r["pos"] <= k < r["pos"] + r["w"]:
-                return float(r["v"])
-        raise RuntimeError(f"rank {k} not found")
-
-    out: list[float | None] = []
-    for lo, hi, frac in plan:
-        a, b = value_at(lo), value_at(hi)
-        out.append(a + (b - a) * frac if frac > 0 else a)
-    return out
+        return rows[bisect_right(rows, (k, math.inf)) - 1][1]
+
+    return {g: [value_at(low) + (value_at(high) - value_at(low)) * part if part else value_at(low) for low, high, part in own] for g, own in places.items()}
+
+
+def exact_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float]) -> list[float | None]:
+    """``grouped_quantiles`` of a whole column; ``None`` for every quantile when it has no values."""
+    found = grouped_quantiles(df.select(F.lit("").alias("g"), F.col(value_col).alias("v")), "g", "v", quantiles)
+    return found.get("", [None for _ in quantiles])
 
 
 def mid_ranks(df: DataFrame, value_col: str, name: str) -> DataFrame:

@@ -191,11 +191,12 @@ def rfm_scores(features: DataFrame) -> DataFrame:
     F and M are rank bins over frequency and total revenue (ties by customer id
     as text). R cuts days since last purchase at its exact quintiles, most recent
     quintile 5; when two edges coincide it falls back to reversed rank bins.
-    Ranks come from the distributed ordering; ``features`` should be
+    Ranks come from the distributed ordering of just these columns; ``features`` should be
     checkpointed or cached, it is read several times.
     """
     n = features.count()
-    ranked = with_positions(features, [F.col("frequency"), F.col("customer_id")], name="_fpos")
+    values = features.select("customer_id", "frequency", "total_revenue", "days_since_last_purchase")
+    ranked = with_positions(values, [F.col("frequency"), F.col("customer_id")], name="_fpos")
     ranked = ranked.withColumn("f_score", rank_bins(F.col("_fpos"), n))
     ranked = with_positions(ranked, [F.col("total_revenue"), F.col("customer_id")], name="_mpos")
     ranked = ranked.withColumn("m_score", rank_bins(F.col("_mpos"), n))
@@ -207,7 +208,7 @@ def rfm_scores(features: DataFrame) -> DataFrame:
     else:
         ranked = with_positions(ranked, [F.col("days_since_last_purchase"), F.col("customer_id")], name="_rpos")
         ranked = ranked.withColumn("r_score", (F.lit(6) - rank_bins(F.col("_rpos"), n)).cast("int")).drop("_rpos")
-    return ranked.drop("_fpos", "_mpos").withColumn(
+    return features.join(ranked.select("customer_id", "r_score", "f_score", "m_score"), "customer_id").withColumn(
         "rfm_composite", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
     )
 

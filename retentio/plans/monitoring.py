@@ -42,7 +42,7 @@ def drift_report(
 ) -> DataFrame:
     """PSI and status per monitored column plus overall health; written as JSON with the segment drift."""
     b = score_snapshot(spark, data_dir, baseline).checkpoint(eager=True)
-    t = score_snapshot(spark, data_dir, target).checkpoint(eager=True)
+    t = score_snapshot(spark, data_dir, target)
     report = ops.drift_report(spark, b, t, DRIFT_METRICS)
     base = output_dir(spark, "drift_report", out_dir)
     write_report(report, f"{base}/drift_report")

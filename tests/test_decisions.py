@@ -63,10 +63,10 @@ def test_segment_transitions_agreement(spark):
 
 def test_psi_identical_and_shifted(spark):
     base = spark.createDataFrame([(float(i),) for i in range(100)], "v double")
-    same, out = drift.psi_value(base, base, "v")
+    same, out = drift.psi_values(base, base, ["v"])["v"]
     assert same == 0.0 and out == 0
     shifted = spark.createDataFrame([(float(i) + 50,) for i in range(100)], "v double")
-    value, out = drift.psi_value(base, shifted, "v")
+    value, out = drift.psi_values(base, shifted, ["v"])["v"]
     assert value > 0.25 and out == 50
 
 
