@@ -8,14 +8,18 @@
    path, or without a host, use their own best one.
 
 Navigation, notices, adverts, forms, comments and the like never count, wherever they are.
+A class or id that names one of these may also describe the layout around the article, as in
+``layout-sidebar``; which of the two it is shows in where the page's text stands.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,14 +45,22 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre tr td th tbody thead tfoot caption figcaption blockquote".split())
 _CONTENT = frozenset("html body article main".split())
 _ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Their ids are link targets, often made from the text itself.
+_ANCHORS = _HEADINGS | frozenset("p dt pre blockquote caption figcaption".split())
+#: Words for parts that can hold more text than the article beside them.
+_WORDY = frozenset("""
+    ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice newsletter
+    subscribe related recommended comment comments reply replies disqus respond copyright
+""".split())
 #: Words in class, id or role that mark a part of the page as not being the article.
-_ASIDE_WORDS = frozenset("""
-    ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice
-    popup modal overlay newsletter subscribe signup login menu nav navbar navigation breadcrumb breadcrumbs sidebar aside widget
-    related recommended share sharing social comment comments reply replies disqus respond footer contentinfo complementary search
-    toolbar pagination pager copyright form dialog alert
+_ASIDE_WORDS = _WORDY | frozenset("""
+    banner popup modal overlay signup login menu nav navbar navigation breadcrumb breadcrumbs sidebar aside widget share sharing
+    social footer contentinfo complementary search toolbar pagination pager form dialog alert
 """.split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
+#: ``with-sidebar`` and ``no-comments`` say what stands in or beside an element, not what it is.
+_BESIDE = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S+")
 
 
 class Block(NamedTuple):
@@ -56,29 +68,62 @@ class Block(NamedTuple):
     text: str
     linked: int  # characters inside links
 
+    @property
+    def prose(self) -> int:
+        return max(len(self.text) - 2 * self.linked, 0)
+
+
+class Part:
+    """An element whose blocks are ``first`` up to ``end``; ``opened`` and ``closed`` are its places in the page."""
+
+    __slots__ = ("kind", "opened", "closed", "first", "end")
+
+    def __init__(self, kind: int, opened: int, first: int):
+        self.kind, self.opened, self.closed, self.first, self.end = kind, opened, -1, first, -1
+
+    def holds(self, other: Part) -> bool:
+        return self.opened <= other.opened and other.closed <= self.closed
+
+
+#: Kinds of parts: named by a word, named by a word for wordy parts, an ``article`` inside a wordy part, another one, ``main``.
+_NAMED, _NAMED_WORDY, _INNER_ARTICLE, _ARTICLE, _MAIN = range(3, 8)
+
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, without those that are no part of any article; white space in a block is one space."""
     out: list[Block] = []
+    named: list[Part] = []
+    articles: list[Part] = []
+    titles: list[int] = []
     parts: list[str] = []
-    linked = link = aside = at = 0
-    stack: list[tuple[str, int, str]] = [("", 0, "")]  # tag, whether it is set aside, path
+    linked = link = aside = wordy = at = 0
+    stack: list[tuple[str, int, str, Part | None]] = [("", 0, "", None)]  # tag, whether it is set aside, path, part
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
             if text:
+                if stack[-1][0] == "h1":
+                    titles.append(len(out))
                 out.append(Block(stack[-1][2], text, linked))
             parts.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        nonlocal aside, wordy
+        for _, hidden, _, part in stack[depth:]:
+            aside -= hidden
+            if part:
+                end_block()
+                part.closed, part.end = at, len(out)
+                wordy -= part.kind == _NAMED_WORDY
+        del stack[depth:]
+
     def close(tag: str) -> None:
-        nonlocal aside
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth][0] == tag:
-                aside -= sum(s[1] for s in stack[depth:])
-                del stack[depth:]
+                leave(depth)
                 return
 
     while at < len(page):
@@ -110,28 +155,80 @@ def blocks(page: str) -> list[Block]:
                 end_block()
             close(tag)
         else:
-            kind, names = _described(tag, attributes)
+            kind, names = _described(tag, attributes, tag in _ANCHORS or stack[-1][0] in _HEADINGS)
             if tag in _INLINE:
                 if kind and not attributes.endswith("/"):
-                    stack.append((tag, 1, stack[-1][2]))
+                    stack.append((tag, 1, stack[-1][2], None))
                     aside += 1
                 continue
             end_block()
             if stack[-1][0] == "p" or (tag == stack[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th")):
                 close(stack[-1][0])
             path = stack[-1][2]
-            if kind == 2:  # a header: the page's own, unless it stands in the article
-                kind = not re.search(r"/(article|main)\b", path)
+            if kind in (2, -2):  # a header: the page's own, unless it stands in the article
+                kind = 0 if re.search(r"/(article|main)\b", path) else 1 if kind == 2 else _NAMED
             if tag not in _LEAVES:
                 path = f"{path}/{tag}{names}"
-            stack.append((tag, int(kind), path))
-            aside += int(kind)
+            part = None
+            if kind >= _NAMED:
+                part = Part(kind, token.start(), len(out))
+                named.append(part)
+                wordy += kind == _NAMED_WORDY
+            elif tag == "article" or tag == "main":
+                part = Part(_MAIN if tag == "main" else _INNER_ARTICLE if wordy else _ARTICLE, token.start(), len(out))
+                articles.append(part)
+            stack.append((tag, int(kind == 1), path, part))
+            aside += kind == 1
     end_block()
-    return out
+    leave(1)
+    return _without_asides(out, named, articles, titles) if named else out
+
+
+def _without_asides(page: list[Block], named: list[Part], articles: list[Part], titles: list[int]) -> list[Block]:
+    """The blocks outside the ``named`` parts, except for parts that are only a layout around the article.
+
+    Such a layout holds the page's ``main`` or longest ``article``. Where there is none, inside it, or around a title, it
+    holds more text than would be left without it; wordy parts must also hold a title, or all there is.
+    """
+    upto = [0, *accumulate(b.prose for b in page)]
+    cover = [0] * (len(page) + 1)
+    for part in named:
+        cover[part.first] += 1
+        cover[part.end] -= 1
+    cover = list(accumulate(cover))
+    left = sum(b.prose for b, c in zip(page, cover) if not c)
+    article = max(articles, key=lambda a: (upto[a.end] > upto[a.first], a.kind, upto[a.end] - upto[a.first]), default=None)
+
+    def keep(part: Part) -> None:
+        nonlocal left
+        for i in range(part.first, part.end):
+            cover[i] -= 1
+            if not cover[i]:
+                left += page[i].prose
+
+    unsure = []
+    for part in named:
+        at = bisect_left(titles, part.first)
+        titled = at < len(titles) and titles[at] < part.end
+        wordy = part.kind == _NAMED_WORDY and not titled
+        if article and part.holds(article) and (article.kind == _MAIN or not wordy):
+            keep(part)
+        elif not article or article.kind == _INNER_ARTICLE or article.holds(part) or titled:
+            unsure.append((upto[part.end] - upto[part.first], wordy, part))
+    for size, wordy, part in sorted(unsure, key=lambda u: -u[0]):
+        if size <= left:
+            break
+        if not wordy or size == upto[-1]:
+            keep(part)
+    return [b for b, c in zip(page, cover) if not c]
+
 
+def _described(tag: str, attributes: str, anchor: bool) -> tuple[int, str]:
+    """What the element is, and its class with digits made alike. An ``anchor``'s id says nothing.
 
-def _described(tag: str, attributes: str) -> tuple[int, str]:
-    """1 for what is set aside, 2 for headers, else 0; and the element's class, digits made alike."""
+    1 is for what is always set aside, 2 for headers, -2 for what is named like one, ``_NAMED`` and ``_NAMED_WORDY`` for
+    what is named like something to set aside, else 0.
+    """
     kind, label = int(tag in _ASIDE_TAGS) or 2 * (tag == "header"), ""
     if attributes and tag not in ("html", "body"):
         for name, value in _NAMES.findall(attributes):
@@ -139,12 +236,17 @@ def _described(tag: str, attributes: str) -> tuple[int, str]:
             if name == "class":
                 label = "." + re.sub(r"\d+", "0", value.split()[0]) if value.split() else ""
             if name == "style":
-                kind = kind or int("display:none" in value.replace(" ", ""))
+                kind = 1 if "display:none" in value.replace(" ", "") else kind
             elif name == "hidden" or name == "aria-hidden":
-                kind = kind or int(name == "hidden" or value == "true")
-            elif tag not in _CONTENT:
-                words = set(re.split(r"[^a-z]+", value))
-                kind = kind or int(bool(words & _ASIDE_WORDS)) or 2 * bool(words & _HEADER_WORDS)
+                kind = 1 if name == "hidden" or value == "true" else kind
+            elif tag not in _CONTENT and not (anchor and name == "id"):
+                words = set(re.split(r"[^a-z]+", _BESIDE.sub(" ", value)))
+                if kind in (1, 2):
+                    continue
+                if words & _ASIDE_WORDS:
+                    kind = 1 if name == "role" else max(kind, _NAMED_WORDY if words & _WORDY else _NAMED)
+                elif words & _HEADER_WORDS:
+                    kind = 2 if name == "role" else kind or -2
     return kind, label
 
 
@@ -153,7 +255,7 @@ def votes(page: list[Block]) -> dict[str, float]:
     found: dict[str, float] = defaultdict(float)
     total = sum(len(b.text) for b in page) or 1
     for block in page:
-        weight, path = max(len(block.text) - 2 * block.linked, 0) / total, block.path
+        weight, path = block.prose / total, block.path
         while path and weight:
             found[path] += weight
             path, weight = path.rpartition("/")[0], weight / 2

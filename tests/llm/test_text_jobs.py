@@ -178,6 +178,25 @@ def test_main_text_of_odd_pages(spark):
     assert got == {0: text, 1: text, 2: text, 3: text, 10: text, 11: "", 12: "", 13: "Only this", 14: "cut off"}
 
 
+def own_text(page):
+    return html_text.text_under(html_text.blocks(page), None)
+
+
+@pytest.mark.parametrize("layout", ["class='content-with-sidebar'", "id=page class=has-sidebar", "class='layout-sidebar'", "class=comments-open", "class='page-header-fixed'"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_layouts_named_after_what_stands_beside_the_article(layout, tag):
+    article = "<h1>Title</h1><p>The article says something.</p><h2 id=related-work>Related work</h2><p id=search>More.</p><h3><span id=Search>Search</span></h3><p>End.</p>"
+    beside = "<div class=sidebar><p>About the author of this</p></div><div class=comments><article><p>A reply that is very much longer than all of the article and its headings, as it happens on some pages</p></article></div>"
+    text = "Title\n\nThe article says something.\n\nRelated work\n\nMore.\n\nSearch\n\nEnd."
+    assert own_text(f"<body><div {layout}><{tag}>{article}</{tag}>{beside}</div></body>") == text
+    assert own_text(f"<body><div {layout}><{tag}>{article}{beside}</{tag}></div></body>") == text
+    assert own_text(f"<body><div {layout}><{tag}>{article}</{tag}></div>{beside}</body>") == text
+
+
+def test_an_advert_is_no_text_of_an_empty_article():
+    assert own_text("<body><div class=ad>Buy this</div><article></article></body>") == ""
+
+
 def test_classifiers_are_right_on_unseen_rows(spark):
     rng = random.Random(5)
     tongues = {"aa": "ba be bi bo".split(), "bb": "ku ko ki ka".split()}
