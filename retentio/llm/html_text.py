@@ -5,7 +5,9 @@
    names count alike, so that pages made from one template agree.
 2. The pages of a host vote with these scores, summed in Spark, on one path.
 3. Every page is read again and gives the text under its host's path. Pages without that
-   path, or without a host, use their own best one.
+   path, or without a host, use their own best one. As a path may lead to only a part of the
+   article, the text is taken from the ``article`` or ``main`` around it, or from the highest
+   container that adds more text than links. What a host repeats on most pages adds nothing.
 
 Navigation, notices, adverts, forms, comments and the like never count, wherever they are.
 A class or id that names one of these may also describe the layout around the article, as in
@@ -16,10 +18,11 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Collection, Iterator
+from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -63,6 +66,10 @@ _HEADER_WORDS = frozenset("header masthead topbar".split())
 _BESIDE = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S+")
 
 
+#: Paths up to their first ``article``, or else ``main``.
+_AROUND = [re.compile(rf".*?/{tag}(?:\.[^/]*)?(?=/|\Z)", re.DOTALL) for tag in ("article", "main")]
+
+
 class Block(NamedTuple):
     path: str
     text: str
@@ -262,14 +269,40 @@ def votes(page: list[Block]) -> dict[str, float]:
     return found
 
 
-def text_under(page: list[Block], path: str | None) -> str:
-    """The blocks inside the container ``path``, or inside the page's own best one, joined by empty lines."""
-    inside = [b.text for b in page if path and f"{b.path}/".startswith(f"{path}/")]
-    if not inside and page:
+def widened(page: list[Block], path: str) -> str:
+    """The container of the whole article of which ``path`` holds a part."""
+    for around in _AROUND:
+        if found := around.match(path):
+            return found[0]
+    added: dict[str, int] = defaultdict(int)
+    for block in page:
+        steps = takewhile(lambda s: s[0] == s[1], zip(block.path.split("/"), path.split("/")))
+        added["/".join(s[0] for s in steps)] += len(block.text) - 2 * block.linked
+    best, gain = path, 0
+    while path:
+        path = path.rpartition("/")[0]
+        gain += added[path]
+        if gain > 0:
+            best, gain = path, 0
+    return best
+
+
+def text_under(page: list[Block], path: str | None, repeated: Collection[str] = ()) -> str:
+    """The blocks of the article around the container ``path``, or around the page's own best one, joined by empty lines.
+
+    ``repeated`` are containers whose text is the same all over the site; outside ``path`` they are no part of an article.
+    """
+    if not path or not any(_inside(b, path) for b in page):
         own = votes(page)
-        best = max(own, key=lambda p: (own[p], p)) if own else ""
-        inside = [b.text for b in page if f"{b.path}/".startswith(f"{best}/")]
-    return "\n\n".join(inside)
+        path = max(own, key=lambda p: (own[p], p)) if own else ""
+    if repeated and not any(around.match(path) for around in _AROUND):
+        page = [b for b in page if b.path not in repeated or _inside(b, path)]
+    whole = widened(page, path)
+    return "\n\n".join(b.text for b in page if _inside(b, whole))
+
+
+def _inside(block: Block, path: str) -> bool:
+    return f"{block.path}/".startswith(f"{path}/")
 
 
 def extract(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
@@ -280,25 +313,41 @@ def extract(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> D
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_html"):
-            total: dict[tuple[str, str], float] = defaultdict(float)
+            total: dict[tuple[str, str], list] = {}  # share, pages with text directly in it, lowest and highest checksum of that text
             for name, page in zip(batch.column("_host").to_pylist(), batch.column("_html").to_pylist()):
-                for path, share in votes(blocks(page or "")).items():
-                    total[name, path] += share
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in total], pa.string()), pa.array([k[1] for k in total], pa.string()), pa.array(total.values(), pa.float64())], names=["_host", "path", "share"])
-
-    counted = source.where("_host is not null").select("_host", "_html").mapInArrow(vote, "_host string, path string, share double")
+                found = blocks(page or "")
+                for path, share in votes(found).items():
+                    total.setdefault((name, path), [0.0, 0, None, None])[0] += share
+                sums: dict[str, int] = {}
+                for block in found:
+                    sums[block.path] = zlib.crc32(block.text.encode(), sums.get(block.path, 0))
+                for path, checksum in sums.items():
+                    entry = total.setdefault((name, path), [0.0, 0, None, None])
+                    entry[1:] = entry[1] + 1, min(checksum, entry[2] or checksum), max(checksum, entry[3] or checksum)
+            columns = [[k[0] for k in total], [k[1] for k in total], *([v[i] for v in total.values()] for i in range(4))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["_host", "path", "share", "n", "low", "high"])
+
+    types = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
+    counted = source.where("_host is not null").select("_host", "_html").mapInArrow(vote, "_host string, path string, share double, n long, low long, high long")
     # rounded: sums of doubles depend on their order
-    winners = written(
-        counted.groupBy("_host", "path").agg(F.round(F.sum("share"), 6).alias("share")).groupBy("_host").agg(F.max_by("path", F.struct("share", "path")).alias("_path")),
-        "host-paths",
+    containers = written(
+        counted.groupBy("_host", "path").agg(F.round(F.sum("share"), 6).alias("share"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")),
+        "host-containers",
+    )
+    best = containers.where("share > 0").groupBy("_host").agg(F.max_by(F.struct("path", "n", "low", "high"), F.struct("share", "path")).alias("best"))
+    # on most pages of the host: so there are no more of them than a few pages have containers
+    repeated = (
+        containers.where("n > 1 and low = high").join(best.where("best.low < best.high and not best.path rlike '/(article|main)([./]|$)'"), "_host")
+        .where("2 * n > best.n").groupBy("_host").agg(F.collect_list("path").alias("_repeated"))
     )
+    winners = written(best.join(repeated, "_host", "left").select("_host", F.col("best.path").alias("_path"), "_repeated"), "host-paths")
     few = winners.count() <= MAX_BROADCAST_HOSTS
     schema = pages.select(*kept).schema.add("text", "string")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_html"):
-            texts = [text_under(blocks(page or ""), path) for page, path in zip(batch.column("_html").to_pylist(), batch.column("_path").to_pylist())]
+            texts = [text_under(blocks(page or ""), path, repeated or ()) for page, path, repeated in zip(*(batch.column(c).to_pylist() for c in ("_html", "_path", "_repeated")))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "text"])
 
     joined = source.join(F.broadcast(winners) if few else winners, "_host", "left")
-    return joined.select(*kept, "_html", "_path").mapInArrow(read, schema)
+    return joined.select(*kept, "_html", "_path", "_repeated").mapInArrow(read, schema)

@@ -193,6 +193,20 @@ def test_layouts_named_after_what_stands_beside_the_article(layout, tag):
     assert own_text(f"<body><div {layout}><{tag}>{article}</{tag}></div>{beside}</body>") == text
 
 
+def test_articles_split_over_containers_are_whole(spark):
+    body = "<p>The body of page {0} holds most of its text, and all of it stands in one container.</p>"
+    parts = f"<h1>Title {{0}}</h1><p>Lead {{0}}</p><div class=body>{body}</div><section class=more><p>More {{0}}</p></section>"
+    links = "<div class=list><a href=a>Another page {0}</a> <a href=b>And another</a></div>"
+    slogan = "<div class=bottom>The same words on all pages</div>"
+    layouts = {
+        "a.org": f"<body><article>{parts}</article>{links}{slogan}</body>", "b.org": f"<body><main>{parts}</main>{links}{slogan}</body>",
+        "c.org": f"<body><div class=page>{parts}</div>{links}{slogan}</body>", "d.org": f"<body>{parts}{slogan}</body>", "e.org": parts,
+    }
+    rows = [(10 * i + n, f"http://{host}/{n}", layout.format(n)) for i, (host, layout) in enumerate(layouts.items()) for n in range(3)]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {r[0]: f"Title {n}\n\nLead {n}\n\n{body[3:-4].format(n)}\n\nMore {n}" for r in rows for n in [r[0] % 10]}
+
+
 def test_an_advert_is_no_text_of_an_empty_article():
     assert own_text("<body><div class=ad>Buy this</div><article></article></body>") == ""
 
