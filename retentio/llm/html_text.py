@@ -35,8 +35,9 @@ from retentio.llm.units import slices
 #: Hosts whose winning paths are broadcast (about 100 bytes each); more are joined by shuffle.
 MAX_BROADCAST_HOSTS = 500_000
 
+#: In a tag, only a quote directly after ``=`` opens a quoted value, in which ``>`` doesn't end the tag.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|<\Z|([^<]++|<)""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|<\Z|([^<]++|<)""",
     re.DOTALL,
 )
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""", re.IGNORECASE)

@@ -207,6 +207,13 @@ def test_articles_split_over_containers_are_whole(spark):
     assert got == {r[0]: f"Title {n}\n\nLead {n}\n\n{body[3:-4].format(n)}\n\nMore {n}" for r in rows for n in [r[0] % 10]}
 
 
+@pytest.mark.parametrize("tag", ['<p class="a"">', "<p title=Bob's>", "<p title=5\">", '<p "class=a>', "<p title = 'a > b' x='>'>", '<p title="a > b">', "<p title=>"])
+def test_tags_with_stray_quotes_end_at_their_own_bracket(tag):
+    # broken markup, made up for the test
+    page = f"<article>{tag}First</p><p>Second, it's</p><p class=\"b\" title='c'>Third</p></article>"
+    assert own_text(page) == "First\n\nSecond, it's\n\nThird"
+
+
 def test_an_advert_is_no_text_of_an_empty_article():
     assert own_text("<body><div class=ad>Buy this</div><article></article></body>") == ""
 
