@@ -93,7 +93,7 @@ class Part:
         return self.opened <= other.opened and other.closed <= self.closed
 
 
-#: Kinds of parts: named by a word, named by a word for wordy parts, an ``article`` inside a wordy part, another one, ``main``.
+#: Kinds of parts: named by a word among others, named by just a word or by one for wordy parts, an ``article`` inside a wordy part, another one, ``main``.
 _NAMED, _NAMED_WORDY, _INNER_ARTICLE, _ARTICLE, _MAIN = range(3, 8)
 
 
@@ -252,7 +252,7 @@ def _described(tag: str, attributes: str, anchor: bool) -> tuple[int, str]:
                 if kind in (1, 2):
                     continue
                 if words & _ASIDE_WORDS:
-                    kind = 1 if name == "role" else max(kind, _NAMED_WORDY if words & _WORDY else _NAMED)
+                    kind = 1 if name == "role" else max(kind, _NAMED_WORDY if words & _WORDY or _ASIDE_WORDS & set(value.split()) else _NAMED)
                 elif words & _HEADER_WORDS:
                     kind = 2 if name == "role" else kind or -2
     return kind, label

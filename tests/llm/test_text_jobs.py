@@ -214,6 +214,11 @@ def test_tags_with_stray_quotes_end_at_their_own_bracket(tag):
     assert own_text(page) == "First\n\nSecond, it's\n\nThird"
 
 
+def test_a_sidebar_may_be_longer_than_the_article():
+    assert own_text("<div class=page><h1>Title</h1><p>Short</p></div><div class=sidebar><p>About the author, at greater length</p></div>") == "Title\n\nShort"
+    assert own_text("<div class=page><h1>Title</h1><div class='text share-enabled'><p>All of the article is here</p></div></div>") == "Title\n\nAll of the article is here"
+
+
 def test_an_advert_is_no_text_of_an_empty_article():
     assert own_text("<body><div class=ad>Buy this</div><article></article></body>") == ""
 
