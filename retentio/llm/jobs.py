@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import decontamination, embedding_links, html_text, jaccard_join, language_id, packing, prefix_trees, suffix_sorting, toxicity, url_rules
+from retentio.llm import decontamination, embedding_links, html_text, jaccard_join, language_id, packing, prefix_trees, ranked_search, suffix_sorting, token_alignment, token_counts, toxicity, url_rules
 from retentio.llm.sampling import bounded_sample
 
 #: Labelled documents that the toxicity classifier is fitted on, at most.
@@ -100,3 +100,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of one label that point in nearly the same direction, and the one of each group to keep."""
     return embedding_links.link(read_table(spark, data_dir, "embeddings"), similarity=0.93)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether it is longer than a training sequence of 2048."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), limit=2048)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), count=50)
+
+
+def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual these links are among all documents."""
+    linked = token_alignment.link_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -30,7 +30,8 @@ class Tokens(dict):
         self.folder, self.remembered, self.whole = folder, remembered, None
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.plain = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.plain = self.encoding.encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.plain(" " + word), "<u4").tobytes()
