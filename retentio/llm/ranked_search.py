@@ -50,10 +50,10 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ImpactTree:
-    """Cells (row, column) with their impacts as a quadtree of highest impacts; node 0 is empty, the last one the root."""
+    """Cells (row, column) with their impacts as a quadtree of highest impacts over ``height`` rows; node 0 is empty, the last one the root."""
 
-    def __init__(self, row: np.ndarray, column: np.ndarray, impact: np.ndarray):
-        self.depth = max(int(row.max()), int(column.max()), 1).bit_length()
+    def __init__(self, row: np.ndarray, column: np.ndarray, impact: np.ndarray, height: int):
+        self.depth = max(height - 1, int(column.max()), 1).bit_length()
         code = np.zeros(len(row), np.int64)
         for bit in range(self.depth):
             code |= ((row >> bit & 1) << 1 | (column >> bit & 1)) << 2 * bit
@@ -170,6 +170,7 @@ def _search(docs: DataFrame, items: pa.Table, count: int, item_field: T.StructFi
     held = np.zeros(len(vocabulary), np.int64)
     for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # at most one row per known term
         held[row.term] = row["count"]
+    height = len(vocabulary)
     weight = np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * h + 1))) for h in held.tolist()], np.int64)
     queries = spark.sparkContext.broadcast((ids, [(i, own, weight[own]) for i, own in enumerate(np.split(pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(1, len(ids))))) if len(own)]))
 
@@ -186,7 +187,7 @@ def _search(docs: DataFrame, items: pa.Table, count: int, item_field: T.StructFi
                 continue
             doc = np.repeat(np.arange(len(table)), np.asarray(pc.list_value_length(column("terms"))))
             share = 50 + 50 * np.asarray(column("n")) * documents // length
-            tree = ImpactTree(term, doc, 1_000_000_000 * times // (1000 * times + 20 * share[doc]))
+            tree = ImpactTree(term, doc, 1_000_000_000 * times // (1000 * times + 20 * share[doc]), height)
             for item, rows, weights in items:
                 where, score = tree.best(rows, weights, turn, count, least[item])
                 if len(where) == count:
