@@ -28,6 +28,8 @@ from retentio.sources.workspace import ensure_checkpoint_dir
 
 _PID = "_rt_pid"
 _SEQ = "_rt_seq"
+#: Helper columns of ordered_rows.
+ORDER_COLUMNS = (_PID, _SEQ)
 
 
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
@@ -36,7 +38,8 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _ranged(df: DataFrame, order_cols: Sequence[Column | str], partitions: int | None) -> DataFrame:
+def ordered_rows(df: DataFrame, order_cols: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted once over all partitions and checkpointed, with helper columns that keep the order."""
     ensure_checkpoint_dir(df.sparkSession)
     n = _partition_count(df, partitions)
     return (
@@ -70,7 +73,7 @@ def with_positions(
     if weight_col is not None:
         out = running_sum(df, order_cols, weight_col, name, inclusive=False, partitions=partitions)
         return out.withColumn(name, F.col(name).cast("long"))
-    ranged = _ranged(df, order_cols, partitions)
+    ranged = ordered_rows(df, order_cols, partitions)
     within = F.col(_SEQ) - F.shiftleft(F.col(_PID).cast("long"), 33)
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rt_size"))
     return (
@@ -89,17 +92,22 @@ def running_sum(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value_col`` over all rows before (or up to) each row in global order."""
-    ranged = _ranged(df, order_cols, partitions)
-    upper = 0 if inclusive else -1
-    in_part = Window.partitionBy(_PID).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, upper)
-    totals = ranged.groupBy(_PID).agg(F.sum(value_col).alias("_rt_total"))
-    zero = F.lit(0).cast(ranged.schema[value_col].dataType)
-    return (
-        ranged.withColumn("_rt_within", F.coalesce(F.sum(value_col).over(in_part), zero))
-        .join(F.broadcast(_offsets(totals, "_rt_total")), _PID)
-        .withColumn(name, F.col("_rt_offset") + F.col("_rt_within"))
-        .drop(_PID, _SEQ, "_rt_within", "_rt_offset")
-    )
+    return add_running_sums(ordered_rows(df, order_cols, partitions), {name: value_col}, inclusive).drop(*ORDER_COLUMNS)
+
+
+def add_running_sums(ordered: DataFrame, sums: dict[str, str], inclusive: bool = False) -> DataFrame:
+    """Add the running sums ``{name: value column}`` to :func:`ordered_rows`.
+
+    More can be added to the result, from columns made with these: nothing is sorted again.
+    """
+    in_part = Window.partitionBy(_PID).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    # one row per range partition: this single-task window is bounded by the partition count
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ordered.groupBy(_PID).agg(*[F.sum(value).alias(f"_rt_{name}") for name, value in sums.items()])
+    offsets = totals.select(_PID, *[F.coalesce(F.sum(f"_rt_{name}").over(before), F.lit(0)).alias(f"_rt_{name}") for name in sums])
+    within = {name: F.coalesce(F.sum(value).over(in_part), F.lit(0).cast(ordered.schema[value].dataType)) for name, value in sums.items()}
+    joined = ordered.withColumns(within).join(F.broadcast(offsets), _PID)
+    return joined.withColumns({name: F.col(name) + F.col(f"_rt_{name}") for name in sums}).drop(*[f"_rt_{name}" for name in sums])
 
 
 def rank_bins(position: Column, n: Column | int, bins: int = 5) -> Column:

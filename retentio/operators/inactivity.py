@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentio.functions.ranking import running_sum
+from retentio.functions.ranking import ORDER_COLUMNS, add_running_sums, ordered_rows
 from retentio.functions.rounding import MICROS_PER_DAY, days_between, micros_between, round_half_even
 from retentio.operators.features import cutoff_ts
 from retentio.sources.workspace import ensure_checkpoint_dir
@@ -80,22 +80,21 @@ def inactivity_spells_from_features(customers: DataFrame, threshold: float = DEF
 def kaplan_meier(spells: DataFrame) -> DataFrame:
     """Product-limit curve: one row per distinct duration with at-risk, events, censored, survival.
 
-    Counts per duration come from an aggregate; at-risk counts and the running
-    product (a running sum of log factors) use the distributed ordering.
+    Counts per duration come from an aggregate. The durations are sorted once; at-risk counts and
+    the running product (a running sum of log factors) are carried along in that order.
     """
     per_t = spells.groupBy("duration").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("event")).cast("long").alias("events"),
     )
     total = spells.count()
-    with_before = running_sum(per_t, [F.col("duration")], "n", "_before")
+    with_before = add_running_sums(ordered_rows(per_t, [F.col("duration")]), {"_before": "n"})
     at_risk = with_before.withColumn("at_risk", (F.lit(total) - F.col("_before")).cast("long"))
     factor = F.when(F.col("events") >= F.col("at_risk"), F.lit(None).cast("double")).otherwise(
         F.log1p(-F.col("events") / F.col("at_risk"))
     )
     logs = at_risk.withColumns({"_logf": F.coalesce(factor, F.lit(0.0)), "_zero": F.when(factor.isNull(), 1).otherwise(0)})
-    summed = running_sum(logs, [F.col("duration")], "_logf", "_cum_log", inclusive=True)
-    summed = running_sum(summed, [F.col("duration")], "_zero", "_cum_zero", inclusive=True)
+    summed = add_running_sums(logs, {"_cum_log": "_logf", "_cum_zero": "_zero"}, inclusive=True).drop(*ORDER_COLUMNS)
     return summed.select(
         "duration",
         "at_risk",
@@ -127,11 +126,12 @@ def fit_weibull(spells: DataFrame, max_iter: int = 100, tol: float = 1e-12) -> D
         raise NoInactivityEvents("no inactivity events: the Weibull model cannot be fitted")
     tmax = float(base["tmax"])
     ensure_checkpoint_dir(spark)
-    data = spells.select((F.log(F.col("duration")) - F.lit(math.log(tmax))).alias("u"), F.col("event")).checkpoint(eager=True)
-    mean_event_u = float(data.agg(F.sum(F.when(F.col("event") == 1, F.col("u")))).collect()[0][0]) / d
+    spells = spells.groupBy("duration", "event").agg(F.count("*").alias("w"))
+    data = spells.select((F.log(F.col("duration")) - F.lit(math.log(tmax))).alias("u"), "event", "w").checkpoint(eager=True)
+    mean_event_u = float(data.agg(F.sum(F.when(F.col("event") == 1, F.col("u") * F.col("w")))).collect()[0][0]) / d
 
     def moments(rho: float) -> tuple[float, float, float]:
-        w = F.exp(F.lit(rho) * F.col("u"))
+        w = F.col("w") * F.exp(F.lit(rho) * F.col("u"))
         row = data.agg(F.sum(w), F.sum(w * F.col("u")), F.sum(w * F.col("u") * F.col("u"))).collect()[0]
         return float(row[0]), float(row[1]), float(row[2])
 

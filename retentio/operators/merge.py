@@ -97,6 +97,12 @@ def merge_by_key(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(new_path)
-    entry = spark.createDataFrame([(new_version, new_path, note)], _LOG_SCHEMA)
+    return commit(spark, table_path, new_path, note)
+
+
+def commit(spark: SparkSession, table_path: str, path: str, note: str | None = None) -> str:
+    """Make the rows under ``path`` the table's current version."""
+    version, _, _ = current_version(spark, table_path)
+    entry = spark.createDataFrame([(version + 1, path, note)], _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_log_path(table_path))
-    return new_path
+    return path

@@ -69,14 +69,19 @@ def _count_terms(xs: np.ndarray, ns: np.ndarray, theta: np.ndarray) -> tuple[flo
     return ll, np.array([d_r, 0.0, d_a, d_b])
 
 
+#: Distinct purchase counts that may come to the driver: ten times the days of a century.
+MAX_COUNTS = 365_000
+
+
 def frequency_histogram(data: DataFrame, column: str = "x") -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of an integral count column with their multiplicities.
+    """Distinct values of an integral count column with the customers they stand for (``w``).
 
     Repeat-purchase days are bounded by the days in the observed span, so this
-    table stays small however many customers there are.
+    table stays small however many customers there are; more than MAX_COUNTS are refused.
     """
-    hist = data.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    rows = hist.collect()
+    rows = data.groupBy(column).agg(F.sum("w").alias("n")).limit(MAX_COUNTS + 1).collect()
+    if len(rows) > MAX_COUNTS:
+        raise ValueError(f"more than {MAX_COUNTS} distinct purchase counts")
     return np.array([float(r[column]) for r in rows]), np.array([float(r["n"]) for r in rows])
 
 
@@ -86,7 +91,7 @@ def candidate_sums(data: DataFrame, thetas: list[np.ndarray], names, preludes, s
     Candidates are the rows of a small broadcast table (one per line-search
     step), so the plan has the same shape at every step and the per-customer
     expressions are written once; ``preludes`` are lists of (name, expression)
-    computed in order before the sums.
+    computed in order before the sums. A row of ``data`` stands for ``w`` customers.
     """
     spark = data.sparkSession
     schema = ", ".join(["_k int"] + [f"{n} double" for n in names])
@@ -94,7 +99,7 @@ def candidate_sums(data: DataFrame, thetas: list[np.ndarray], names, preludes, s
     joined = data.crossJoin(F.broadcast(params))
     for stage in preludes:
         joined = joined.selectExpr("*", *[f"{expr} AS {alias}" for alias, expr in stage])
-    rows = joined.groupBy("_k").agg(*[F.expr(f"sum({e})").alias(f"s{j}") for j, e in enumerate(sums)]).collect()
+    rows = joined.groupBy("_k").agg(*[F.expr(f"sum(w * ({e}))").alias(f"s{j}") for j, e in enumerate(sums)]).collect()
     by_k = {int(r["_k"]): np.array([float("nan") if r[f"s{j}"] is None else float(r[f"s{j}"]) for j in range(len(sums))]) for r in rows}
     return [by_k.get(k, np.full(len(sums), np.nan)) for k in range(len(thetas))]
 
@@ -102,7 +107,8 @@ def candidate_sums(data: DataFrame, thetas: list[np.ndarray], names, preludes, s
 def fit_bgnbd(customers: DataFrame, penalties=PENALTIES, scale_to: float = 10.0) -> DataFrame:
     """Fit BG/NBD by penalised maximum likelihood; one row per parameter.
 
-    Tries each penalty in turn until a finite minimum is found.
+    Tries each penalty in turn until a finite minimum is found. Customers with equal frequency,
+    recency and age count as one row with a weight, so a step reads far fewer rows than customers.
     """
     spark = customers.sparkSession
     ensure_checkpoint_dir(spark)
@@ -112,7 +118,8 @@ def fit_bgnbd(customers: DataFrame, penalties=PENALTIES, scale_to: float = 10.0)
     if n_customers == 0:
         raise ValueError("no customers to fit the purchase model on")
     s = scale_to / float(stats["max_t"])
-    data = raw.select(F.col("x"), (F.col("rec") * F.lit(s)).alias("rec"), (F.col("age") * F.lit(s)).alias("age")).checkpoint(eager=True)
+    counted = raw.groupBy("x", "rec", "age").agg(F.count("*").alias("w"))
+    data = counted.select("x", (F.col("rec") * F.lit(s)).alias("rec"), (F.col("age") * F.lit(s)).alias("age"), "w").checkpoint(eager=True)
     xs, ns = frequency_histogram(data)
     result = None
     used = None

@@ -61,11 +61,12 @@ def fit_gamma_gamma(customers: DataFrame, penalties=PENALTIES) -> DataFrame:
     ensure_checkpoint_dir(spark)
     data = (
         repeaters(customers)
-        .select(F.col("frequency").cast("double").alias("x"), F.col("monetary_value").cast("double").alias("m"))
+        .groupBy(F.col("frequency").cast("double").alias("x"), F.col("monetary_value").cast("double").alias("m"))
+        .agg(F.count("*").alias("w"))  # customers with equal values
         .checkpoint(eager=True)
     )
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.avg("m").alias("mean_m")).collect()[0]
-    n = int(stats["n"])
+    stats = data.agg(F.sum("w").alias("n"), (F.sum(F.col("m") * F.col("w")) / F.sum("w")).alias("mean_m")).collect()[0]
+    n = int(stats["n"] or 0)
     if n == 0:
         raise ValueError("no repeat customers to fit the spend model on")
     xs, ns = frequency_histogram(data)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -9,10 +11,22 @@ from pyspark.sql.utils import AnalysisException
 from retentio.operators import cleaning as ops
 from retentio.operators.cleaning import DEFAULT_RULES, DUPLICATE_KEYS, CleaningRules
 from retentio.operators.features import DEFAULT_CUTOFF, split_audit as split_audit_op
-from retentio.operators.merge import current_version, merge_by_key, read_current
+from retentio.operators.partitions import merge_partitions, names, read_partitions
 from retentio.plans.reference_sql import PSEUDONYMIZE_CUSTOMERS_SQL, VALIDATE_EXTRACTS_SQL
-from retentio.sources.extracts import DEFAULT_EXTRACTS, SOURCE_INDEX, TYPED_COLUMNS, union_sources
-from retentio.sources.tables import write_report, write_table
+from retentio.sources.csv_records import parse_records
+from retentio.sources.extracts import (
+    CSV_LABEL,
+    DEFAULT_EXTRACTS,
+    SOURCE_INDEX,
+    SOURCE_ORDER,
+    TYPED_COLUMNS,
+    Extract,
+    read_extract,
+    table_path,
+    typed_extract,
+    union_sources,
+)
+from retentio.sources.tables import latest_per_key, read_table, write_report, write_table
 from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
 
 ANNOTATED_COLUMNS = TYPED_COLUMNS + ops.FLAG_COLUMNS
@@ -35,14 +49,17 @@ def annotated_lines(spark: SparkSession, data_dir: str, rules: CleaningRules = D
 
 
 def saved_clean_lines(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The clean table that ``validate_extracts`` has written under ``folder``, or None."""
-    try:
-        saved = spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder.rstrip('/')}/clean_transactions")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    positions = F.create_map(*[F.lit(x) for i, extract in enumerate(DEFAULT_EXTRACTS) for x in (extract.label, i)])
+    """The clean table that ``validate_extracts`` or ``load_lines`` has written under ``folder``, or None."""
+    path = f"{folder.rstrip('/')}/clean_transactions"
+    saved = read_partitions(spark, path, CLEAN_SCHEMA)
+    if saved is None:
+        try:
+            saved = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+    positions = F.create_map(*[F.lit(x) for i, label in enumerate(SOURCE_ORDER) for x in (label, i)])
     return saved.withColumn(SOURCE_INDEX, positions[F.col("sheet_source")])
 
 
@@ -154,33 +171,79 @@ def load_lines(spark: SparkSession, table_dir: str, delivered: DataFrame, withdr
     longer count. Of the other lines only those with the same content as a changed one are judged
     again, as one of them may have become the first of its kind, or stopped being it.
 
+    Lines are stored by month. Equal contents have equal times, so only the months of changed
+    lines are read in full and written again. Jobs that take ``table_dir`` as their data folder
+    read the clean table from there.
+
     The clean table is committed last, and the contents to look at again are read from it. So a
     load that broke off can be repeated, and a repeated load changes nothing.
     """
-    lines_path, clean_path = f"{table_dir}/lines", f"{table_dir}/clean_lines"
+    lines_path, clean_path = f"{table_dir}/lines", f"{table_dir}/clean_transactions"
+    month = F.date_format("transaction_date", "yyyy-MM")
+    delivered = delivered.withColumn("month", month)
     touched = delivered.select(*LINE_KEY)
     if withdrawn is not None:
         touched = touched.unionByName(withdrawn.select(*LINE_KEY))
     touched = touched.distinct()
     contents = delivered.select(*DUPLICATE_KEYS)
-    if current_version(spark, clean_path)[1] is not None:
-        before = read_current(spark, clean_path).join(touched, LINE_KEY, "left_semi")
-        contents = contents.unionByName(before.select(*DUPLICATE_KEYS))
-    merge_by_key(spark, delivered, lines_path, LINE_KEY, removed=withdrawn)
-    lines = read_current(spark, lines_path)
-    contents = contents.distinct().withColumnsRenamed({k: f"_{k}" for k in DUPLICATE_KEYS})
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DUPLICATE_KEYS]
-    judged = ops.annotate_lines(lines.join(contents, same, "left_semi"))
+    before = read_partitions(spark, clean_path, CLEAN_SCHEMA)
+    if before is None:
+        merge_partitions(spark, delivered, lines_path, LINE_KEY, "month", removed=withdrawn)
+        lines = read_partitions(spark, lines_path, delivered.schema)
+        judged = ops.annotate_lines(lines.drop("month"))
+        merge_partitions(spark, ops.clean_transactions(judged).select(*CLEAN_COLUMNS), clean_path, LINE_KEY, "invoice_month")
+        return read_partitions(spark, clean_path, CLEAN_SCHEMA)
     ensure_checkpoint_dir(spark)
-    judged = judged.checkpoint(eager=True)
-    merge_by_key(
+    contents = contents.unionByName(before.join(touched, LINE_KEY, "left_semi").select(*DUPLICATE_KEYS)).distinct().checkpoint(eager=True)
+    merge_partitions(spark, delivered, lines_path, LINE_KEY, "month", removed=withdrawn)
+    lines = read_partitions(spark, lines_path, delivered.schema, only=names(contents.select(month.alias("month")), "month")).drop("month")
+    contents = contents.withColumnsRenamed({k: f"_{k}" for k in DUPLICATE_KEYS})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DUPLICATE_KEYS]
+    judged = ops.annotate_lines(lines.join(contents, same, "left_semi")).checkpoint(eager=True)
+    merge_partitions(
         spark,
         ops.clean_transactions(judged).select(*CLEAN_COLUMNS),
         clean_path,
         LINE_KEY,
+        "invoice_month",
         removed=judged.select(*LINE_KEY).unionByName(touched),
     )
-    return read_current(spark, clean_path).select(*CLEAN_COLUMNS)
+    return read_partitions(spark, clean_path, CLEAN_SCHEMA)
+
+
+def load_csv_extract(spark: SparkSession, data_dir: str, table: str = "sheet_2011_12_csv", store_dir: str | None = None) -> DataFrame:
+    """Take in an extract delivered as CSV text, one record to a row, and say what became of each record.
+
+    Its lines are typed and judged like those of the other extracts, after which they come in
+    order, and the clean ones join the clean table under ``store_dir``; loading them again adds
+    nothing. Records that can't be read are written with their text and the reason.
+    """
+    base = output_dir(spark, "load_csv_extract", store_dir)
+    if saved_clean_lines(spark, base) is None:
+        load_lines(spark, base, typed_lines(spark, data_dir))
+    parsed = parse_records(read_table(spark, data_dir, table))
+    unread = parsed.where("reason is not null").select("record_no", "record", "reason")
+    write_table(unread, f"{base}/rejected_records/{table}-{uuid.uuid4().hex[:8]}")
+    readable = parsed.where("reason is null").drop("record", "reason").withColumnRenamed("record_no", "line_no")
+    typed = typed_extract(readable, CSV_LABEL, SOURCE_ORDER.index(CSV_LABEL))
+    load_lines(spark, base, typed)
+    clean = saved_clean_lines(spark, base).where(F.col("sheet_source") == CSV_LABEL).select("line_no", "revenue")
+    lines = typed.join(clean.withColumn("status", F.lit("clean")), "line_no", "left").withColumn("status", F.coalesce("status", F.lit("dropped")))
+    columns = [c for c in TYPED_COLUMNS if c not in LINE_KEY]
+    lines = lines.select(F.col("line_no").alias("record_no"), "status", "invoice_id", "stock_code", *columns[2:], "revenue")
+    return lines.unionByName(unread.select("record_no", F.lit("rejected").alias("status")), allowMissingColumns=True)
+
+
+def redelivered_lines(
+    spark: SparkSession, data_dir: str, table: str = "redelivery_2010_2011", extract: Extract = DEFAULT_EXTRACTS[1]
+) -> tuple[DataFrame, DataFrame]:
+    """Lines of an extract that were delivered again: corrected ones, typed, and the keys of withdrawn ones.
+
+    Of several deliveries of a line the latest counts.
+    """
+    latest = latest_per_key(read_extract(spark, table_path(data_dir, table), extract.schema), "line_no", "delivery_no")
+    corrected = typed_extract(latest.where("not withdrawn"), extract.label, DEFAULT_EXTRACTS.index(extract))
+    return corrected, latest.where("withdrawn").select(F.lit(extract.label).alias("sheet_source"), "line_no")
 
 
 def merge_clean_lines(

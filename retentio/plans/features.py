@@ -11,7 +11,8 @@ from pyspark.sql.utils import AnalysisException
 
 from retentio.operators import features as ops
 from retentio.operators.features import DEFAULT_CUTOFF, FEATURE_COLUMNS, cutoff_ts
-from retentio.plans.cleaning import clean_lines, validated_clean_lines
+from retentio.operators.merge import commit, current_version, read_current
+from retentio.plans.cleaning import LINE_KEY, clean_lines, load_lines, redelivered_lines, saved_clean_lines, typed_lines, validated_clean_lines
 from retentio.sources.tables import write_table
 from retentio.sources.workspace import output_dir
 
@@ -70,7 +71,7 @@ def feature_table(spark: SparkSession, store: str, cutoff: str, clean: DataFrame
     table; after corrections of old lines, start a new one.
     """
     day = dt.date.fromisoformat(cutoff)
-    path = f"{store}/customer_features"
+    path = f"{store}/feature_history"
     found = None
     try:
         known = spark.read.parquet(path).where(F.col("feature_cutoff") <= F.lit(day))
@@ -98,12 +99,26 @@ def feature_table(spark: SparkSession, store: str, cutoff: str, clean: DataFrame
     return spark.read.parquet(path).where(F.col("feature_cutoff") == F.lit(day)).select(*FEATURE_COLUMNS)
 
 
+def current_features(spark: SparkSession, store: str) -> DataFrame:
+    """The feature table of a store as last brought up to date: one row per customer."""
+    return read_current(spark, f"{store}/customer_features").select(*FEATURE_COLUMNS)
+
+
+def _publish(spark: SparkSession, store: str, cutoff: str, path: str | None = None) -> None:
+    """Make the features for ``cutoff`` the store's current table. Every customer's row changes with the cutoff, so none is merged."""
+    path = path or f"{store}/feature_history/feature_cutoff={cutoff}"
+    if current_version(spark, f"{store}/customer_features")[1] != path:
+        commit(spark, f"{store}/customer_features", path, note=cutoff)
+
+
 def build_customer_features(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
     """Validate the extracts, build the feature table at ``cutoff`` and store it, to be used by fitting and scoring."""
     base = output_dir(spark, "build_customer_features", out_dir)
-    return feature_table(spark, base, cutoff, validated_clean_lines(spark, data_dir))
+    built = feature_table(spark, base, cutoff, validated_clean_lines(spark, data_dir))
+    _publish(spark, base, cutoff)
+    return built
 
 
 def upsert_customer_features(
@@ -115,10 +130,51 @@ def upsert_customer_features(
 ) -> DataFrame:
     """Roll the feature table stored under ``table_dir`` forward to ``new_cutoff``.
 
-    Every customer's tenure moves with the cutoff, so all rows are new; they are stored beside
-    those of the old cutoff. Without a stored table, the one at ``old_cutoff`` is built first.
+    Every customer's tenure moves with the cutoff, so all rows are new and take the place of the
+    old ones in the current table (:func:`current_features`); the history keeps those of the old
+    cutoff. Without a stored table, the one at ``old_cutoff`` is built first.
     """
     base = output_dir(spark, "customer_features_table", table_dir)
     clean = validated_clean_lines(spark, data_dir)
     feature_table(spark, base, old_cutoff, clean)
-    return feature_table(spark, base, new_cutoff, clean)
+    rolled = feature_table(spark, base, new_cutoff, clean)
+    _publish(spark, base, new_cutoff)
+    return rolled
+
+
+def restate_customer_features(spark: SparkSession, data_dir: str, cutoff: str = LATER_CUTOFF, store_dir: str | None = None) -> DataFrame:
+    """Carry corrected and withdrawn lines through to the customer features and show whose features change.
+
+    The clean table under ``store_dir`` takes up the delivery. Only customers with a changed line
+    are computed anew; the RFM scores are, as everywhere, relative to all customers. Each customer
+    with features before or after comes with those after and a ``change``: new, gone, changed or same.
+    """
+    base = output_dir(spark, "restate_customer_features", store_dir)
+    if saved_clean_lines(spark, base) is None:
+        load_lines(spark, base, typed_lines(spark, data_dir))
+    clean = saved_clean_lines(spark, base)
+    corrected, withdrawn = redelivered_lines(spark, data_dir)
+    keys = corrected.select(*LINE_KEY).unionByName(withdrawn)
+    # lines with equal contents are one customer's, so a repeat that now counts is found here too
+    touched = corrected.select("customer_id").unionByName(clean.join(keys, LINE_KEY, "left_semi").select("customer_id")).distinct().checkpoint(eager=True)
+    customers = ops.customer_base(clean, cutoff).checkpoint(eager=True)
+    before = _scored(customers)
+
+    load_lines(spark, base, corrected, withdrawn)
+    again = ops.customer_base(saved_clean_lines(spark, base).join(touched, "customer_id", "left_semi"), cutoff)
+    restated = customers.join(touched, "customer_id", "left_anti").unionByName(again).checkpoint(eager=True)
+    path = write_table(_scored(restated), f"{base}/restated_features/{cutoff}-{uuid.uuid4().hex[:8]}")
+    _publish(spark, base, cutoff, path)
+
+    after = current_features(spark, base)
+    row = F.struct(*FEATURE_COLUMNS)
+    both = after.select("customer_id", row.alias("after")).join(before.select("customer_id", row.alias("before")), "customer_id", "full")
+    change = (
+        F.when(F.col("before").isNull(), "new").when(F.col("after").isNull(), "gone")
+        .when(F.col("before").eqNullSafe(F.col("after")), "same").otherwise("changed")
+    )
+    return both.select("customer_id", *[F.col(f"after.{c}").alias(c) for c in FEATURE_COLUMNS if c != "customer_id"], change.alias("change"))
+
+
+def _scored(customers: DataFrame) -> DataFrame:
+    return ops.rfm_segments(ops.rfm_scores(customers)).select(*FEATURE_COLUMNS)

@@ -11,7 +11,8 @@ from retentio.operators.evaluation import inactivity_labels
 from retentio.operators.features import DEFAULT_CUTOFF, temporal_split
 from retentio.plans.cleaning import validated_clean_lines
 from retentio.plans.features import features_at
-from retentio.sources.tables import score_snapshot, write_report, write_table
+from retentio.sources.store import save_params
+from retentio.sources.tables import score_snapshot, write_report
 from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
 
 PARAM_COLUMNS = ["model", "param", "value", "penalizer", "n_customers"]
@@ -131,9 +132,12 @@ def compare_inactivity_definitions(spark: SparkSession, data_dir: str, cutoff: s
 
 
 def fit_models(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None) -> DataFrame:
-    """Validate, build training features once, fit all models and write the parameter table and the independence report."""
+    """Validate, build training features once, fit all models and write the parameter table and the independence report.
+
+    Jobs that score with stored parameters read them from ``out_dir``.
+    """
     base = output_dir(spark, "fit_models", out_dir)
     params, _, report = fit_all(spark, data_dir, cutoff)
-    write_table(params, f"{base}/model_params")
+    save_params(params, base)
     write_report(report, f"{base}/spend_independence")
     return params.select("cutoff_date", *PARAM_COLUMNS)

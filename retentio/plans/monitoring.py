@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import drift as ops
 from retentio.operators import evaluation
 from retentio.operators.decisions import action_segments, next_best_action, segment_thresholds
-from retentio.operators.features import DEFAULT_CUTOFF
+from retentio.operators.features import DEFAULT_CUTOFF, cutoff_ts
 from retentio.operators.scoring import params_dict, risk_scores, value_scores
+from retentio.plans import reports
 from retentio.plans.cleaning import validated_clean_lines
 from retentio.plans.decisions import segmented_snapshot
 from retentio.plans.evaluation import model_comparison, with_baselines, write_holdout_reports
 from retentio.plans.features import LATER_CUTOFF, feature_table
 from retentio.plans.models import PARAM_COLUMNS, fit_features
 from retentio.plans.scoring import frozen_scores
+from retentio.sources.store import save_channels, save_params, save_scores
 from retentio.sources.tables import model_params, read_table, score_snapshot, write_report, write_table
 from retentio.sources.workspace import output_dir
 
@@ -135,6 +139,47 @@ def rolling_backtest(spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...
     return spark.read.parquet(f"{base}/model_comparison").select("cutoff_date", *[c for c in table.columns if c != "cutoff_date"])
 
 
+REPORT_CUTOFFS = (*QUARTERLY_CUTOFFS, LATER_CUTOFF)
+HIGH_RISK = 0.60
+STABLE_FEATURES = ["frequency", "customer_tenure_days", "total_revenue", "average_order_value"]
+
+
+def quarterly_portfolio_report(spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...] = REPORT_CUTOFFS, out_dir: str | None = None) -> DataFrame:
+    """How the customer portfolio develops from quarter to quarter under models fitted once, at the first cutoff.
+
+    ``out_dir`` becomes a store: clean lines, features rolled forward from cutoff to cutoff, the
+    fitted parameters, and a scored snapshot per cutoff, each with its segment profile and action
+    summary. Scoring reads the parameters back from there.
+    """
+    base = output_dir(spark, "quarterly_portfolio_report", out_dir)
+    first, *_ = cutoffs = sorted(cutoffs)
+    clean = validated_clean_lines(spark, data_dir, base)
+    save_channels(read_table(spark, data_dir, "contact_channels"), base)
+    save_params(fit_features(feature_table(spark, base, first, clean), clean, first, need_inactivity=False), base)
+    params = model_params(spark, base, first)
+    known = params.where("model = 'weibull'").count() > 0
+    upto = [F.col("transaction_date") <= cutoff_ts(c) for c in cutoffs]
+    totals = clean.agg(*[F.count_if(u) for u in upto], *[F.sum(F.when(u, F.col("revenue"))) for u in upto]).first()
+    rows, previous = [], None
+    for i, cutoff in enumerate(cutoffs):
+        feats = feature_table(spark, base, cutoff, clean)
+        scored = frozen_scores(feats, params)
+        save_scores(scored, base, cutoff)
+        write_report(reports.segment_profile(spark, base, cutoff), f"{base}/segment_profile/{cutoff}")
+        write_report(reports.action_summary(spark, base, cutoff), f"{base}/action_summary/{cutoff}")
+        n, value, alive, risky = scored.agg(F.count("*"), F.avg("clv_expected_90d"), F.avg("p_alive"), F.count_if(F.col("inactivity_prob_90d") >= HIGH_RISK)).first()
+        drift = max(v for v, _ in ops.psi_values(previous, feats, STABLE_FEATURES).values()) if previous is not None else None
+        rows.append((dt.date.fromisoformat(cutoff), n, totals[i], totals[len(cutoffs) + i], value, alive, risky if known else None, drift))
+        previous = feats
+    report = spark.createDataFrame(
+        rows,
+        "cutoff_date date, customers long, clean_transactions long, total_revenue decimal(28,4), mean_clv_90d double, mean_p_alive double, "
+        "high_risk_customers long, max_feature_psi double",
+    )
+    write_report(report, f"{base}/portfolio_report")
+    return report
+
+
 REFIT_PSI = 0.25
 
 

@@ -14,6 +14,8 @@ from retentio.operators.scoring import full_scores, params_dict, risk_scores
 from retentio.plans.cleaning import saved_clean_lines, validated_clean_lines
 from retentio.plans.features import LATER_CUTOFF, feature_table, features_at
 from retentio.plans.models import fit_all, fit_features, kaplan_meier as km_job
+from retentio.sources.extracts import delivered_rows
+from retentio.sources.store import save_channels, save_params, save_scores
 from retentio.sources.tables import latest_per_key, model_params, read_table, score_snapshot, write_table
 from retentio.sources.workspace import ensure_checkpoint_dir, output_dir
 
@@ -60,9 +62,9 @@ def _bg(spark, data_dir, snapshot):
     return params_dict(model_params(spark, data_dir, snapshot), "bgnbd")
 
 
-def p_alive(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Probability alive per saved customer from the stored purchase model."""
-    return purchase.p_alive(_snapshot(spark, data_dir, snapshot).drop("p_alive"), _bg(spark, data_dir, snapshot)).select("customer_id", "p_alive")
+def p_alive(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_CUTOFF, params_dir: str | None = None) -> DataFrame:
+    """Probability alive per saved customer from the purchase model stored in ``params_dir``, by default the data folder."""
+    return purchase.p_alive(_snapshot(spark, data_dir, snapshot).drop("p_alive"), _bg(spark, params_dir or data_dir, snapshot)).select("customer_id", "p_alive")
 
 
 def expected_purchases(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -138,21 +140,28 @@ def score_customers(
     Features are built and checkpointed once; the three models are fitted on
     them; scoring, segmentation and actions follow. With ``write`` the
     parameters, the scored table (with its cutoff), the cohort tables and the
-    campaign comparison are written under ``out_dir``.
+    campaign comparison are written under ``out_dir``. Reports and monitoring jobs
+    can take ``out_dir`` as their data folder: it holds clean lines, parameters,
+    channels and all scorings made there.
     """
     base = output_dir(spark, "score_customers", out_dir)
-    clean = validated_clean_lines(spark, data_dir, f"{base}/validation")
+    clean = saved_clean_lines(spark, base)
+    if clean is None:
+        clean = validated_clean_lines(spark, data_dir, base)
     params, feats, _ = fit_all(spark, data_dir, cutoff, clean=clean)
     gg_mean = params_dict(params, "gamma_gamma").get("population_avg_monetary")
     channels = read_table(spark, data_dir, "contact_channels")
-    scored = full_scores(feats, params, channels, gg_mean).select(*SCORE_COLUMNS)
+    scored = full_scores(feats, params, channels, gg_mean)
     if not write:
-        return scored
+        return scored.select(*SCORE_COLUMNS)
     from retentio.plans.cohorts import write_cohort_tables
 
-    write_table(params, f"{base}/model_params")
-    path = write_table(scored.withColumn("score_cutoff", F.lit(cutoff).cast("date")), f"{base}/scored_customers")
-    stored = spark.read.parquet(path)
+    save_params(params, base)
+    save_channels(channels, base)
+    run = f"{cutoff}-{uuid.uuid4().hex[:8]}"
+    scored = scored.select(*SCORE_COLUMNS, "country", "total_orders", F.lit(cutoff).cast("date").alias("score_cutoff"))
+    stored = spark.read.parquet(write_table(scored, f"{base}/scored_customers/{run}"))
+    save_scores(stored, base, cutoff)
     write_cohort_tables(clean, f"{base}/cohorts")
     scenarios = read_table(spark, data_dir, "campaign_scenarios")
     write_table(decisions.campaign_roi(stored, scenarios, channels), f"{base}/campaign_scenarios", csv=True)
@@ -164,24 +173,36 @@ def score_customers_at(spark: SparkSession, data_dir: str, cutoff: str = LATER_C
 
     ``store_dir`` keeps clean lines, features, parameters and scores of all cutoffs. What it lacks
     is made: extracts are validated only where no clean lines are saved, and features roll forward
-    from the latest earlier cutoff. Each run adds its parameters and scores in a folder of its own.
+    from the latest earlier cutoff. Each run adds its parameters and scores.
+
+    A clean table that the caller keeps in ``store_dir`` (``load_lines``) counts as it is. Otherwise
+    lines and features are kept by the number of lines delivered, so new lines are never missed.
     """
-    base = output_dir(spark, "score_customers_at", store_dir)
+    base = lines = output_dir(spark, "score_customers_at", store_dir)
     clean = saved_clean_lines(spark, base)
     if clean is None:
-        clean = validated_clean_lines(spark, data_dir, base)
-    feats = feature_table(spark, base, cutoff, clean)
+        lines = f"{base}/delivered-{'-'.join(map(str, delivered_rows(spark, data_dir)))}"
+        clean = saved_clean_lines(spark, lines)
+    if clean is None:
+        clean = validated_clean_lines(spark, data_dir, lines)
+    feats = feature_table(spark, lines, cutoff, clean)
     params = fit_features(feats, clean, cutoff)
     run = f"{cutoff}-{uuid.uuid4().hex[:8]}"
-    write_table(params, f"{base}/model_params/{run}")
+    save_params(params, base)
     mean = params_dict(params, "gamma_gamma").get("population_avg_monetary")
-    scored = full_scores(feats, params, read_table(spark, data_dir, "contact_channels"), mean).select(*SCORE_COLUMNS)
-    path = write_table(scored.withColumn("score_cutoff", F.lit(cutoff).cast("date")), f"{base}/scored_customers/{run}")
-    return spark.read.parquet(path).select(*SCORE_COLUMNS)
+    channels = read_table(spark, data_dir, "contact_channels")
+    save_channels(channels, base)
+    scored = full_scores(feats, params, channels, mean).select(*SCORE_COLUMNS, "country", "total_orders", F.lit(cutoff).cast("date").alias("score_cutoff"))
+    stored = spark.read.parquet(write_table(scored, f"{base}/scored_customers/{run}"))
+    save_scores(stored, base, cutoff)
+    return stored.select(*SCORE_COLUMNS)
 
 
 def frozen_scores(feats: DataFrame, params: DataFrame) -> DataFrame:
-    """Value and inactivity risk over 90 days with parameters fitted earlier; checkpointed."""
+    """Value and inactivity risk over 90 days with parameters fitted earlier; checkpointed.
+
+    The risk is null where no inactivity model could be fitted.
+    """
     bg = params_dict(params, "bgnbd")
     gg = params_dict(params, "gamma_gamma")
     scored = purchase.p_alive(feats, bg)
@@ -189,7 +210,11 @@ def frozen_scores(feats: DataFrame, params: DataFrame) -> DataFrame:
     scored = spend.expected_spend(scored, gg, spend.population_mean_monetary(feats))
     scored = value.clv_expected(scored, horizons=(90,))
     ensure_checkpoint_dir(feats.sparkSession)
-    return risk_scores(scored, params).checkpoint(eager=True)
+    if params.where("model = 'weibull'").count():
+        scored = risk_scores(scored, params)
+    else:
+        scored = scored.withColumns({"inactivity_prob_90d": F.lit(None).cast("double"), "inactivity_risk_tier": F.lit(None).cast("string")})
+    return scored.checkpoint(eager=True)
 
 
 def score_with_frozen_models(
@@ -198,15 +223,18 @@ def score_with_frozen_models(
     cutoff: str = LATER_CUTOFF,
     params_cutoff: str = DEFAULT_CUTOFF,
     out_dir: str | None = None,
+    params_dir: str | None = None,
 ) -> DataFrame:
     """Rescore every customer at a later cutoff with the parameters stored at an earlier one (no refit).
 
+    They come from ``params_dir``, the folder that ``fit_models`` wrote to, or else from the data folder.
+
     The spend population mean, segment thresholds and median are taken over
     the rescored population; inactivity risk is always computed.
     """
     ensure_checkpoint_dir(spark)
     feats = features_at(spark, data_dir, cutoff).checkpoint(eager=True)
-    scored = frozen_scores(feats, model_params(spark, data_dir, params_cutoff))
+    scored = frozen_scores(feats, model_params(spark, params_dir or data_dir, params_cutoff))
     segmented = decisions.action_segments(scored, decisions.segment_thresholds(scored))
     cols = ["customer_id", "p_alive", "exp_purchases_90d", "exp_avg_monetary", "clv_expected_90d", "inactivity_prob_90d", "inactivity_risk_tier", "action_segment"]
     base = output_dir(spark, "score_with_frozen_models", out_dir)

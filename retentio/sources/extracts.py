@@ -104,6 +104,11 @@ DEFAULT_EXTRACTS = (
     Extract("Year 2010-2011", "sheet_2010_2011", SHEET_2010_2011_SCHEMA),
 )
 
+# Label of the extract that follows them, delivered as CSV text.
+CSV_LABEL = "December 2011"
+# Input order of the lines: the extracts one after the other.
+SOURCE_ORDER = [*(extract.label for extract in DEFAULT_EXTRACTS), CSV_LABEL]
+
 # Date window of valid invoice times (inclusive, midnight at both ends).
 VALID_FROM = "2009-12-01 00:00:00"
 VALID_TO = "2011-12-31 00:00:00"
@@ -215,11 +220,19 @@ def typed_extract(df: DataFrame, label: str, index: int) -> DataFrame:
     )
 
 
-def union_sources(spark: SparkSession, data_dir: str, extracts: Sequence[Extract] = DEFAULT_EXTRACTS, skip_missing: bool = False) -> DataFrame:
+def delivered_rows(spark: SparkSession, data_dir: str, extracts: Sequence[Extract] = DEFAULT_EXTRACTS) -> list[int]:
+    """How many raw lines each extract holds; only the files' footers are read."""
+    return [spark.read.parquet(table_path(data_dir, ex.table)).count() for ex in extracts]
+
+
+def union_sources(
+    spark: SparkSession, data_dir: str, extracts: Sequence[Extract] = DEFAULT_EXTRACTS, skip_missing: bool = False, max_rows: int | None = None
+) -> DataFrame:
     """Stack the typed extracts of a data folder in order, tagging ``sheet_source``.
 
     An extract that can't be read fails the job. With ``skip_missing`` absent ones are left
-    out, and the job fails only when none is there.
+    out, and the job fails only when none is there. ``max_rows`` takes only the first lines of
+    each extract, for a trial run.
     """
     parts = []
     for index, ex in enumerate(extracts):
@@ -229,7 +242,8 @@ def union_sources(spark: SparkSession, data_dir: str, extracts: Sequence[Extract
             if skip_missing and error.getCondition() == "PATH_NOT_FOUND":
                 continue
             raise
-        parts.append(typed_extract(raw, ex.label, index))
+        typed = typed_extract(raw, ex.label, index)
+        parts.append(typed if max_rows is None else typed.orderBy("line_no").limit(max_rows))
     if not parts:
         raise FileNotFoundError(f"no extract could be read from {data_dir}")
     out = parts[0]

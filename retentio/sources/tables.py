@@ -13,7 +13,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named table of a data folder: Parquet if present, else CSV with a header."""
     try:
         return spark.read.parquet(table_path(data_dir, name))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.read.option("header", True).option("inferSchema", True).csv(f"{data_dir.rstrip('/')}/{name}.csv")
 
 
@@ -45,12 +47,11 @@ def score_snapshot(spark: SparkSession, data_dir: str, snapshot: str = "2010-12-
 
 
 def model_params(spark: SparkSession, data_dir: str, cutoff: str = "2010-12-09") -> DataFrame:
-    """Stored model parameters fitted at ``cutoff``: columns model, param, value, penalizer, n_customers."""
-    return (
-        read_table(spark, data_dir, "model_params")
-        .where(F.col("cutoff_date") == F.lit(cutoff).cast("date"))
-        .select("model", "param", "value", "penalizer", "n_customers")
-    )
+    """Model parameters of the latest fit at ``cutoff``: columns model, param, value, penalizer, n_customers."""
+    columns = ["model", "param", "value", "penalizer", "n_customers"]
+    fits = read_table(spark, data_dir, "model_params").where(F.col("cutoff_date") == F.lit(cutoff).cast("date"))
+    latest = fits.groupBy("model", "param").agg(F.max_by(F.struct(*columns), F.struct("fitted_at", "param_id")).alias("_row"))
+    return latest.select("_row.*")
 
 
 def params_row(params: DataFrame, model: str, names: list[str]) -> DataFrame:
@@ -61,10 +62,10 @@ def params_row(params: DataFrame, model: str, names: list[str]) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, csv: bool = False, mode: str = "overwrite") -> str:
     """Write a result table as Parquet (optionally partitioned) and optionally also as CSV with a header."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if partition_by:  # few large files in each folder, and no task with all of a large one
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
     if csv:
         df.write.mode(mode).option("header", True).csv(path + "_csv")
     return path

@@ -204,7 +204,7 @@ def test_edited_customers_are_scored_as_if_saved_so(spark, data_root, out_dir):
 
 def test_scores_from_raw_extracts_follow_the_fitted_parameters(spark, data_root, out_dir):
     got = scoring.score_customers(spark, f"{data_root}/sf0.001", out_dir=out_dir).toPandas()
-    params = spark.read.parquet(f"{out_dir}/model_params").toPandas()
+    params = spark.read.parquet(f"{out_dir}/model_params.parquet").toPandas()
     scorer = Scorer(params, mean_basket(got))
     for row in got.itertuples():
         scorer.check(row, row)

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from retentio.operators.merge import merge_by_key, read_current
+from retentio.operators.partitions import partition_folders
 from retentio.plans import cleaning, features, scoring
 
 
@@ -84,3 +85,16 @@ def test_saved_clean_table_is_not_validated_again(spark, data_root, out_dir):
     saved = cleaning.clean_lines(spark, out_dir).select(*cleaning.CLEAN_COLUMNS)
     assert saved.exceptAll(validated).count() == 0 and validated.exceptAll(saved).count() == 0
     assert features.customer_spend(spark, out_dir).count() == 24
+
+
+def test_a_delivery_leaves_the_files_of_other_months_alone(spark, data_root, out_dir):
+    lines = cleaning.typed_lines(spark, os.path.join(data_root, "sf0.001"))
+    cleaning.load_lines(spark, out_dir, lines)
+    _, before = partition_folders(spark, f"{out_dir}/clean_transactions")
+    one = cleaning.saved_clean_lines(spark, out_dir).where("invoice_month = '2011-03'").limit(1).select(*cleaning.LINE_KEY)
+    table = cleaning.load_lines(spark, out_dir, lines.join(one, cleaning.LINE_KEY, "left_semi").withColumn("unit_price", F.lit(7.25)))
+    _, after = partition_folders(spark, f"{out_dir}/clean_transactions")
+    assert before.keys() == after.keys() and {m for m in after if after[m] != before[m]} == {"2011-03"}
+    assert table.join(one, cleaning.LINE_KEY).first().unit_price == 7.25
+    # other jobs read the merged table
+    assert cleaning.clean_lines(spark, out_dir).count() == table.count()
