@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,5 +141,5 @@ def fit_models(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
     base = output_dir(spark, "fit_models", out_dir)
     params, _, report = fit_all(spark, data_dir, cutoff)
     save_params(params, base)
-    write_report(report, f"{base}/spend_independence")
+    write_report(report, f"{base}/spend_independence/{cutoff}-{uuid.uuid4().hex[:8]}")
     return params.select("cutoff_date", *PARAM_COLUMNS)

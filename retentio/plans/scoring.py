@@ -162,9 +162,9 @@ def score_customers(
     scored = scored.select(*SCORE_COLUMNS, "country", "total_orders", F.lit(cutoff).cast("date").alias("score_cutoff"))
     stored = spark.read.parquet(write_table(scored, f"{base}/scored_customers/{run}"))
     save_scores(stored, base, cutoff)
-    write_cohort_tables(clean, f"{base}/cohorts")
+    write_cohort_tables(clean, f"{base}/cohorts/{run}")
     scenarios = read_table(spark, data_dir, "campaign_scenarios")
-    write_table(decisions.campaign_roi(stored, scenarios, channels), f"{base}/campaign_scenarios", csv=True)
+    write_table(decisions.campaign_roi(stored, scenarios, channels), f"{base}/campaign_comparison/{run}", csv=True)
     return stored.select(*SCORE_COLUMNS)
 
 

@@ -60,8 +60,11 @@ def params_row(params: DataFrame, model: str, names: list[str]) -> DataFrame:
     return sub.agg(*[F.max(F.when(F.col("param") == n, F.col("value"))).alias(n) for n in names])
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, csv: bool = False, mode: str = "overwrite") -> str:
-    """Write a result table as Parquet (optionally partitioned) and optionally also as CSV with a header."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, csv: bool = False, mode: str = "error") -> str:
+    """Write a result table as Parquet (optionally partitioned) and optionally also as CSV with a header.
+
+    Fails if there is a table at ``path`` already, unless ``mode`` is append or ignore.
+    """
     if partition_by:  # few large files in each folder, and no task with all of a large one
         df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
     else:
@@ -71,13 +74,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> str:
     """Write a table as CSV with a header."""
     df.write.mode(mode).option("header", True).csv(path)
     return path
 
 
-def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_report(df: DataFrame, path: str, mode: str = "error") -> str:
     """Write a (small) metrics frame as JSON lines."""
     df.coalesce(1).write.mode(mode).json(path)
     return path

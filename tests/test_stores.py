@@ -58,11 +58,11 @@ def test_new_lines_reach_later_scorings(spark, data_dir, out_dir):
 
 def test_restated_features_equal_those_of_corrected_extracts(spark, data_dir, out_dir):
     got = features.restate_customer_features(spark, data_dir, store_dir=out_dir).toPandas().set_index("customer_id").sort_index()
-    delivery = spark.read.parquet(f"{data_dir}/redelivery_2010_2011.parquet").toPandas().sort_values("delivery_no").drop_duplicates("line_no", keep="last")
-    old = spark.read.parquet(f"{data_dir}/sheet_2010_2011.parquet").toPandas()
-    new = pd.concat([old[~old.line_no.isin(delivery.line_no)], delivery[~delivery.withdrawn][old.columns]])
-    schema = spark.read.parquet(f"{data_dir}/sheet_2010_2011.parquet").schema
-    spark.createDataFrame(new.astype(object).where(new.notna(), None).astype({"line_no": int}), schema).write.parquet(f"{out_dir}/in/sheet_2010_2011.parquet")
+    deliveries = spark.read.parquet(f"{data_dir}/redelivery_2010_2011.parquet")
+    latest = deliveries.toPandas().sort_values("delivery_no").drop_duplicates("line_no", keep="last")
+    old = spark.read.parquet(f"{data_dir}/sheet_2010_2011.parquet")
+    new = deliveries.where(F.col("delivery_no").isin(latest.delivery_no[~latest.withdrawn].tolist())).select(*old.columns)
+    old.where(~F.col("line_no").isin(latest.line_no.tolist())).unionByName(new).write.parquet(f"{out_dir}/in/sheet_2010_2011.parquet")
     spark.read.parquet(f"{data_dir}/sheet_2009_2010.parquet").write.parquet(f"{out_dir}/in/sheet_2009_2010.parquet")
     before, after = (features.features_at(spark, d, "2011-12-09").toPandas().set_index("customer_id").sort_index() for d in (data_dir, f"{out_dir}/in"))
     pd.testing.assert_frame_equal(got.loc[after.index, after.columns], after, check_dtype=False)
