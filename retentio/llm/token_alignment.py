@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -62,6 +63,18 @@ class Encoders:
         self.bytes = [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
         self.a_size = np.array([len(self.first.decode_single_token_bytes(i)) for i in range(self.first.n_vocab)])
         self.b_size = np.array([len(b) for b in self.bytes])
+        self.spelled = [f"{i}{mark}" for i in range(max(len(self.a_size), len(self.b_size))) for mark in ",|;"]
+
+    def first_ids(self, stretches: list[str]) -> list[int]:
+        """Ids of the first vocabulary for all stretches on end, each after a space."""
+        out, at = [], 0
+        # white space at an edge would be read together with the space between two stretches
+        for odd in [*(i for i, s in enumerate(stretches) if not s or s[0].isspace() or s[-1].isspace()), len(stretches)]:
+            for part in (stretches[at:odd], stretches[odd : odd + 1]):
+                if part:
+                    out += self.first.encode_ordinary(f" {' '.join(part)}")
+            at = odd + 1
+        return out
 
 
 @lru_cache(1)
@@ -99,18 +112,20 @@ def align(texts: list[str], folder: str, spell: bool = False) -> Alignment:
     stretch = np.array([c for own in codes for c in own], np.int64)
     doc = np.repeat(np.arange(len(texts)), [len(own) for own in codes])
     stretches = list(numbers)
-    encode = encoders.first.encode_ordinary
+    size = len(stretches)
     b_ids = encoders.second.encode(stretches, num_threads=1) if stretches else []
-    kept = [b"".join(map(encoders.bytes.__getitem__, own)) == f" {s}".encode() for s, own in zip(stretches, b_ids)]
-    b_ids = [own if k else [] for own, k in zip(b_ids, kept)]
-    a_ids = [encode(f" {s}") if k else [] for s, k in zip(stretches, kept)]
+    kept = np.ones(size, bool)
+    given_back = lambda ids: b"".join(map(encoders.bytes.__getitem__, ids))
+    if given_back(chain.from_iterable(b_ids)) != "".join([f" {s}" for s in stretches]).encode():
+        kept = np.array([given_back(own) == f" {s}".encode() for s, own in zip(stretches, b_ids)])
+        b_ids = [own if k else [] for own, k in zip(b_ids, kept)]
     sound = np.array([bool(own) for own in codes], bool)
-    sound[doc[~np.array(kept, bool)[stretch]]] = False
+    sound[doc[~kept[stretch]]] = False
 
-    size = len(stretches)
-    a_count, b_count = (np.array([len(own) for own in ids], np.int64) for ids in (a_ids, b_ids))
-    a, b = (np.array([i for own in ids for i in own], np.int64) for ids in (a_ids, b_ids))
+    b_count, b = np.array([*map(len, b_ids)], np.int64), np.array([*chain.from_iterable(b_ids)], np.int64)
+    a = np.array(encoders.first_ids([s for s, k in zip(stretches, kept.tolist()) if k]), np.int64)
     a_end, b_end = np.cumsum(encoders.a_size[a]), np.cumsum(encoders.b_size[b])  # both run over the same bytes
+    a_count = np.diff(np.searchsorted(a_end, np.r_[0, np.r_[0, b_end][np.cumsum(b_count)]], "right"))
     ends = np.intersect1d(a_end, b_end, assume_unique=True)
     a_group, b_group = np.searchsorted(ends, a_end), np.searchsorted(ends, b_end)
     owner = np.zeros(len(ends), np.int64)
@@ -127,11 +142,11 @@ def align(texts: list[str], folder: str, spell: bool = False) -> Alignment:
     first = np.searchsorted(owner[a_key >> 32], np.arange(size + 1))
     groups, per_stretch = np.bincount(owner, minlength=size), np.zeros(size, np.int64)
     np.add.at(per_stretch, owner, links)
-    spelled = _spelled(a, a_group, b, b_group, np.cumsum(a_count + b_count)) if spell else []
+    spelled = _spelled(encoders.spelled, a, a_group, b, b_group, np.cumsum(a_count + b_count)) if spell else []
     return Alignment(doc, stretch, sound, a_count, b_count, groups, per_stretch, pair, a_times * b_times[partner], first, spelled)
 
 
-def _spelled(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray, ends: np.ndarray) -> list[str]:
+def _spelled(names: list[str], a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray, ends: np.ndarray) -> list[str]:
     """The ids of each stretch as ``a1,a2|b1;a3|b2;``."""
     group, side = np.r_[a_group, b_group], np.r_[np.zeros(len(a), np.int64), np.ones(len(b), np.int64)]
     order = np.argsort(group << 1 | side, kind="stable")
@@ -140,7 +155,7 @@ def _spelled(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndar
     if len(ids):
         mark[:-1] = np.where(group[1:] != group[:-1], 2, side[1:] != side[:-1])
         mark[-1] = 2
-    text = [f"{i}{m}" for i, m in zip(ids.tolist(), np.array([",", "|", ";"])[mark].tolist())]
+    text = [*map(names.__getitem__, (3 * ids + mark).tolist())]
     return ["".join(text[s:e]) for s, e in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
