@@ -48,7 +48,8 @@ def train(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """Fit a model on about ``max_rows`` labelled rows; rows without text or language are left out.
 
     A fifth of them is kept apart to set the temperature of the softmax and the score
-    from which predictions are right in a share ``trusted`` of the cases.
+    from which predictions are right in a share ``trusted`` of the cases. Without any
+    labelled text the model knows no language and calls every text ``und``.
     """
     labelled = examples.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
@@ -58,7 +59,7 @@ def train(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     given = sample["lang"].to_pylist()
     languages = sorted(set(given))
     if not languages:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32), 1.0, 1.0)
     rows = [(languages.index(lang), np.asarray(bucket.values), np.asarray(times.values, dtype=np.float32)) for lang, bucket, times in zip(given, sample["bucket"], sample["times"]) if len(bucket)]
     apart, rows = rows[::5], [r for i, r in enumerate(rows) if i % 5]
     random = np.random.default_rng(0)
@@ -105,7 +106,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
         sure = _softmax((logits + model.bias) / model.temperature)
         return [pa.array(names[sure.argmax(1)], pa.string()), pa.array(sure.max(1).astype(float))]
 
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)) & F.lit(model.languages != [UNDETERMINED])
     return (
         add_columns(docs, text_col, "lang_pred string, score double", compute)
         .withColumn("score", F.when(lettered, F.col("score")).otherwise(0.0))

@@ -1,8 +1,8 @@
 """Find and cut word passages that occur more than once in a corpus.
 
-The method follows prefix-partitioned suffix trees. A suffix tree over a corpus does
-not fit anywhere, so the suffixes are split by prefix into small subtrees that are
-built apart:
+As in suffix trees that are partitioned by prefix, suffixes are split by longer and longer
+prefixes until those that stay together share a whole window. No tree is built: each level is
+a grouping by fingerprints of a prefix.
 
 1. Only suffixes at sampled words are kept (``repeats.window_runs``); every window of
    ``window`` words holds a sampled word, and equal windows hold the same one. They are
@@ -14,8 +14,7 @@ built apart:
 3. Where the longer prefixes branch, a repeat may end inside. Only there the single
    windows become the nodes, one each.
 
-Nodes are named by fingerprints of their path, so that Spark's own grouping builds the
-levels; no task holds a whole subtree and no pair of suffixes is ever listed.
+Spark's own grouping makes the levels; no task holds a whole subtree and no pair of suffixes is ever listed.
 """
 
 from __future__ import annotations

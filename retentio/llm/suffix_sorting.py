@@ -1,17 +1,17 @@
 """Find and cut byte strings that already occurred earlier in a corpus.
 
-The method follows external induced sorting of suffixes: sort a sample of the suffixes
-on disk, then induce the order of the others from it.
+As in induced sorting of suffixes, a sample of the suffixes is dealt with first and the rest
+follows from it. But suffixes are not put in order: equal ones meet by fingerprints of 64 bits.
 
 1. *Sample.* Each string of ``length`` bytes names one suffix inside it by its content
    alone (``repeats.window_runs``), so equal strings name equally starting suffixes.
    About one suffix in forty is kept.
-2. *Sort the sample.* Tuples of a suffix's first bytes, the text around it and its place
-   go through Spark's spilling sort, which plays the disk-backed queue. Tuples that share
-   a longer prefix stand together, the earliest place first; all later ones are repeats.
-3. *Induce the rest.* Where neighbours in that order agree only in part, the bytes around
-   the sampled suffix follow them into a second sort, and the strings that start between
-   two samples are looked up among those that started earlier.
+2. *Group the sample.* Fingerprints of a suffix's first bytes and of the text around it go
+   through Spark's spilling sort with the suffix's place. Equal ones stand together, the
+   earliest place first; all later ones are repeats.
+3. *The rest.* Where members of a group agree only in part, the bytes around the sampled
+   suffix go through a second sort, and the strings that start between two samples are
+   looked up among those that started earlier.
 
 Sorted tuples are read as a stream, so a task holds one batch and never a whole group.
 """

@@ -247,3 +247,11 @@ def test_empty_tables(spark):
         embedding_links.link(none, id_col="doc_id"), html_text.extract(none), packing.pack(none), url_rules.judge(none, []), toxicity.score(none, toxicity.train(none, label_col="label")),
     ):
         assert result.count() == 0
+
+
+def test_languages_without_labelled_text(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    for table in (docs, docs.limit(0)):
+        found = language_id.predict(docs, language_id.train(table)).collect()
+        assert [(r.lang_pred, r.score, r.trusted) for r in found] == [("und", 0.0, False)] * 2
+        assert language_id.predict(docs.limit(0), language_id.train(table)).count() == 0
