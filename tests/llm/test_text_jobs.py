@@ -134,6 +134,16 @@ def test_embedding_links_equal_all_cosines(spark, cell):
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903, 904, 906))
 
 
+def test_equal_vectors_are_links_and_repeated_rows_are_not(spark):
+    rng = np.random.default_rng(2)
+    one, other = rng.normal(size=(2, 64))
+    rows = [(i, one.tolist(), 1) for i in range(10, 40)] + [(5, (one + 0.01 * other).tolist(), 1)] + [(50, other.tolist(), 1), (60, other.tolist(), 2)]
+    got = embedding_links.link(spark.createDataFrame(rows + rows[-4:], "vec_id long, embedding array<float>, label int")).collect()
+    assert len(got) == len(rows) + 4
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got}
+    assert found == {5: (30, 5, True), 50: (0, 50, True), 60: (0, 60, True)} | {i: (30, 5, False) for i in range(10, 40)}
+
+
 def test_pieces_put_together_are_the_documents(spark, docs):
     import os
 
