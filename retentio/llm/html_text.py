@@ -7,7 +7,7 @@
 3. Every page is read again and gives the text under its host's path. Pages without that
    path, or without a host, use their own best one. As a path may lead to only a part of the
    article, the text is taken from the ``article`` or ``main`` around it, or from the highest
-   container that adds more text than links. What a host repeats on most pages adds nothing.
+   container that adds text of which less than a third is links.
 
 Navigation, notices, adverts, forms, comments and the like never count, wherever they are.
 A class or id that names one of these may also describe the layout around the article, as in
@@ -18,10 +18,9 @@ from __future__ import annotations
 
 import html
 import re
-import zlib
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from itertools import accumulate, takewhile
 from typing import NamedTuple
 
@@ -42,9 +41,13 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""", re.IGNORECASE)
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
-#: Their content is no text of the page.
-_RAW = frozenset("script style title textarea iframe noscript template svg math object audio video canvas select button".split())
-_INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+#: Their content is no markup, and no text of the page.
+_RAW = frozenset("script style title textarea iframe".split())
+#: Their content is markup, but no text of the page. Without an end tag before the next of their kind they hold nothing.
+_REPLACED = frozenset("noscript template object audio video canvas svg select button annotation annotation-xml".split())
+_INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()) | frozenset(
+    "math menclose merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 #: Blocks that hold text but say nothing about the page's layout.
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre tr td th tbody thead tfoot caption figcaption blockquote".split())
 _CONTENT = frozenset("html body article main".split())
@@ -62,15 +65,25 @@ _ASIDE_WORDS = _WORDY | frozenset("""
     banner popup modal overlay signup login menu nav navbar navigation breadcrumb breadcrumbs sidebar aside widget share sharing
     social footer contentinfo complementary search toolbar pagination pager form dialog alert
 """.split())
+#: Words for adverts, the only names that set a paragraph or a part of a sentence aside.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 #: ``with-sidebar`` and ``no-comments`` say what stands in or beside an element, not what it is.
 _BESIDE = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S+")
 
 
+#: Containers nested deeper count as the one at this depth.
+MAX_DEPTH = 100
+
 #: Paths up to their first ``article``, or else ``main``.
 _AROUND = [re.compile(rf".*?/{tag}(?:\.[^/]*)?(?=/|\Z)", re.DOTALL) for tag in ("article", "main")]
 
 
+#: At the end of a tag's attributes: an element without content.
+_EMPTY = re.compile(r"(?:^|[\s\"'])/\Z")
+_END = {tag: re.compile(rf"<{'/' if tag in _RAW else '(/?)'}{tag}(?![^\s/>])[^>]*(?:>|\Z)", re.IGNORECASE) for tag in _RAW | _REPLACED}
+
+
 class Block(NamedTuple):
     path: str
     text: str
@@ -106,6 +119,7 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = link = aside = wordy = at = 0
     stack: list[tuple[str, int, str, Part | None]] = [("", 0, "", None)]  # tag, whether it is set aside, path, part
+    opened: dict[str, int] = defaultdict(int)  # how many of each tag the stack holds
 
     def end_block() -> None:
         nonlocal linked
@@ -120,7 +134,8 @@ def blocks(page: str) -> list[Block]:
 
     def leave(depth: int) -> None:
         nonlocal aside, wordy
-        for _, hidden, _, part in stack[depth:]:
+        for tag, hidden, _, part in stack[depth:]:
+            opened[tag] -= 1
             aside -= hidden
             if part:
                 end_block()
@@ -129,10 +144,8 @@ def blocks(page: str) -> list[Block]:
         del stack[depth:]
 
     def close(tag: str) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] == tag:
-                leave(depth)
-                return
+        if opened[tag]:
+            leave(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == tag))
 
     while at < len(page):
         token = _TOKEN.match(page, at)
@@ -151,10 +164,14 @@ def blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif tag == "a":
             link = not closing
-        elif tag in _RAW and not closing:
-            if not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(page, at)
+        elif tag in _RAW:
+            if not closing:
+                end = _END[tag].search(page, at)
                 at = end.end() if end else len(page)
+        elif tag in _REPLACED:
+            if not closing and not _EMPTY.search(attributes):
+                end = _END[tag].search(page, at)
+                at = end.end() if end and end[1] else at
         elif tag in _VOID:
             if tag == "hr":
                 end_block()
@@ -165,9 +182,10 @@ def blocks(page: str) -> list[Block]:
         else:
             kind, names = _described(tag, attributes, tag in _ANCHORS or stack[-1][0] in _HEADINGS)
             if tag in _INLINE:
-                if kind and not attributes.endswith("/"):
-                    stack.append((tag, 1, stack[-1][2], None))
-                    aside += 1
+                if not _EMPTY.search(attributes) and (kind or opened[tag]):  # inside one that is set aside, to tell their ends apart
+                    stack.append((tag, int(kind != 0), stack[-1][2], None))
+                    opened[tag] += 1
+                    aside += kind != 0
                 continue
             end_block()
             if stack[-1][0] == "p" or (tag == stack[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th")):
@@ -175,7 +193,7 @@ def blocks(page: str) -> list[Block]:
             path = stack[-1][2]
             if kind in (2, -2):  # a header: the page's own, unless it stands in the article
                 kind = 0 if re.search(r"/(article|main)\b", path) else 1 if kind == 2 else _NAMED
-            if tag not in _LEAVES:
+            if tag not in _LEAVES and len(stack) <= MAX_DEPTH:
                 path = f"{path}/{tag}{names}"
             part = None
             if kind >= _NAMED:
@@ -186,6 +204,7 @@ def blocks(page: str) -> list[Block]:
                 part = Part(_MAIN if tag == "main" else _INNER_ARTICLE if wordy else _ARTICLE, token.start(), len(out))
                 articles.append(part)
             stack.append((tag, int(kind == 1), path, part))
+            opened[tag] += 1
             aside += kind == 1
     end_block()
     leave(1)
@@ -247,6 +266,8 @@ def _described(tag: str, attributes: str, anchor: bool) -> tuple[int, str]:
                 kind = 1 if "display:none" in value.replace(" ", "") else kind
             elif name == "hidden" or name == "aria-hidden":
                 kind = 1 if name == "hidden" or value == "true" else kind
+            elif name != "role" and (tag in _INLINE or tag in ("p", "pre")):
+                kind = 1 if name == "class" and any(_advert(v) for v in value.split()) else kind
             elif tag not in _CONTENT and not (anchor and name == "id"):
                 words = set(re.split(r"[^a-z]+", _BESIDE.sub(" ", value)))
                 if kind in (1, 2):
@@ -258,12 +279,21 @@ def _described(tag: str, attributes: str, anchor: bool) -> tuple[int, str]:
     return kind, label
 
 
+def _advert(name: str) -> bool:
+    """Whether a class names an advert, as ``ad`` and ``ad-banner2`` do but ``ad-hoc`` doesn't."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & _ADVERT_WORDS) and words <= _ASIDE_WORDS
+
+
 def votes(page: list[Block]) -> dict[str, float]:
     """What share of a page's text speaks for each container: all of it for the nearest, half for the next one up, and so on."""
     found: dict[str, float] = defaultdict(float)
     total = sum(len(b.text) for b in page) or 1
+    prose: dict[str, int] = defaultdict(int)
     for block in page:
-        weight, path = block.prose / total, block.path
+        prose[block.path] += block.prose
+    for path, size in prose.items():
+        weight = size / total
         while path and weight:
             found[path] += weight
             path, weight = path.rpartition("/")[0], weight / 2
@@ -275,10 +305,13 @@ def widened(page: list[Block], path: str) -> str:
     for around in _AROUND:
         if found := around.match(path):
             return found[0]
-    added: dict[str, int] = defaultdict(int)
+    beside: dict[str, int] = defaultdict(int)
     for block in page:
-        steps = takewhile(lambda s: s[0] == s[1], zip(block.path.split("/"), path.split("/")))
-        added["/".join(s[0] for s in steps)] += len(block.text) - 2 * block.linked
+        beside[block.path] += len(block.text) - 3 * block.linked
+    added: dict[str, int] = defaultdict(int)
+    for other, size in beside.items():
+        steps = takewhile(lambda s: s[0] == s[1], zip(other.split("/"), path.split("/")))
+        added["/".join(s[0] for s in steps)] += size
     best, gain = path, 0
     while path:
         path = path.rpartition("/")[0]
@@ -288,16 +321,11 @@ def widened(page: list[Block], path: str) -> str:
     return best
 
 
-def text_under(page: list[Block], path: str | None, repeated: Collection[str] = ()) -> str:
-    """The blocks of the article around the container ``path``, or around the page's own best one, joined by empty lines.
-
-    ``repeated`` are containers whose text is the same all over the site; outside ``path`` they are no part of an article.
-    """
+def text_under(page: list[Block], path: str | None) -> str:
+    """The blocks of the article around the container ``path``, or around the page's own best one, joined by empty lines."""
     if not path or not any(_inside(b, path) for b in page):
         own = votes(page)
         path = max(own, key=lambda p: (own[p], p)) if own else ""
-    if repeated and not any(around.match(path) for around in _AROUND):
-        page = [b for b in page if b.path not in repeated or _inside(b, path)]
     whole = widened(page, path)
     return "\n\n".join(b.text for b in page if _inside(b, whole))
 
@@ -314,41 +342,25 @@ def extract(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> D
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_html"):
-            total: dict[tuple[str, str], list] = {}  # share, pages with text directly in it, lowest and highest checksum of that text
+            total: dict[tuple[str, str], float] = defaultdict(float)
             for name, page in zip(batch.column("_host").to_pylist(), batch.column("_html").to_pylist()):
-                found = blocks(page or "")
-                for path, share in votes(found).items():
-                    total.setdefault((name, path), [0.0, 0, None, None])[0] += share
-                sums: dict[str, int] = {}
-                for block in found:
-                    sums[block.path] = zlib.crc32(block.text.encode(), sums.get(block.path, 0))
-                for path, checksum in sums.items():
-                    entry = total.setdefault((name, path), [0.0, 0, None, None])
-                    entry[1:] = entry[1] + 1, min(checksum, entry[2] or checksum), max(checksum, entry[3] or checksum)
-            columns = [[k[0] for k in total], [k[1] for k in total], *([v[i] for v in total.values()] for i in range(4))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["_host", "path", "share", "n", "low", "high"])
-
-    types = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
-    counted = source.where("_host is not null").select("_host", "_html").mapInArrow(vote, "_host string, path string, share double, n long, low long, high long")
+                for path, share in votes(blocks(page or "")).items():
+                    total[name, path] += share
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k[0] for k in total], pa.string()), pa.array([k[1] for k in total], pa.string()), pa.array(total.values(), pa.float64())], names=["_host", "path", "share"]
+            )
+
+    counted = source.where("_host is not null").select("_host", "_html").mapInArrow(vote, "_host string, path string, share double")
     # rounded: sums of doubles depend on their order
-    containers = written(
-        counted.groupBy("_host", "path").agg(F.round(F.sum("share"), 6).alias("share"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")),
-        "host-containers",
-    )
-    best = containers.where("share > 0").groupBy("_host").agg(F.max_by(F.struct("path", "n", "low", "high"), F.struct("share", "path")).alias("best"))
-    # on most pages of the host: so there are no more of them than a few pages have containers
-    repeated = (
-        containers.where("n > 1 and low = high").join(best.where("best.low < best.high and not best.path rlike '/(article|main)([./]|$)'"), "_host")
-        .where("2 * n > best.n").groupBy("_host").agg(F.collect_list("path").alias("_repeated"))
-    )
-    winners = written(best.join(repeated, "_host", "left").select("_host", F.col("best.path").alias("_path"), "_repeated"), "host-paths")
+    containers = counted.groupBy("_host", "path").agg(F.round(F.sum("share"), 6).alias("share")).where("share > 0")
+    winners = written(containers.groupBy("_host").agg(F.max_by("path", F.struct("share", "path")).alias("_path")), "host-paths")
     few = winners.count() <= MAX_BROADCAST_HOSTS
     schema = pages.select(*kept).schema.add("text", "string")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_html"):
-            texts = [text_under(blocks(page or ""), path, repeated or ()) for page, path, repeated in zip(*(batch.column(c).to_pylist() for c in ("_html", "_path", "_repeated")))]
+            texts = [text_under(blocks(page or ""), path) for page, path in zip(batch.column("_html").to_pylist(), batch.column("_path").to_pylist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "text"])
 
     joined = source.join(F.broadcast(winners) if few else winners, "_host", "left")
-    return joined.select(*kept, "_html", "_path", "_repeated").mapInArrow(read, schema)
+    return joined.select(*kept, "_html", "_path").mapInArrow(read, schema)

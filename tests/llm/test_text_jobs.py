@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -179,6 +180,21 @@ def test_longest_rule_decides(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == cases
 
 
+@pytest.mark.parametrize("block", [url_rules.BLOCK, 7])
+def test_url_rules_equal_trying_each_rule(spark, block):
+    rng = random.Random(6)
+    hosts, ends = ["a", "b.a", "B.a", "c.b.a", "bb.a", ""], ["", "/", "/x", "/x/", "/x/y", "/xy", "//"]
+    rules = [url_rules.Rule(rng.choice(["allow", "block"]), rng.choice(hosts[:5]), rng.choice(ends)) for _ in range(40)]
+    urls = [f"{scheme}{host}{end}{rest}" for scheme in ("http://", "x") for host in hosts for end in ends for rest in ("", "?/x", "#a", "z")] + [None, ""]
+    pages = spark.createDataFrame(list(enumerate(urls)) * 2, "page_id long, url string")
+    got = url_rules.judge(pages, rules, block=block).collect()
+    assert len(got) == 2 * len(urls)
+    for r in got:
+        fit = [x for x in rules if f".{r.host}".endswith(f".{x.host.lower()}") and r.path.startswith(x.path)]
+        best = max(fit, key=lambda x: (len(x.text), len(x.host), x.verdict), default=None)
+        assert ((r.rule or "").lower(), r.verdict) == ((best.text.lower(), best.verdict) if best else ("", "allow"))
+
+
 def test_main_text_of_odd_pages(spark):
     article = "<h1>Title</h1><p>First &amp; <b>bold</b>\n words of some length here<br>next<p>Second, with a <a href=x>link</a> in it"
     page = f"<html><body class='with-sidebar'><header>Site</header><div class='menu'><p>Menu</p></div><div class='post-{{}}'>{article}<div class=comments><p>Nice!</p></div></div><aside>Side</aside><form>Mail</form><footer>Foot</footer></body></html>"
@@ -210,7 +226,7 @@ def test_articles_split_over_containers_are_whole(spark):
     slogan = "<div class=bottom>The same words on all pages</div>"
     layouts = {
         "a.org": f"<body><article>{parts}</article>{links}{slogan}</body>", "b.org": f"<body><main>{parts}</main>{links}{slogan}</body>",
-        "c.org": f"<body><div class=page>{parts}</div>{links}{slogan}</body>", "d.org": f"<body>{parts}{slogan}</body>", "e.org": parts,
+        "c.org": f"<body><div class=page>{parts}</div>{links}{slogan}</body>", "d.org": f"<body>{parts}</body>", "e.org": parts,
     }
     rows = [(10 * i + n, f"http://{host}/{n}", layout.format(n)) for i, (host, layout) in enumerate(layouts.items()) for n in range(3)]
     got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
@@ -224,6 +240,35 @@ def test_tags_with_stray_quotes_end_at_their_own_bracket(tag):
     assert own_text(page) == "First\n\nSecond, it's\n\nThird"
 
 
+PARTS_OF_A_SENTENCE = {
+    "<em class='ad-hoc'>it</em>": " it", "<span class='search-term'>it</span>": " it", "<code class=x><span class='comment'># it</span></code>": " # it",
+    "</p><p class='menu-item'>it": "\n\nit", "<math><mi>x</mi><mo>=</mo><mn>1</mn></math>": " x=1", "<button>it": " it", "<button><div>Share</div></button>": "",
+    "<script src=https://c.example/>if (a<b) it();</script>": "", "<video src=it>": "", "<video><p>old browser</p></video>": "", "<svg/>it": " it", "<svg><text>it</text></svg>": "",
+    "<span class='ad'>Buy <span>it</span> now</span>": "", "<b class=ad-banner>Buy it</b>": "",
+}
+
+
+@pytest.mark.parametrize("part", PARTS_OF_A_SENTENCE)
+def test_names_of_parts_of_a_sentence_remove_only_adverts(part):
+    page = f"<body><article><h1>Title</h1><p>The article says {part} and goes on.</p><p>End.</p></article><p>Not this</p></body>"
+    assert own_text(page) == f"Title\n\nThe article says{PARTS_OF_A_SENTENCE[part]} and goes on.\n\nEnd."
+
+
+def test_a_text_is_the_same_with_more_pages_of_its_site(spark):
+    page = "<body><div class=text><div class=lead>The same opening on all pages.</div><p>Page {} says something longer of its own after that.</p></div></body>"
+    for count in (1, 2, 5):
+        rows = [(i, "http://a.org/", page.format(i)) for i in range(count)]
+        got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id = 0").first()
+        assert got.text == "The same opening on all pages.\n\nPage 0 says something longer of its own after that."
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class=sidebar>", "<article>", "<button>", "<span class=ad>", "<p><b>"])
+def test_thousands_of_unclosed_elements_take_no_longer_than_their_text(tag):
+    start = time.process_time()
+    own_text(f"{tag}x" * 20_000)
+    assert time.process_time() - start < 5
+
+
 def test_a_sidebar_may_be_longer_than_the_article():
     assert own_text("<div class=page><h1>Title</h1><p>Short</p></div><div class=sidebar><p>About the author, at greater length</p></div>") == "Title\n\nShort"
     assert own_text("<div class=page><h1>Title</h1><div class='text share-enabled'><p>All of the article is here</p></div></div>") == "Title\n\nAll of the article is here"
