@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from retentio.operators import cleaning as ops
+from retentio.operators import cancellations, cleaning as ops
 from retentio.operators.cleaning import DEFAULT_RULES, DUPLICATE_KEYS, CleaningRules
 from retentio.operators.features import DEFAULT_CUTOFF, split_audit as split_audit_op
 from retentio.operators.partitions import merge_partitions, names, read_partitions
-from retentio.plans.reference_sql import PSEUDONYMIZE_CUSTOMERS_SQL, VALIDATE_EXTRACTS_SQL
+from retentio.plans.reference_sql import ANNOTATED_LINES_CTE, PSEUDONYMIZE_CUSTOMERS_SQL, VALIDATE_EXTRACTS_SQL
 from retentio.sources.csv_records import parse_records
 from retentio.sources.extracts import (
     CSV_LABEL,
@@ -234,6 +234,44 @@ def load_csv_extract(spark: SparkSession, data_dir: str, table: str = "sheet_201
     return lines.unionByName(unread.select("record_no", F.lit("rejected").alias("status")), allowMissingColumns=True)
 
 
+def match_cancellations(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Clean purchases with the units cancelled later and the revenue net of these.
+
+    Credits with units that no earlier purchase of the same customer and product can cover are
+    written to ``unmatched_credits`` under ``out_dir``.
+    """
+    base = output_dir(spark, "match_cancellations", out_dir)
+    lines = cancellations.purchases_and_credits(annotated_lines(spark, data_dir, rules), rules)
+    lines = spark.read.parquet(write_table(lines, f"{base}/purchases_and_credits"))
+    matched = spark.read.parquet(write_table(cancellations.match_cancellations(lines), f"{base}/matched_lines"))
+    write_table(cancellations.unmatched_credits(matched), f"{base}/unmatched_credits")
+    return cancellations.net_purchases(matched)
+
+
+MATCH_CANCELLATIONS_SQL = f"""WITH {ANNOTATED_LINES_CTE},
+moves AS (
+    SELECT sheet_source, source_index, line_no, customer_id, stock_code, transaction_date, quantity, unit_price FROM clean
+    UNION ALL
+    SELECT sheet_source, source_index, line_no, customer_id, stock_code, transaction_date, quantity, unit_price FROM annotated
+    WHERE is_cancelled AND has_valid_customer AND is_valid_date AND quantity < 0 AND NOT is_duplicate
+),
+numbered AS (
+    SELECT *, upper(stock_code) AS product,
+        row_number() OVER (PARTITION BY customer_id, upper(stock_code) ORDER BY transaction_date, quantity < 0, source_index, line_no) AS n
+    FROM moves
+),
+summed AS (SELECT *, sum(quantity) OVER (PARTITION BY customer_id, product ORDER BY n) AS total FROM numbered),
+held AS (SELECT *, total - least(0, min(total) OVER (PARTITION BY customer_id, product ORDER BY n)) AS height FROM summed),
+final AS (
+    SELECT *, min(height) OVER (PARTITION BY customer_id, product ORDER BY n ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS lowest
+    FROM held
+),
+kept AS (SELECT *, greatest(0, lowest - (height - quantity)) AS units FROM final WHERE quantity > 0)
+SELECT sheet_source, line_no, customer_id, stock_code, transaction_date, quantity, CAST(quantity - units AS BIGINT) AS cancelled_quantity,
+    CAST(round_even(units * unit_price * 10000, 0) / 10000 AS DECIMAL(18,4)) AS net_revenue
+FROM kept"""
+
+
 def redelivered_lines(
     spark: SparkSession, data_dir: str, table: str = "redelivery_2010_2011", extract: Extract = DEFAULT_EXTRACTS[1]
 ) -> tuple[DataFrame, DataFrame]:
