@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from retentio.operators import decisions, inactivity, purchase, spend, value
 from retentio.operators.features import DEFAULT_CUTOFF
+from retentio.operators.intervals import value_ranges
 from retentio.operators.merge import merge_by_key, read_current
 from retentio.operators.scoring import full_scores, params_dict, risk_scores
-from retentio.plans.cleaning import saved_clean_lines, validated_clean_lines
+from retentio.plans.cleaning import clean_lines, saved_clean_lines, validated_clean_lines
 from retentio.plans.features import LATER_CUTOFF, feature_table, features_at
 from retentio.plans.models import fit_all, fit_features, kaplan_meier as km_job
 from retentio.sources.extracts import delivered_rows
@@ -373,3 +374,9 @@ def predict_inactivity(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     scored = model.transform(assembler.transform(inactivity_design(current)))
     p = vector_to_array(F.col("probability"))[1]
     return scored.select("customer_id", F.coalesce(F.nanvl(p, F.lit(0.5)), F.lit(0.5)).alias("p_inactive"))
+
+
+def calibrated_value_intervals(spark: SparkSession, data_dir: str, cutoff: str = "2011-09-09", horizon_days: int = 90) -> DataFrame:
+    """A range for each customer's revenue in the ``horizon_days`` after the cutoff, from outcomes seen before it."""
+    ensure_checkpoint_dir(spark)
+    return value_ranges(clean_lines(spark, data_dir), cutoff, horizon_days)
