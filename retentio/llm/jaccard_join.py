@@ -153,14 +153,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are runs of digits, letters and characters beyond ASCII, lower-cased; the whole
     text counts. Returns one row per row of ``docs``: ``id_col``, ``class_id`` (the lowest id
     reachable by links, its own if it has none) and ``n_links`` (other documents linked
-    directly, copies included). Texts without words, null and empty ones among them, link
+    directly, copies included). A row stored several times is one document. Texts without words, null and empty ones among them, link
     with nothing. Ids are integers; a pair of just ``similarity`` is found with probability
     ``recall``, closer ones more surely.
     """
     bands = bands_for(similarity, recall)
     texts = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text")).where("key is not null")
     sketched = written(texts.mapInArrow(_sketches(n, bands * ROWS), "key long, set_a long, set_b long, sketch binary"), "sketches")
-    classes = written(sketched.groupBy("set_a", "set_b").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")), "classes")
+    classes = written(sketched.groupBy("set_a", "set_b").agg(F.min("key").alias("key"), F.count_distinct("key").alias("copies"), F.first("sketch").alias("sketch")), "classes")
 
     shared = in_blocks(classes.select("key", "sketch").mapInArrow(_bands(bands), "band long, key long"), ["band"], "key", 2 * BLOCK)
     compared = shared.join(classes.select("key", "sketch"), "key").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "key")

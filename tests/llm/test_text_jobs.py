@@ -79,8 +79,9 @@ def test_near_duplicates_equal_all_pairs(spark, docs, block, monkeypatch):
         words = ALNUM.findall((text or "").translate(LOWER))
         sets[doc] = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
     links = {a: {b for b in sets if b != a and sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])} for a in sets}
-    once = docs.dropDuplicates(["doc_id"])
-    got = {r.doc_id: r for r in jaccard_join.near_duplicates(once).collect()}
+    rows = jaccard_join.near_duplicates(docs).collect()
+    assert len(rows) == docs.count() > len(sets)  # some are stored twice
+    got = {r.doc_id: r for r in rows}
     for doc in sets:
         reached, todo = {doc}, [doc]
         while todo:
