@@ -91,3 +91,10 @@ def test_pseudonyms_in_first_appearance_order(spark):
     clean = cleaning.clean_transactions(cleaning.annotate_lines(typed_extract(spark.createDataFrame(rows, SHEET_2009_2010_SCHEMA), "s", 0)))
     got = {r["customer_id"]: r["pseudonym"] for r in cleaning.pseudonymize_customers(clean).collect()}
     assert got == {"30": "CUST_000001", "10": "CUST_000002", "20": "CUST_000003"}
+
+
+def test_lines_are_dealt_out_once_and_only_clean_ones_where_others_are_not_asked_for(spark, data_root, capsys):
+    validate_extracts(spark, os.path.join(data_root, "sf0.001"), write=False).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") < plan.rindex("Filter")
