@@ -98,3 +98,11 @@ def test_a_delivery_leaves_the_files_of_other_months_alone(spark, data_root, out
     assert table.join(one, cleaning.LINE_KEY).first().unit_price == 7.25
     # other jobs read the merged table
     assert cleaning.clean_lines(spark, out_dir).count() == table.count()
+
+
+def test_a_repeated_delivery_writes_nothing(spark, out_dir):
+    lines = _lines(spark, (1, "10001", 2, 1.5), (2, "10001", 2, 1.5), (3, "10002", 1, None))
+    cleaning.load_lines(spark, out_dir, lines)
+    stored = [partition_folders(spark, f"{out_dir}/{table}") for table in ("lines", "clean_transactions")]
+    assert cleaning.load_lines(spark, out_dir, lines).count() == 1
+    assert [partition_folders(spark, f"{out_dir}/{table}") for table in ("lines", "clean_transactions")] == stored
