@@ -1,10 +1,12 @@
 """Cleaning rules on hand-made dirty invoice lines."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from retentio.operators import cleaning
+from retentio.plans.cleaning import validate_extracts
 from retentio.sources.extracts import SHEET_2009_2010_SCHEMA, SHEET_2010_2011_SCHEMA, typed_extract
 
 
