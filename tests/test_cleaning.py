@@ -100,3 +100,14 @@ def test_lines_are_dealt_out_once_and_only_clean_ones_where_others_are_not_asked
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") < plan.rindex("Filter")
+
+
+def test_conditions_do_not_type_values_again(spark, out_dir):
+    # made-up line
+    row = (1, " 489434 ", "85048", "LIGHT", 12, "2009-12-01 07:45:00", 6.95, 13085.0, "United Kingdom")
+    spark.createDataFrame([row], SHEET_2009_2010_SCHEMA).write.parquet(f"{out_dir}/raw")
+    typed = typed_extract(spark.read.parquet(f"{out_dir}/raw"), "Year 2009-2010", 0)
+    clean = typed.where("customer_id = '13085' and invoice_id = '489434' and transaction_date > timestamp_ntz'2009-12-01 00:00:00'")
+    assert clean.count() == 1
+    filters = [line.lower() for line in clean._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("trim(" in f or "cast(" in f for f in filters)
