@@ -6,8 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from retentio.operators import cleaning
+from retentio.plans import cleaning as jobs
 from retentio.plans.cleaning import validate_extracts
 from retentio.sources.extracts import SHEET_2009_2010_SCHEMA, SHEET_2010_2011_SCHEMA, typed_extract
+from retentio.sources.tables import write_table
 
 
 def _raw(spark):
@@ -111,3 +113,24 @@ def test_conditions_do_not_type_values_again(spark, out_dir):
     assert clean.count() == 1
     filters = [line.lower() for line in clean._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
     assert filters and not any("trim(" in f or "cast(" in f for f in filters)
+
+
+def test_pseudonymized_lines_stay_where_they_are(spark, data_root, monkeypatch):
+    plans = []
+
+    def write(df, path, **options):
+        plans.append((df._jdf.queryExecution().executedPlan().toString(), options.get("gathered", False)))
+        return write_table(df, path, **options)
+
+    monkeypatch.setattr(jobs, "write_table", write)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the pseudonyms were many
+    try:
+        sent = jobs.pseudonymized_clean_lines(spark, os.path.join(data_root, "sf0.001"))
+        assert "SortMergeJoin" not in plans[-1][0] and plans[-1][1]
+        monkeypatch.setattr(jobs, "MAX_NAMES_SENT", 1)
+        joined = jobs.pseudonymized_clean_lines(spark, os.path.join(data_root, "sf0.001"))
+        assert "SortMergeJoin" in plans[-1][0] and not plans[-1][1]
+        assert sent.count() > 0 and sent.exceptAll(joined).count() == 0 and joined.exceptAll(sent).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
