@@ -6,8 +6,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from retentio.operators import baselines, cohorts, decisions, drift, features, inactivity, reports, spend
+from retentio.operators import baselines, cohorts, decisions, drift, features, inactivity, purchase, reports, spend
 from retentio.plans import evaluation, scoring
 from retentio.sources.tables import model_params
 
@@ -238,3 +239,10 @@ def test_holdout_evaluation_joins_errors_and_rank_correlation(spark, data_root,
     assert got.keys() == errors.keys() == ranks.keys() and len(got) == 3
     for model, row in got.items():
         assert row.pop("spearman") == ranks[model] and row == {k: errors[model][k] for k in row}
+
+
+def test_customers_of_one_file_are_scored_on_all_cores(spark):
+    customers = spark.range(400).select(F.lit(2).alias("frequency"), F.lit(30.0).alias("recency_days"), (F.col("id") + 40.0).alias("customer_tenure_days")).coalesce(1)
+    scored = purchase.expected_purchases(customers, {"r": 0.5, "alpha": 30.0, "a": 0.6, "b": 2.0}, horizons=(90,))
+    assert scored.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert scored.where("exp_purchases_90d > 0").count() == 400
