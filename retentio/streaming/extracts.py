@@ -23,14 +23,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from retentio.operators import cleaning
-from retentio.operators.cleaning import DEFAULT_RULES, DUPLICATE_KEYS, CleaningRules, input_order
+from retentio.operators.cleaning import DEFAULT_RULES, DUPLICATE_KEYS, CleaningRules
 from retentio.operators.merge import current_version, merge_by_key, read_current
-from retentio.sources.extracts import DEFAULT_EXTRACTS, TYPED_COLUMNS, Extract, typed_extract
+from retentio.sources.extracts import DEFAULT_EXTRACTS, SOURCE_INDEX, TYPED_COLUMNS, Extract, typed_extract
 
 CLEAN_COLUMNS = TYPED_COLUMNS + ["revenue", "invoice_month"]
 #: Batch folders are numbered by extract, then by the extract's own batches.
 BATCHES_PER_EXTRACT = 1_000_000_000
-_KEY_COLS = [f"_dk_{k}" for k in DUPLICATE_KEYS]
+#: Stands for the line number of contents seen earlier; lines are numbered from 0.
+_BEFORE_ALL = -1
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -43,21 +44,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _annotate_batch(batch: DataFrame, seen: DataFrame | None, rules: CleaningRules) -> DataFrame:
-    """Flags for one batch; duplicates look back over every earlier batch through ``seen``."""
-    flagged = cleaning.quality_flags(batch, rules)
-    firsts = flagged.groupBy(*[F.col(k).alias(f"_dk_{k}") for k in DUPLICATE_KEYS]).agg(F.min(input_order()).alias("_first_line"))
-    if seen is not None:
-        earlier = seen.select(*_KEY_COLS).distinct().withColumn("_seen_before", F.lit(True))
-        cond = [F.col(a).eqNullSafe(F.col(f"_e{a}")) for a in _KEY_COLS]
-        firsts = firsts.join(earlier.select(*[F.col(a).alias(f"_e{a}") for a in _KEY_COLS], "_seen_before"), cond, "left").drop(
-            *[f"_e{a}" for a in _KEY_COLS]
-        )
-    else:
-        firsts = firsts.withColumn("_seen_before", F.lit(False))
-    cond = [flagged[k].eqNullSafe(firsts[f"_dk_{k}"]) for k in DUPLICATE_KEYS]
-    joined = flagged.join(firsts, cond, "inner")
-    dup = F.coalesce(F.col("_seen_before"), F.lit(False)) | (input_order() != F.col("_first_line"))
-    return joined.withColumn("is_duplicate", dup)
+    """Flags for one batch; duplicates look back over every earlier batch through ``seen``.
+
+    Contents seen earlier go along as lines before the first one, so lines are dealt out once and nothing is joined.
+    """
+    if seen is None:
+        return cleaning.annotate_lines(batch, rules)
+    contents = [F.col(f"_dk_{k}").alias(k) for k in DUPLICATE_KEYS]
+    earlier = seen.select(*contents, F.lit(_BEFORE_ALL).cast("long").alias("line_no"), F.lit(0).alias(SOURCE_INDEX))
+    annotated = cleaning.annotate_lines(batch.unionByName(earlier, allowMissingColumns=True), rules)
+    return annotated.where(~F.col("line_no").eqNullSafe(F.lit(_BEFORE_ALL)))
 
 
 def _process_validation_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, rules: CleaningRules) -> None:
@@ -65,8 +61,7 @@ def _process_validation_batch(spark: SparkSession, batch: DataFrame, batch_id: i
     seen = None if seen_all is None else seen_all.where(F.col("batch") != batch_id)
     annotated = _annotate_batch(batch, seen, rules).persist()
     try:
-        first_sighting = ~F.coalesce(F.col("_seen_before"), F.lit(False)) & (input_order() == F.col("_first_line"))
-        new_keys = annotated.where(first_sighting).select(*_KEY_COLS)
+        new_keys = annotated.where(~F.col("is_duplicate")).select(*[F.col(k).alias(f"_dk_{k}") for k in DUPLICATE_KEYS])
         new_keys.write.mode("overwrite").parquet(f"{table_dir}/_seen/batch={batch_id}")
         clean = cleaning.clean_transactions(annotated, rules).select(*CLEAN_COLUMNS)
         clean.write.mode("overwrite").partitionBy("invoice_month").parquet(f"{table_dir}/clean/batch={batch_id}")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from retentio.functions.text import normalize_customer_id
+from retentio.operators.cleaning import DEFAULT_RULES
 from retentio.operators.merge import merge_by_key, read_current
-from retentio.sources.extracts import DEFAULT_EXTRACTS, table_path, union_sources
-from retentio.streaming.extracts import customer_totals, totals_stream, validate_stream, validated_lines
+from retentio.sources.extracts import DEFAULT_EXTRACTS, table_path, typed_extract, union_sources
+from retentio.streaming.extracts import _annotate_batch, customer_totals, totals_stream, validate_stream, validated_lines
 
 
 def test_accepted_header_spelling_reads_the_same(spark, data_root, out_dir):
@@ -61,3 +62,15 @@ def test_streams_with_all_files_landed_first_and_a_replayed_batch(spark, data_ro
     again = spark.read.parquet(f"{out_dir}/table/clean/batch=0").checkpoint()
     again.write.mode("overwrite").partitionBy("invoice_month").parquet(f"{out_dir}/table/clean/batch=0")
     assert total() == before
+
+
+def test_lines_of_a_batch_are_dealt_out_once(spark, out_dir):
+    first = DEFAULT_EXTRACTS[0]
+    rows = [(n, invoice, "85048", "LIGHT", 1, "2009-12-01 07:45:00", 2.5, None, "France") for n, invoice in enumerate(["A", "B", "B", "C"], 5)]
+    spark.createDataFrame(rows, first.schema).write.parquet(f"{out_dir}/raw")
+    batch = typed_extract(spark.read.parquet(f"{out_dir}/raw"), first.label, 0)
+    seen = batch.where("invoice_id = 'C'").selectExpr(*[f"{c} as _dk_{c}" for c in ("invoice_id", "stock_code", "customer_id", "transaction_date", "quantity", "unit_price")])
+    judged = _annotate_batch(batch, seen, DEFAULT_RULES)
+    assert {r.line_no: r.is_duplicate for r in judged.collect()} == {5: False, 6: False, 7: True, 8: True}
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("RepartitionByExpression") == 1
