@@ -120,6 +120,8 @@ def test_records_are_read_like_any_csv(spark):
 
 def test_csv_extract_is_cleaned_with_the_earlier_ones(spark, data_dir, out_dir):
     result = cleaning.load_csv_extract(spark, data_dir, store_dir=out_dir)
+    # the text is parsed once, not again for each step that uses the fields
+    assert "regexp_extract_all" not in result._jdf.queryExecution().optimizedPlan().toString()
     got = result.toPandas().set_index("record_no")
     table = cleaning.clean_lines(spark, out_dir).select(*cleaning.CLEAN_COLUMNS)
     parsed = parse_records(spark.read.parquet(f"{data_dir}/sheet_2011_12_csv.parquet"))
