@@ -106,3 +106,15 @@ def test_a_repeated_delivery_writes_nothing(spark, out_dir):
     stored = [partition_folders(spark, f"{out_dir}/{table}") for table in ("lines", "clean_transactions")]
     assert cleaning.load_lines(spark, out_dir, lines).count() == 1
     assert [partition_folders(spark, f"{out_dir}/{table}") for table in ("lines", "clean_transactions")] == stored
+
+
+def test_only_lines_like_a_changed_one_are_judged_again(spark, out_dir, monkeypatch):
+    # 2 repeats 1, and 5 repeats 4
+    first = _lines(spark, (1, "10001", 2, 1.5), (2, "10001", 2, 1.5), (3, "10002", 1, 4.0), (4, "10003", 1, 3.0), (5, "10003", 1, 3.0), (6, "10004", 1, 2.0))
+    cleaning.load_lines(spark, out_dir, first)
+    judged, flag = [], cleaning.ops.flag_duplicates
+    monkeypatch.setattr(cleaning.ops, "flag_duplicates", lambda lines: judged.append(lines) or flag(lines))
+    # 1 gets the content of 3, which so repeats it, and 2 no longer repeats a line
+    table = cleaning.load_lines(spark, out_dir, _lines(spark, (1, "10002", 1, 4.0)))
+    assert sorted(r.line_no for r in table.collect()) == [1, 2, 4, 6]
+    assert sorted(r.line_no for r in judged[-1].collect()) == [1, 2, 3]
