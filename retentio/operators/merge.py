@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -106,3 +106,27 @@ def commit(spark: SparkSession, table_path: str, path: str, note: str | None = N
     entry = spark.createDataFrame([(version + 1, path, note)], _LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_log_path(table_path))
     return path
+
+
+#: Keys are told apart by a number below this; 64 of them share a row of the table sent to every executor.
+KEY_SLOTS = 2**27
+
+
+def key_slot(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(KEY_SLOTS)).cast("int")
+
+
+def slot_bits(slot: str) -> Column:
+    """Aggregate the slots of one group (``slot`` shifted right by 6) into a long."""
+    return F.expr(f"bit_or(shiftleft(1L, {slot} & 63))")
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """The rows whose key may be in ``keys``: all that are, and a few others.
+
+    Keys go to every executor as bits, at most 2 million rows however many there are, so ``rows``
+    stay where they are. An exact join afterwards then moves only what is left of them.
+    """
+    bits = keys.select(key_slot(*on).alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word")).agg(slot_bits("_slot").alias("_bits"))
+    marked = rows.withColumn("_slot", key_slot(*on)).withColumn("_word", F.shiftright("_slot", 6)).join(F.broadcast(bits), "_word")
+    return marked.where(F.getbit("_bits", F.col("_slot").bitwiseAND(63)) == 1).select(*rows.columns)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from retentio.operators.merge import merge_by_key, read_current
+from retentio.operators.merge import merge_by_key, possible_matches, read_current
 from retentio.operators.partitions import partition_folders
 from retentio.plans import cleaning, features, scoring
 
@@ -118,3 +118,22 @@ def test_only_lines_like_a_changed_one_are_judged_again(spark, out_dir, monkeypa
     table = cleaning.load_lines(spark, out_dir, _lines(spark, (1, "10002", 1, 4.0)))
     assert sorted(r.line_no for r in table.collect()) == [1, 2, 4, 6]
     assert sorted(r.line_no for r in judged[-1].collect()) == [1, 2, 3]
+
+
+def test_rows_with_given_keys_are_found_without_moving_the_others(spark):
+    rows = spark.range(5000).select(F.concat(F.lit("k"), F.col("id") % 50).alias("name"), F.col("id").alias("no"))
+    keys = rows.where("no % 1000 = 3")
+    found = possible_matches(rows, keys, ["name", "no"])
+    # the only shuffle is that of the keys
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert {3, 1003, 2003, 3003, 4003} <= {r.no for r in found.collect()} and found.count() < 10
+    assert possible_matches(rows, keys.limit(0), ["name", "no"]).count() == 0
+
+
+def test_a_delivery_moves_only_the_stored_lines_it_can_replace(spark, out_dir, monkeypatch):
+    first = _lines(spark, *[(n, str(10000 + n), 1, 2.0) for n in range(200)]).withColumn("month", F.lit("2011-01"))
+    moved, join = [], type(first).join
+    monkeypatch.setattr(type(first), "join", lambda self, other, *a, **k: moved.append(other) or join(self, other, *a, **k))
+    changes = cleaning._changes(first, first.where("line_no = 7").withColumn("unit_price", F.lit(3.0)), None)
+    assert [r.changed for r in changes.collect()].count(True) >= 1
+    assert "old_state" in moved[-1].columns and moved[-1].count() < 5
