@@ -137,3 +137,11 @@ def test_a_delivery_moves_only_the_stored_lines_it_can_replace(spark, out_dir, m
     changes = cleaning._changes(first, first.where("line_no = 7").withColumn("unit_price", F.lit(3.0)), None)
     assert [r.changed for r in changes.collect()].count(True) >= 1
     assert "old_state" in moved[-1].columns and moved[-1].count() < 5
+
+
+def test_customers_are_worked_out_from_lines_without_texts(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines = cleaning.purchase_lines(spark, data_dir)
+    whole = cleaning.clean_lines(spark, data_dir).select(*lines.columns)
+    assert "description" not in lines.columns
+    assert lines.exceptAll(whole).count() == 0 and whole.exceptAll(lines).count() == 0
