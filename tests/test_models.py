@@ -184,3 +184,15 @@ def test_trailing_gap_counts_as_inactivity(spark):
 
     assert spells(False) == {"a": (334.0, 0), "b": (90.0, 1), "c": (30.0, 0)}
     assert spells(True) == {"a": (100.0, 1), "b": (90.0, 1), "c": (30.0, 0)}
+
+
+def test_spells_need_no_clean_table_of_their_own(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    clean = cleaning.clean_lines(spark, data_dir)
+    train = clean.where("transaction_date <= timestamp_ntz'2010-12-09 00:00:00'")
+    want = inactivity.inactivity_spells(train.select("customer_id").distinct(), train, "2010-12-09")
+    written = []
+    monkeypatch.setattr(cleaning, "write_table", lambda df, path, **options: written.append(path) or write_table(df, path, **options))
+    got = models.inactivity_spells(spark, data_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and got.count() > 0
+    assert not written
